@@ -9,65 +9,85 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import demand, quality, stations, weather
+from pyspark.sql import functions as F
+
+from transitlens import schemas
+from transitlens.operators import demand, forecast, quality, stations, weather
+from transitlens.plans.forecasting import ForecastRun, forecast_run
 from transitlens.plans.star import StarSchema
 from transitlens.sources.feeds import raw_feed_summary, read_raw_feeds
+from transitlens.sources.layers import read_table, run_root, write_table
 
 
 def _star(spark: SparkSession, feeds_dir: str) -> StarSchema:
     return StarSchema(spark, feeds_dir)
 
 
+def _written(spark: SparkSession, feeds_dir: str, layer: str, name: str, df: DataFrame,
+             schema=None) -> DataFrame:
+    """Replace ``<run root>/<layer>/<name>`` with ``df`` and return the table as written."""
+    path = write_table(df, f"{run_root(spark, feeds_dir)}/{layer}/{name}", schema)
+    return read_table(spark, path, schema, name) if schema is not None else spark.read.parquet(path)
+
+
+def _run(spark: SparkSession, feeds_dir: str) -> ForecastRun:
+    return forecast_run(_star(spark, feeds_dir).tables())
+
+
 # Clean tables and the star schema.
 
 def clean_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Typed monthly trip rows of the analysis period."""
-    return _star(spark, feeds_dir).clean_trips
+    return _written(spark, feeds_dir, "processed", "clean_trips", _star(spark, feeds_dir).clean_trips,
+                    schemas.CLEAN_TRIPS)
 
 
 def clean_station_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Numeric station indicators per gate-count row."""
-    return _star(spark, feeds_dir).clean_station_counts
+    return _written(spark, feeds_dir, "processed", "clean_station_counts",
+                    _star(spark, feeds_dir).clean_station_counts, schemas.CLEAN_STATION_COUNTS)
 
 
 def clean_weather(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Daily weather aligned from the three weather feeds."""
-    return _star(spark, feeds_dir).clean_weather
+    return _written(spark, feeds_dir, "processed", "clean_weather", _star(spark, feeds_dir).clean_weather,
+                    schemas.CLEAN_WEATHER)
 
 
 def clean_holidays(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct (date, name) public holidays of the period, with the built-in supplement."""
-    return _star(spark, feeds_dir).clean_holidays
+    return _written(spark, feeds_dir, "processed", "clean_holidays", _star(spark, feeds_dir).clean_holidays,
+                    schemas.CLEAN_HOLIDAYS)
 
 
 def fact_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Monthly trips fact with its 'yyyy-MM' key."""
-    return _star(spark, feeds_dir).fact_trips
+    return _written(spark, feeds_dir, "final", "fact_trips", _star(spark, feeds_dir).fact_trips, schemas.STAR_TABLES["fact_trips"])
 
 
 def fact_station_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Station flow fact with its year-and-slug identifier."""
-    return _star(spark, feeds_dir).fact_station_flow
+    return _written(spark, feeds_dir, "final", "fact_station_flow", _star(spark, feeds_dir).fact_station_flow, schemas.STAR_TABLES["fact_station_flow"])
 
 
 def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Daily calendar with public holidays."""
-    return _star(spark, feeds_dir).dim_date
+    return _written(spark, feeds_dir, "final", "dim_date", _star(spark, feeds_dir).dim_date, schemas.STAR_TABLES["dim_date"])
 
 
 def dim_station(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Located stops with slug and region."""
-    return _star(spark, feeds_dir).dim_station
+    return _written(spark, feeds_dir, "final", "dim_station", _star(spark, feeds_dir).dim_station, schemas.STAR_TABLES["dim_station"])
 
 
 def dim_route(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct routes with their mode label."""
-    return _star(spark, feeds_dir).dim_route
+    return _written(spark, feeds_dir, "final", "dim_route", _star(spark, feeds_dir).dim_route, schemas.STAR_TABLES["dim_route"])
 
 
 def dim_weather(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Daily weather without quality flags."""
-    return _star(spark, feeds_dir).dim_weather
+    return _written(spark, feeds_dir, "final", "dim_weather", _star(spark, feeds_dir).dim_weather, schemas.STAR_TABLES["dim_weather"])
 
 
 def raw_feed_read(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -123,8 +143,9 @@ def yoy_mode_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def demand_overview(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Trips per month and raw mode with the month's total and each mode's share."""
-    return demand.demand_overview(_star(spark, feeds_dir).fact_trips)
+    """Trips per month and raw mode with the month's total and each mode's share (dashboard table)."""
+    out = _written(spark, feeds_dir, "dashboard", "demand_overview", demand.demand_overview(_star(spark, feeds_dir).fact_trips))
+    return out.orderBy("year_month", "transport_mode")
 
 
 # Station reports.
@@ -162,7 +183,8 @@ def station_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def station_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Station flow rows with location, region and pressure category."""
     s = _star(spark, feeds_dir)
-    return stations.station_mart(s.fact_station_flow, stations.station_locations(s.dim_station))
+    mart = stations.station_mart(s.fact_station_flow, stations.station_locations(s.dim_station))
+    return _written(spark, feeds_dir, "dashboard", "station_mart", mart)
 
 
 def stations_per_region(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -256,4 +278,86 @@ def range_and_cardinality(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def data_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Period covered by each source, as dashboard text."""
     s = _star(spark, feeds_dir)
-    return quality.data_coverage(s.fact_trips, s.fact_station_flow, s.dim_weather, s.dim_date)
+    coverage = quality.data_coverage(s.fact_trips, s.fact_station_flow, s.dim_weather, s.dim_date)
+    return _written(spark, feeds_dir, "dashboard", "data_coverage", coverage)
+
+
+# Demand forecast. Each job fits what it needs once; the workflow jobs in
+# ``transitlens.plans.workflows`` fit everything once and write all model tables.
+
+def forecast_dataset(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly demand per raw mode with the month's weather features."""
+    return _run(spark, feeds_dir).dataset
+
+
+def forecast_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Forecast rows with calendar, season, lag and trailing-mean features."""
+    return _run(spark, feeds_dir).features
+
+
+def time_split(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Forecast rows labelled train (before the test year) or test (the test year)."""
+    return _run(spark, feeds_dir).split
+
+
+def encoded_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Encoded feature vector (as an array) per split row."""
+    return _run(spark, feeds_dir).encoded_features
+
+
+def naive_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Naive previous-row forecast of each test month."""
+    return _run(spark, feeds_dir).naive
+
+
+def linear_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pooled least-squares forecast of each test month."""
+    return _run(spark, feeds_dir).linear_predictions
+
+
+def forest_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pooled random forest forecast of each test month."""
+    return _run(spark, feeds_dir).forest_predictions
+
+
+def naive_forecast_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accuracy metrics of the naive forecast on the test year."""
+    return forecast.forecast_metrics(_run(spark, feeds_dir).naive, "baseline_prediction")
+
+
+def forecast_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Actuals, the three predictions and the forest's errors per test row (model table)."""
+    return _written(spark, feeds_dir, "models", "forecast_results", _run(spark, feeds_dir).results,
+                    schemas.FORECAST_RESULTS)
+
+
+def model_leaderboard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Metrics of the three forecasts, best RMSE first (model table and dashboard copy)."""
+    board = _run(spark, feeds_dir).leaderboard
+    written = _written(spark, feeds_dir, "models", "model_metrics", board, schemas.MODEL_METRICS)
+    _written(spark, feeds_dir, "dashboard", "model_leaderboard", written, schemas.MODEL_METRICS)
+    return written.orderBy("RMSE", "model")
+
+
+def feature_importance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Forest feature importances, largest first (model table and dashboard copy)."""
+    imp = _run(spark, feeds_dir).importance
+    written = _written(spark, feeds_dir, "models", "feature_importance", imp, schemas.FEATURE_IMPORTANCE)
+    _written(spark, feeds_dir, "dashboard", "feature_importance", written, schemas.FEATURE_IMPORTANCE)
+    return written.orderBy(F.desc("importance"), "feature")
+
+
+def top_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The fifteen most important forest features, least important first."""
+    return forecast.top_features(_run(spark, feeds_dir).importance)
+
+
+def forecast_monthly_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Actual demand and each prediction summed per test month."""
+    return forecast.forecast_monthly_totals(_run(spark, feeds_dir).results)
+
+
+def forecast_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Forecast results with calendar labels and error category (dashboard table)."""
+    mart = forecast.forecast_mart(_run(spark, feeds_dir).results)
+    return _written(spark, feeds_dir, "dashboard", "forecast_mart", mart)
