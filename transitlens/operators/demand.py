@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.labels import canonical_mode, guarded_ratio
 
-_TRIPS = F.col("trip_count")
+_TRIPS = "trip_count"
 
 
 def monthly_demand_trend(fact_trips: DataFrame) -> DataFrame:

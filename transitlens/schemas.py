@@ -13,8 +13,23 @@ def _text(*names: str) -> list[T.StructField]:
     return [T.StructField(n, T.StringType(), True) for n in names]
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+}
+
+
 def _ddl(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """'name type, ...' with simple types to a StructType (no JVM needed at import time)."""
+    fields = []
+    for part in spec.split(","):
+        name, dtype = part.split()
+        fields.append(T.StructField(name, _TYPES[dtype], True))
+    return T.StructType(fields)
 
 
 LOADED_AT = T.StructField("loaded_at", T.TimestampType(), True)
