@@ -13,13 +13,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() sees it: ASCII space and control separators
-# plus the Unicode space characters.
-_WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# White space as Python's str.strip() sees it: the ASCII separators tab to carriage
+# return, the file/group/record/unit separators, space, and the Unicode space characters.
+_WS_CODE_POINTS = [
+    *range(0x09, 0x0E), *range(0x1C, 0x20), 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+WHITESPACE = "".join(chr(c) for c in _WS_CODE_POINTS)
 
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Digits only, short enough that the integer is exact as a double.
+PLAIN_DIGITS_PATTERN = r"^[0-9]{1,15}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,8 +43,12 @@ def normalize_headers(df):
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
+    """Remove leading and trailing white space, tabs and Unicode spaces included.
+
+    A character-set trim rather than a regular expression: it is several times cheaper
+    per value and gives the same result.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -71,10 +81,14 @@ def parse_count_strict(c: Column | str, what: str = "trip count") -> Column:
 def parse_count_lenient(c: Column | str) -> Column:
     """Gate counts: commas removed, every '-' turned into '0', trimmed; unreadable gives 0.
 
-    So '-' is 0, '1-2' is 102, '-5' is 5, '<50' and 'n/a' are 0.
+    So '-' is 0, '1-2' is 102, '-5' is 5, '<50' and 'n/a' are 0. Values that are plain
+    digits after the character mapping (nearly all of them) take an integer cast; only
+    the rest go through the trim and the general number check.
     """
-    t = strip_ws(F.replace(F.replace(_col(c), F.lit(","), F.lit("")), F.lit("-"), F.lit("0")))
-    return F.coalesce(F.when(t.rlike(NUMBER_PATTERN), t.cast("double")), F.lit(0.0))
+    mapped = F.translate(_col(c), "-,", "0")
+    fast = F.when(mapped.rlike(PLAIN_DIGITS_PATTERN), mapped.cast("long").cast("double"))
+    t = strip_ws(mapped)
+    return F.coalesce(fast, F.when(t.rlike(NUMBER_PATTERN), t.cast("double")), F.lit(0.0))
 
 
 def parse_month_label(c: Column | str) -> Column:
