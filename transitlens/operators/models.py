@@ -26,13 +26,15 @@ def fit_encoder(train: DataFrame, features_col: str = "features") -> PipelineMod
     """One-hot mode and season over training levels (code-point order), then the numeric features.
 
     A level unseen in training encodes as all zeros; numeric features are not scaled.
+    The indexer maps unseen levels to one extra index after the training levels, and the
+    encoder drops that last slot, so each block has exactly one slot per training level.
     """
     idx = [f"{c}_index" for c in CATEGORICAL_FEATURES]
     ohe = [f"{c}_onehot" for c in CATEGORICAL_FEATURES]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=idx, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=[*ohe, *NUMERIC_FEATURES], outputCol=features_col, handleInvalid="error"),
     ])
     return pipeline.fit(train)
