@@ -24,8 +24,8 @@ WHITESPACE = "".join(chr(c) for c in _WS_CODE_POINTS)
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Digits only, short enough that the integer is exact as a double.
-PLAIN_DIGITS_PATTERN = r"^[0-9]{1,15}$"
+# Longest digit string read by the integer fast path; such integers are exact as doubles.
+FAST_DIGITS = 15
 
 
 def _col(c: Column | str) -> Column:
@@ -51,10 +51,21 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+def _digits_as_double(c: Column) -> Column:
+    """``c`` as a double when it is 1 to FAST_DIGITS ASCII digits, else null.
+
+    The check deletes the digits with ``translate`` and looks at what is left, so no
+    regular expression runs and the text is never copied out of Spark's own strings.
+    """
+    only_digits = (F.length(F.translate(c, "0123456789", "")) == 0) & F.length(c).between(1, FAST_DIGITS)
+    return F.when(only_digits, c.cast("long").cast("double"))
+
+
 def parse_number(c: Column | str) -> Column:
     """Text to double; null when null or not a plain number (so 'nan' and '5d' are null)."""
-    t = strip_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    raw = _col(c)
+    t = strip_ws(raw)
+    return F.coalesce(_digits_as_double(raw), F.when(t.rlike(NUMBER_PATTERN), t.cast("double")))
 
 
 def parse_integer(c: Column | str) -> Column:
@@ -70,12 +81,14 @@ def parse_count_strict(c: Column | str, what: str = "trip count") -> Column:
     naming the value, because a silently dropped count would corrupt every total.
     """
     raw = _col(c)
-    t = strip_ws(F.replace(raw, F.lit(","), F.lit("")))
-    return (
+    unseparated = F.replace(raw, F.lit(","), F.lit(""))
+    t = strip_ws(unseparated)
+    general = (
         F.when(raw.isNull() | (t == ""), F.lit(None).cast("double"))
         .when(t.rlike(NUMBER_PATTERN), t.cast("double"))
         .otherwise(F.raise_error(F.concat(F.lit(f"non-numeric {what}: '"), raw, F.lit("'"))).cast("double"))
     )
+    return F.coalesce(_digits_as_double(unseparated), general)
 
 
 def parse_count_lenient(c: Column | str) -> Column:
@@ -86,9 +99,8 @@ def parse_count_lenient(c: Column | str) -> Column:
     the rest go through the trim and the general number check.
     """
     mapped = F.translate(_col(c), "-,", "0")
-    fast = F.when(mapped.rlike(PLAIN_DIGITS_PATTERN), mapped.cast("long").cast("double"))
     t = strip_ws(mapped)
-    return F.coalesce(fast, F.when(t.rlike(NUMBER_PATTERN), t.cast("double")), F.lit(0.0))
+    return F.coalesce(_digits_as_double(mapped), F.when(t.rlike(NUMBER_PATTERN), t.cast("double")), F.lit(0.0))
 
 
 def parse_month_label(c: Column | str) -> Column:
