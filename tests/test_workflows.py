@@ -72,3 +72,36 @@ def test_report_export_writes_each_report(spark, out_dir):
     everything = workflows.report_export(spark, folder, None, out_dir)
     assert {r.report_name for r in everything.collect()} == set(REPORT_NAMES)
     assert len(REPORT_NAMES) == 13
+
+
+def test_csv_final_layer_round_trip(spark, out_dir):
+    folder = feeds_dir("odd")
+    from transitlens.sources.layers import load_star_schema
+
+    csv_dir = workflows.build_star_schema(spark, folder, out_dir, fmt="csv")
+    parquet_dir = workflows.build_star_schema(spark, folder, out_dir)
+    as_csv = load_star_schema(spark, csv_dir, "csv")
+    as_parquet = load_star_schema(spark, parquet_dir)
+    for name in STAR_TABLES:
+        a, b = _multiset(as_csv[name]), _multiset(as_parquet[name])
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+    listing = {r.table_name: r.row_count for r in workflows.clean_layer_export(spark, folder, out_dir, "csv").collect()}
+    built = StarSchema(spark, folder).clean_layer()
+    assert listing == {n: df.count() for n, df in built.items()}
+
+
+def test_ordered_preview_head_and_tail(spark):
+    from transitlens.operators.quality import ordered_preview
+
+    rows = [(i % 7, None if i % 5 == 0 else float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(4)
+    pdf = df.toPandas().sort_values(["k", "v"], na_position="first", kind="mergesort")
+    head = [tuple(r) for r in ordered_preview(df, ["k", "v"], 6).collect()]
+    tail = [tuple(r) for r in ordered_preview(df, ["k", "v"], 6, last=True).collect()]
+
+    def norm(t):
+        return tuple(None if isinstance(x, float) and x != x else x for x in t)
+
+    want = [norm(tuple(r)) for r in pdf.itertuples(index=False)]
+    assert [norm(t) for t in head] == want[:6]
+    assert [norm(t) for t in tail] == want[-6:]

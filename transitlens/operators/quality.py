@@ -208,3 +208,17 @@ def data_coverage(fact_trips: DataFrame, fact_station_flow: DataFrame, dim_weath
             )
         )
     return _union(parts)
+
+
+def ordered_preview(df: DataFrame, keys: Sequence[str | Column], n: int = 5, last: bool = False) -> DataFrame:
+    """The first (or, with ``last``, the final) n rows of ``df`` in the order of ``keys``.
+
+    Spark plans ``orderBy(...).limit(n)`` as a top-k: each task keeps only its own n best
+    rows, so the preview never sorts or moves the whole table. The tail is the top-k of
+    the reversed order, returned in the original order.
+    """
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    if not last:
+        return df.orderBy(*cols).limit(n)
+    tail = df.orderBy(*[c.desc() for c in cols]).limit(n)
+    return tail.orderBy(*cols)

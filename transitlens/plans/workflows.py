@@ -32,12 +32,18 @@ def final_dir(spark: SparkSession, feeds_dir: str, output_dir: str | None = None
     return f"{run_root(spark, feeds_dir, output_dir)}/final"
 
 
-def build_star_schema(spark: SparkSession, feeds_dir: str, output_dir: str | None = None) -> str:
-    """Build the six final tables from the raw feeds and write them; returns the final folder."""
+def build_star_schema(spark: SparkSession, feeds_dir: str, output_dir: str | None = None,
+                      fmt: str = "parquet") -> str:
+    """Build the six final tables from the raw feeds and write them; returns the final folder.
+
+    ``fmt`` 'csv' writes headered CSV for tools that read text; Parquet is the default.
+    """
     target = final_dir(spark, feeds_dir, output_dir)
+    if fmt != "parquet":
+        target = f"{target}_{fmt}"
     star = StarSchema(spark, feeds_dir)
     for name, df in star.tables().items():
-        write_table(df, f"{target}/{name}", STAR_TABLES[name])
+        write_table(df, f"{target}/{name}", STAR_TABLES[name], fmt)
     return target
 
 
@@ -53,14 +59,20 @@ def star_schema_load(spark: SparkSession, feeds_dir: str, output_dir: str | None
     return table_listing(spark, load_star_schema(spark, target))
 
 
-def clean_layer_export(spark: SparkSession, feeds_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the processed layer (clean feeds and three dimensions) and list it."""
+def clean_layer_export(spark: SparkSession, feeds_dir: str, output_dir: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Write the processed layer (clean feeds and three dimensions) and list it.
+
+    ``fmt`` 'csv' writes headered CSV instead of Parquet.
+    """
     target = f"{run_root(spark, feeds_dir, output_dir)}/processed"
+    if fmt != "parquet":
+        target = f"{target}_{fmt}"
     star = StarSchema(spark, feeds_dir)
     written = {}
     for name, df in star.clean_layer().items():
-        write_table(df, f"{target}/{name}", CLEAN_LAYER[name])
-        written[name] = read_table(spark, f"{target}/{name}", CLEAN_LAYER[name], name)
+        write_table(df, f"{target}/{name}", CLEAN_LAYER[name], fmt)
+        written[name] = read_table(spark, f"{target}/{name}", CLEAN_LAYER[name], name, fmt)
     return table_listing(spark, written)
 
 

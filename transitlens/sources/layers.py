@@ -20,6 +20,17 @@ from transitlens.schemas import STAR_TABLES, conform
 
 OUTPUT_DIR_CONF = "spark.transitlens.outputDir"
 
+# Headered CSV that keeps text exactly: no trimming on either side, an empty string
+# written as "" and read back as empty, a missing value written as nothing and read as null.
+_CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": '""',
+    "nullValue": "",
+    "multiLine": "true",
+}
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
@@ -55,25 +66,33 @@ def write_table(df: DataFrame, path: str, schema: T.StructType | None = None, fm
     out = conform(df, schema) if schema is not None else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**_CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
     return path
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> DataFrame:
-    """Load a written table with its declared schema; FileNotFoundError names a missing table."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None,
+               fmt: str = "parquet") -> DataFrame:
+    """Load a written table with its declared schema; FileNotFoundError names a missing table.
+
+    ``fmt`` is 'parquet' or 'csv' (headered); CSV values are read under the declared types,
+    so dates come back as dates without inference.
+    """
+    reader = spark.read.schema(schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        if fmt == "csv":
+            return reader.options(**_CSV_OPTIONS).csv(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(f"missing table '{name or path}' at {path}") from None
         raise
 
 
-def load_star_schema(spark: SparkSession, final_dir: str) -> dict[str, DataFrame]:
+def load_star_schema(spark: SparkSession, final_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Load the six final tables with declared types (dates as dates, no inference)."""
-    return {n: read_table(spark, f"{final_dir}/{n}", s, n) for n, s in STAR_TABLES.items()}
+    return {n: read_table(spark, f"{final_dir}/{n}", s, n, fmt) for n, s in STAR_TABLES.items()}
 
 
 def table_listing(spark: SparkSession, tables: dict[str, DataFrame], name_col: str = "table_name",
