@@ -183,3 +183,28 @@ def approx_station_cardinality(fact_station_flow: DataFrame, rsd: float = C.APPR
         )
         .orderBy("year")
     )
+
+
+def station_flow_yoy(fact_station_flow: DataFrame) -> DataFrame:
+    """Each station's yearly flow against its previous calendar year.
+
+    Rows are first summed to one per station and year, so the window that looks back a
+    year only ever sees a handful of rows per station, however many gate-count rows a busy
+    station has. The previous year's flow is null when the station has no row for the
+    year before; growth is null when that flow is null or zero.
+    """
+    yearly = fact_station_flow.groupBy("station_name", "year").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("total_flow").alias("total_flow")
+    )
+    w = Window.partitionBy("station_name").orderBy("year")
+    previous = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("total_flow").over(w))
+    change = F.col("total_flow") - F.col("previous_year_flow")
+    return (
+        yearly.withColumn("previous_year_flow", previous)
+        .select(
+            "station_name", "year", "row_count", "total_flow", "previous_year_flow",
+            change.alias("flow_change"),
+            guarded_ratio(change * 100.0, "previous_year_flow", "nonzero", None).alias("flow_growth_pct"),
+        )
+        .orderBy(_name_last(), "year")
+    )

@@ -94,6 +94,47 @@ def weather_demand_relationship(fact_trips: DataFrame, monthly: DataFrame) -> Da
     ).orderBy("year", "month", F.asc_nulls_last("transport_mode"))
 
 
+def weather_demand_correlation(demand_weather: DataFrame, target: str = "total_trips") -> DataFrame:
+    """Pearson correlation and least-squares line of monthly trips against each weather measure.
+
+    One aggregate over the monthly demand-with-weather table gives, per measure, the
+    number of months where both values are present, the correlation, and the slope and
+    intercept of ``trips = intercept + slope * measure``; months missing either value are
+    left out of that measure only. A measure (or demand) without variation has no
+    correlation or line (null). The strongest relationship (largest absolute correlation)
+    comes first.
+    """
+    aggs = []
+    for m in _MEASURES:
+        # Only months where both values are present count, for every moment.
+        x = F.when(F.col(target).isNotNull(), F.col(m).cast("double"))
+        y = F.when(F.col(m).isNotNull(), F.col(target).cast("double"))
+        cov, var_x, var_y = F.covar_pop(y, x), F.var_pop(x), F.var_pop(y)
+        slope = F.try_divide(cov, var_x)
+        aggs += [
+            F.count(x).alias(f"{m}__months"),
+            F.try_divide(cov, F.sqrt(var_x * var_y)).alias(f"{m}__corr"),
+            slope.alias(f"{m}__slope"),
+            (F.avg(y) - slope * F.avg(x)).alias(f"{m}__intercept"),
+        ]
+    rows = F.explode(F.array(*[
+        F.struct(
+            F.lit(m).alias("weather_feature"),
+            F.col(f"{m}__months").cast("long").alias("months"),
+            F.col(f"{m}__corr").alias("correlation"),
+            F.col(f"{m}__slope").alias("slope"),
+            F.col(f"{m}__intercept").alias("intercept"),
+        )
+        for m in _MEASURES
+    ]))
+    return (
+        demand_weather.agg(*aggs)
+        .select(rows.alias("r"))
+        .select("r.*")
+        .orderBy(F.desc_nulls_last(F.abs("correlation")), "weather_feature")
+    )
+
+
 def weather_numeric_summary(clean_weather: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per weather measure.
 

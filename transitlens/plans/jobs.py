@@ -197,6 +197,11 @@ def station_name_slugs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stations.station_name_slugs(_star(spark, feeds_dir).clean_station_counts)
 
 
+def station_flow_yoy(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each station's yearly flow with the previous year's flow, change and growth."""
+    return stations.station_flow_yoy(_star(spark, feeds_dir).fact_station_flow)
+
+
 def station_flow_quartiles_approx(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Approximate quartiles of row-level station flow per year."""
     return stations.station_flow_quartiles_approx(_star(spark, feeds_dir).fact_station_flow)
@@ -232,6 +237,11 @@ def weather_demand_relationship(spark: SparkSession, feeds_dir: str) -> DataFram
     return weather.weather_demand_relationship(s.fact_trips, weather.monthly_weather(s.dim_weather))
 
 
+def weather_demand_correlation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Correlation and fitted line of monthly trips against each monthly weather measure."""
+    return weather.weather_demand_correlation(demand_with_weather(spark, feeds_dir))
+
+
 def weather_numeric_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Descriptive statistics of the three daily weather measures."""
     return weather.weather_numeric_summary(_star(spark, feeds_dir).clean_weather)

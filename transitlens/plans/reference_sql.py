@@ -497,6 +497,36 @@ CLEAN_LAYER_LISTING_SQL = with_star(_union(
 ))
 
 
+STATION_FLOW_YOY_SQL = with_star("""
+SELECT station_name, year, row_count, total_flow, previous_year_flow,
+       total_flow - previous_year_flow AS flow_change,
+       CASE WHEN previous_year_flow <> 0 THEN (total_flow - previous_year_flow) * 100.0 / previous_year_flow END
+         AS flow_growth_pct
+FROM (
+  SELECT *, CASE WHEN lag(year) OVER w = year - 1 THEN lag(total_flow) OVER w END AS previous_year_flow
+  FROM (SELECT station_name, year, count(*) AS row_count, sum(total_flow) AS total_flow
+        FROM fact_station_flow GROUP BY 1, 2) y
+  WINDOW w AS (PARTITION BY station_name ORDER BY year)
+) p
+ORDER BY station_name NULLS LAST, year""")
+
+_CORRELATION_PARTS = [
+    f"""SELECT '{m}' AS weather_feature, count(*) FILTER (WHERE {m} IS NOT NULL AND total_trips IS NOT NULL) AS months,
+       CASE WHEN var_pop(total_trips) FILTER (WHERE {m} IS NOT NULL) > 0
+             AND var_pop({m}) FILTER (WHERE total_trips IS NOT NULL) > 0
+            THEN corr(total_trips, {m}) END AS correlation,
+       CASE WHEN var_pop({m}) FILTER (WHERE total_trips IS NOT NULL) > 0 THEN regr_slope(total_trips, {m}) END AS slope,
+       CASE WHEN var_pop({m}) FILTER (WHERE total_trips IS NOT NULL) > 0 THEN regr_intercept(total_trips, {m}) END
+         AS intercept
+FROM demand_with_weather"""
+    for m in ("avg_rainfall_mm", "total_rainfall_mm", "rainy_days", "avg_max_temp", "avg_min_temp")
+]
+
+WEATHER_DEMAND_CORRELATION_SQL = with_star(
+    "SELECT * FROM (" + _union(_CORRELATION_PARTS) + ") c ORDER BY abs(correlation) DESC NULLS LAST, weather_feature"
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -529,6 +559,7 @@ def reference_queries() -> dict[str, str]:
         "station_mart": STATION_MART_SQL,
         "stations_per_region": STATIONS_PER_REGION_SQL,
         "station_name_slugs": STATION_NAME_SLUGS_SQL,
+        "station_flow_yoy": STATION_FLOW_YOY_SQL,
         "station_flow_stream_totals": STATION_FLOW_STREAM_TOTALS_SQL,
         "monthly_demand_stream": MONTHLY_DEMAND_TREND_SQL,
         "monthly_weather": MONTHLY_WEATHER_SQL,
@@ -536,6 +567,7 @@ def reference_queries() -> dict[str, str]:
         "monthly_demand_weather": MONTHLY_DEMAND_WEATHER_SQL,
         "weather_demand_relationship": WEATHER_DEMAND_RELATIONSHIP_SQL,
         "weather_numeric_summary": WEATHER_NUMERIC_SUMMARY_SQL,
+        "weather_demand_correlation": WEATHER_DEMAND_CORRELATION_SQL,
         "holidays_per_year": HOLIDAYS_PER_YEAR_SQL,
         "table_row_counts": TABLE_ROW_COUNTS_SQL,
         "duplicate_keys": DUPLICATE_KEYS_SQL,
