@@ -140,3 +140,33 @@ def demand_overview(fact_trips: DataFrame) -> DataFrame:
         .withColumn("mode_share", guarded_ratio("total_trips", "monthly_total_trips", "positive", 0.0))
         .orderBy("year_month", "transport_mode")
     )
+
+
+def monthly_holidays(dim_date: DataFrame) -> DataFrame:
+    """Calendar days and distinct public-holiday days per month of the calendar.
+
+    The calendar repeats a day once per holiday of that day, so days are counted
+    distinctly. Its size is fixed by the date range, not by the data volume.
+    """
+    return dim_date.groupBy("year", "month").agg(
+        F.count_distinct("date").alias("calendar_days"),
+        F.count_distinct(F.when(F.col("is_holiday"), F.col("date"))).alias("holiday_days"),
+    )
+
+
+def holiday_month_demand(fact_trips: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Monthly trips per raw mode with the month's number of public-holiday days.
+
+    Trips are summed per month and mode first; the per-month calendar (one row per month
+    of the period) is then broadcast onto that. Months outside the calendar get null day
+    counts. Average daily trips divide by the calendar days of the month.
+    """
+    trips = fact_trips.groupBy("month_id", "year", "month", "month_name", "transport_mode").agg(
+        F.sum(_TRIPS).alias("total_trips")
+    )
+    joined = trips.join(F.broadcast(monthly_holidays(dim_date)), ["year", "month"], "left")
+    return joined.select(
+        "month_id", "year", "month", "month_name", "transport_mode", "total_trips",
+        "holiday_days", "calendar_days",
+        guarded_ratio("total_trips", "calendar_days", "positive", None).alias("avg_daily_trips"),
+    ).orderBy("year", "month", F.asc_nulls_last("transport_mode"))

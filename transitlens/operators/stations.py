@@ -208,3 +208,25 @@ def station_flow_yoy(fact_station_flow: DataFrame) -> DataFrame:
         )
         .orderBy(_name_last(), "year")
     )
+
+
+def station_region_flow(mart: DataFrame) -> DataFrame:
+    """Yearly entries, exits and flow per region of the station mart, with each region's share.
+
+    Stations without a matched stop form their own region ('Unmatched / Unknown'). The
+    aggregate runs map-side first, so a region holding most of the rows never moves whole;
+    the share window then runs over the few (year, region) rows only. The share is null
+    when the year's total flow is not positive.
+    """
+    per_region = mart.groupBy("year", "region").agg(
+        F.count_distinct("station_id").alias("station_count"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("total_entries").alias("total_entries"),
+        F.sum("total_exits").alias("total_exits"),
+        F.sum("total_flow").alias("total_flow"),
+    )
+    year_flow = F.sum("total_flow").over(Window.partitionBy("year"))
+    return (
+        per_region.withColumn("flow_share_pct", guarded_ratio(F.col("total_flow") * 100.0, year_flow, "positive", None))
+        .orderBy(F.asc_nulls_last("year"), F.desc_nulls_last("total_flow"), F.asc_nulls_last("region"))
+    )

@@ -175,3 +175,24 @@ def holidays_per_year(clean_holidays: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("holiday_count"))
         .orderBy("year")
     )
+
+
+def rainfall_category_demand(relationship: DataFrame) -> DataFrame:
+    """Average monthly trips per raw mode within each rainfall month category.
+
+    Reads the month x mode rows of ``weather_demand_relationship`` (one row per month and
+    mode, so already summed), and per category and mode gives the number of months, the
+    total and the average monthly trips. Categories run from wet to dry: high, moderate,
+    then low rainfall (which also holds months without weather).
+    """
+    category = F.col("rainfall_month_category")
+    order = F.when(category == "High Rainfall Month", 0).when(category == "Moderate Rainfall Month", 1).otherwise(2)
+    return (
+        relationship.groupBy("rainfall_month_category", "transport_mode")
+        .agg(
+            F.count(F.lit(1)).alias("month_count"),
+            F.sum("total_trips").alias("total_trips"),
+            F.avg("total_trips").alias("avg_monthly_trips"),
+        )
+        .orderBy(order, F.asc_nulls_last("transport_mode"))
+    )

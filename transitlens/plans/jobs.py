@@ -192,6 +192,12 @@ def stations_per_region(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stations.stations_per_region(_star(spark, feeds_dir).dim_station)
 
 
+def station_region_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly entries, exits and flow per stop region, unmatched stations as their own region."""
+    s = _star(spark, feeds_dir)
+    return stations.station_region_flow(stations.station_mart(s.fact_station_flow, stations.station_locations(s.dim_station)))
+
+
 def station_name_slugs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Cleaned station names with their slugs and row counts."""
     return stations.station_name_slugs(_star(spark, feeds_dir).clean_station_counts)
@@ -242,6 +248,17 @@ def weather_demand_correlation(spark: SparkSession, feeds_dir: str) -> DataFrame
     return weather.weather_demand_correlation(demand_with_weather(spark, feeds_dir))
 
 
+def rainfall_category_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Average monthly trips per raw mode in high, moderate and low rainfall months."""
+    return weather.rainfall_category_demand(weather_demand_relationship(spark, feeds_dir))
+
+
+def holiday_month_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly trips per raw mode with the month's public-holiday days from the calendar."""
+    s = _star(spark, feeds_dir)
+    return demand.holiday_month_demand(s.fact_trips, s.dim_date)
+
+
 def weather_numeric_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Descriptive statistics of the three daily weather measures."""
     return weather.weather_numeric_summary(_star(spark, feeds_dir).clean_weather)

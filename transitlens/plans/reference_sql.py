@@ -526,6 +526,42 @@ WEATHER_DEMAND_CORRELATION_SQL = with_star(
     "SELECT * FROM (" + _union(_CORRELATION_PARTS) + ") c ORDER BY abs(correlation) DESC NULLS LAST, weather_feature"
 )
 
+RAINFALL_CATEGORY_DEMAND_SQL = with_star("""
+, rel AS (
+  SELECT t.transport_mode, t.total_trips,
+         CASE WHEN w.rainy_days >= 15 THEN 'High Rainfall Month' WHEN w.rainy_days >= 8 THEN 'Moderate Rainfall Month'
+              ELSE 'Low Rainfall Month' END AS rainfall_month_category
+  FROM (SELECT month_id, transport_mode, sum(trip_count) AS total_trips FROM fact_trips GROUP BY 1, 2) t
+  LEFT JOIN monthly_weather w ON w.month_id = t.month_id
+)
+SELECT rainfall_month_category, transport_mode, count(*) AS month_count, sum(total_trips) AS total_trips,
+       avg(total_trips) AS avg_monthly_trips
+FROM rel GROUP BY 1, 2""")
+
+HOLIDAY_MONTH_DEMAND_SQL = with_star("""
+SELECT t.month_id, t.year, t.month, t.month_name, t.transport_mode, t.total_trips,
+       c.holiday_days, c.calendar_days,
+       CASE WHEN c.calendar_days > 0 THEN t.total_trips / c.calendar_days END AS avg_daily_trips
+FROM (SELECT month_id, year, month, month_name, transport_mode, sum(trip_count) AS total_trips
+      FROM fact_trips GROUP BY 1, 2, 3, 4, 5) t
+LEFT JOIN (SELECT year, month, count(DISTINCT date) AS calendar_days,
+                  count(DISTINCT CASE WHEN is_holiday THEN date END) AS holiday_days
+           FROM dim_date GROUP BY 1, 2) c ON c.year = t.year AND c.month = t.month""")
+
+STATION_REGION_FLOW_SQL = with_star("""
+, loc AS (
+  SELECT station_id, arg_min(region, station_id_gtfs) AS region
+  FROM dim_station WHERE station_id IS NOT NULL GROUP BY 1
+), r AS (
+  SELECT f.year, COALESCE(l.region, 'Unmatched / Unknown') AS region, count(DISTINCT f.station_id) AS station_count,
+         count(*) AS row_count, sum(f.total_entries) AS total_entries, sum(f.total_exits) AS total_exits,
+         sum(f.total_flow) AS total_flow
+  FROM fact_station_flow f LEFT JOIN loc l ON l.station_id = f.station_id GROUP BY 1, 2
+)
+SELECT *, CASE WHEN sum(total_flow) OVER (PARTITION BY year) > 0
+               THEN total_flow * 100.0 / sum(total_flow) OVER (PARTITION BY year) END AS flow_share_pct
+FROM r""")
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
@@ -560,6 +596,9 @@ def reference_queries() -> dict[str, str]:
         "stations_per_region": STATIONS_PER_REGION_SQL,
         "station_name_slugs": STATION_NAME_SLUGS_SQL,
         "station_flow_yoy": STATION_FLOW_YOY_SQL,
+        "station_region_flow": STATION_REGION_FLOW_SQL,
+        "rainfall_category_demand": RAINFALL_CATEGORY_DEMAND_SQL,
+        "holiday_month_demand": HOLIDAY_MONTH_DEMAND_SQL,
         "station_flow_stream_totals": STATION_FLOW_STREAM_TOTALS_SQL,
         "monthly_demand_stream": MONTHLY_DEMAND_TREND_SQL,
         "monthly_weather": MONTHLY_WEATHER_SQL,
