@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from transitlens.operators import stations, weather
+import datetime as dt
+
+from transitlens.operators import demand, stations, weather
 
 
 def test_station_flow_yoy_gaps_and_zero_flow(spark):
@@ -44,3 +46,63 @@ def test_weather_demand_correlation_edges(spark):
     assert one.months == 1 and one.correlation is None
     order = [r.weather_feature for r in weather.weather_demand_correlation(df).collect()]
     assert order[0] == "avg_rainfall_mm"
+
+
+def test_rainfall_category_demand_groups_and_order(spark):
+    rows = [
+        ("2020-01", "Bus", 10.0, "Low Rainfall Month"),
+        ("2020-02", "Bus", 30.0, "Low Rainfall Month"),
+        ("2020-03", "Bus", 50.0, "High Rainfall Month"),
+        ("2020-03", None, 4.0, "High Rainfall Month"),
+        ("2020-04", "Bus", None, "Moderate Rainfall Month"),  # a month whose counts are all missing
+        ("2020-04", "Ferry", 8.0, "Moderate Rainfall Month"),
+    ]
+    df = spark.createDataFrame(rows, "month_id string, transport_mode string, total_trips double, "
+                                     "rainfall_month_category string")
+    got = [tuple(r) for r in weather.rainfall_category_demand(df).collect()]
+    assert got == [
+        ("High Rainfall Month", "Bus", 1, 50.0, 50.0),
+        ("High Rainfall Month", None, 1, 4.0, 4.0),
+        ("Moderate Rainfall Month", "Bus", 1, None, None),
+        ("Moderate Rainfall Month", "Ferry", 1, 8.0, 8.0),
+        ("Low Rainfall Month", "Bus", 2, 40.0, 20.0),
+    ]
+
+
+def test_holiday_month_demand_counts_days_once(spark):
+    d = dt.date
+    calendar = [
+        (d(2020, 1, 1), 2020, 1, True), (d(2020, 1, 1), 2020, 1, True),  # two holidays on one day
+        (d(2020, 1, 2), 2020, 1, False), (d(2020, 1, 26), 2020, 1, True),
+        (d(2020, 2, 1), 2020, 2, False),
+    ]
+    dim_date = spark.createDataFrame(calendar, "date date, year int, month int, is_holiday boolean")
+    trips = [
+        ("2020-01", 2020, 1, "January", "Bus", 6.0), ("2020-01", 2020, 1, "January", "Bus", 3.0),
+        ("2020-02", 2020, 2, "February", "Bus", 2.0), ("2026-01", 2026, 1, "January", "Bus", 5.0),
+    ]
+    fact = spark.createDataFrame(trips, "month_id string, year int, month int, month_name string, "
+                                        "transport_mode string, trip_count double")
+    got = [tuple(r) for r in demand.holiday_month_demand(fact, dim_date).collect()]
+    assert got == [
+        ("2020-01", 2020, 1, "January", "Bus", 9.0, 2, 3, 3.0),
+        ("2020-02", 2020, 2, "February", "Bus", 2.0, 0, 1, 2.0),
+        ("2026-01", 2026, 1, "January", "Bus", 5.0, None, None, None),  # outside the calendar
+    ]
+
+
+def test_station_region_flow_unmatched_and_share(spark):
+    rows = [
+        (2020, "a", "CBD", 10.0, 10.0, 20.0), (2020, "a", "CBD", 5.0, 5.0, 10.0),
+        (2020, "b", "CBD", 1.0, 9.0, 10.0), (2020, "c", "Unmatched / Unknown", 30.0, 30.0, 60.0),
+        (2021, "a", "CBD", 0.0, 0.0, 0.0), (2021, None, "Unmatched / Unknown", 0.0, 0.0, 0.0),
+    ]
+    mart = spark.createDataFrame(rows, "year int, station_id string, region string, total_entries double, "
+                                       "total_exits double, total_flow double")
+    got = [tuple(r) for r in stations.station_region_flow(mart).collect()]
+    assert got == [
+        (2020, "Unmatched / Unknown", 1, 1, 30.0, 30.0, 60.0, 60.0),
+        (2020, "CBD", 2, 3, 16.0, 24.0, 40.0, 40.0),
+        (2021, "CBD", 1, 1, 0.0, 0.0, 0.0, None),  # a year without flow has no shares
+        (2021, "Unmatched / Unknown", 0, 1, 0.0, 0.0, 0.0, None),
+    ]
