@@ -170,3 +170,23 @@ def holiday_month_demand(fact_trips: DataFrame, dim_date: DataFrame) -> DataFram
         "holiday_days", "calendar_days",
         guarded_ratio("total_trips", "calendar_days", "positive", None).alias("avg_daily_trips"),
     ).orderBy("year", "month", F.asc_nulls_last("transport_mode"))
+
+
+def canonical_mode_share_trend(fact_trips: DataFrame) -> DataFrame:
+    """Each standard mode's trips per year and its share of the year's trips.
+
+    Modes are matched without regard to case into the five standard modes plus 'Other'.
+    Trips are summed per year and mode first, so the share window runs over at most six
+    rows per year. The share is null when the year's total is not positive.
+    """
+    totals = (
+        fact_trips.select("year", canonical_mode("transport_mode").alias("transport_mode"), _TRIPS)
+        .groupBy("year", "transport_mode")
+        .agg(F.sum(_TRIPS).alias("total_trips"))
+    )
+    year_total = F.sum("total_trips").over(Window.partitionBy("year"))
+    return (
+        totals.withColumn("year_total_trips", year_total)
+        .withColumn("mode_share_pct", guarded_ratio(F.col("total_trips") * 100.0, "year_total_trips", "positive", None))
+        .orderBy(F.asc_nulls_last("year"), "transport_mode")
+    )

@@ -142,6 +142,11 @@ def yoy_mode_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return demand.yoy_mode_demand(_star(spark, feeds_dir).fact_trips)
 
 
+def canonical_mode_share_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly trips and share of the year's trips per standard mode."""
+    return demand.canonical_mode_share_trend(_star(spark, feeds_dir).fact_trips)
+
+
 def demand_overview(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Trips per month and raw mode with the month's total and each mode's share (dashboard table)."""
     out = _written(spark, feeds_dir, "dashboard", "demand_overview", demand.demand_overview(_star(spark, feeds_dir).fact_trips))

@@ -562,6 +562,13 @@ SELECT *, CASE WHEN sum(total_flow) OVER (PARTITION BY year) > 0
                THEN total_flow * 100.0 / sum(total_flow) OVER (PARTITION BY year) END AS flow_share_pct
 FROM r""")
 
+CANONICAL_MODE_SHARE_TREND_SQL = with_star(f"""
+SELECT year, transport_mode, total_trips, sum(total_trips) OVER (PARTITION BY year) AS year_total_trips,
+       CASE WHEN sum(total_trips) OVER (PARTITION BY year) > 0
+            THEN total_trips * 100.0 / sum(total_trips) OVER (PARTITION BY year) END AS mode_share_pct
+FROM (SELECT year, {_canonical("transport_mode")} AS transport_mode, sum(trip_count) AS total_trips
+      FROM fact_trips GROUP BY 1, 2) t""")
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
@@ -584,6 +591,7 @@ def reference_queries() -> dict[str, str]:
         "monthly_seasonality": MONTHLY_SEASONALITY_SQL,
         "yearly_demand": YEARLY_DEMAND_SQL,
         "canonical_mode_demand": CANONICAL_MODE_DEMAND_SQL,
+        "canonical_mode_share_trend": CANONICAL_MODE_SHARE_TREND_SQL,
         "yoy_mode_demand": YOY_MODE_DEMAND_SQL,
         "demand_overview": DEMAND_OVERVIEW_SQL,
         "yearly_station_flow_trend": YEARLY_STATION_FLOW_TREND_SQL,
