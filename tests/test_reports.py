@@ -106,3 +106,28 @@ def test_station_region_flow_unmatched_and_share(spark):
         (2021, "CBD", 1, 1, 0.0, 0.0, 0.0, None),  # a year without flow has no shares
         (2021, "Unmatched / Unknown", 0, 1, 0.0, 0.0, 0.0, None),
     ]
+
+
+def test_station_day_type_flow_keeps_day_type(spark):
+    from transitlens.operators import cleaning
+
+    header = ["year", "station", "day_type", "entries_06_10", "exits_06_10", "entries_10_15", "exits_10_15",
+              "entries_15_19", "exits_15_19", "entries_19_06", "exits_19_06", "entries_24h", "exits_24h"]
+    rows = [
+        ("2021", "Alpha Station", "Weekday", "1", "1", "0", "0", "1", "1", "0", "0", "10", "10"),
+        ("2021", " Alpha Station", " Weekday ", "2", "2", "0", "0", "0", "0", "0", "0", "1,000", "-"),
+        ("2021", "Alpha Station", "Sunday", "0", "0", "0", "0", "0", "0", "0", "0", "0", "0"),
+        ("2021", "Alpha Station", None, "0", "0", "0", "0", "0", "0", "0", "0", "5", "5"),
+        ("n/a", "Alpha Station", "Weekday", "0", "0", "0", "0", "0", "0", "0", "0", "9", "9"),  # year unreadable
+        ("2019", "Alpha Station", "Weekday", "0", "0", "0", "0", "0", "0", "0", "0", "9", "9"),  # before the period
+    ]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in header))
+    counts = cleaning.clean_station_counts(raw, keep=("day_type",))
+    assert counts.columns[-1] == "day_type"
+    assert cleaning.clean_station_counts(raw).columns == counts.columns[:-1]
+    got = [tuple(r) for r in stations.station_day_type_flow(counts).collect()]
+    assert got == [
+        ("Alpha Station", 2021, "Sunday", 1, 0.0, 0.0, 0.0, 0.0),
+        ("Alpha Station", 2021, "Weekday", 2, 1010.0, 10.0, 1020.0, pytest.approx((4 / 20 + 4 / 1000) / 2)),
+        ("Alpha Station", 2021, None, 1, 5.0, 5.0, 10.0, 0.0),
+    ]

@@ -88,20 +88,23 @@ _BANDS = ("morning", "midday", "evening", "night")
 
 
 def clean_station_counts(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR,
-                         end_year: int = C.PERIOD_END_YEAR) -> DataFrame:
+                         end_year: int = C.PERIOD_END_YEAR, keep: tuple[str, ...] = ()) -> DataFrame:
     """Gate-count feed to numeric station indicators, one row per kept input row.
 
     Rows whose year is not numeric ('2022.0' reads as 2022) or lies outside the period drop.
     Counts are read leniently (see ``parse_count_lenient``). Flows add entries and exits per
     band; the peak is morning plus evening; the bottleneck score is peak over total flow when
-    the 24-hour flow is positive, else 0.
+    the 24-hour flow is positive, else 0. Feed columns named in ``keep`` (after header
+    normalisation) are carried through as trimmed text after the indicators.
     """
     df = normalize_headers(raw)
     year_col = _pick(df, ("year",), "year")
     station_col = _pick(df, ("station", "station_name"), "station")
     year = parse_number(year_col).cast("int")
     counts = {k: parse_count_lenient(_pick(df, v, k)) for k, v in _STATION_COUNT_HEADERS.items()}
-    base = df.select(year.alias("year"), F.col(station_col).alias("station"), *[c.alias(k) for k, c in counts.items()])
+    kept = [strip_ws(_pick(df, (k,), k)).alias(k) for k in keep]
+    base = df.select(year.alias("year"), F.col(station_col).alias("station"), *[c.alias(k) for k, c in counts.items()],
+                     *kept)
     base = base.where(F.col("year").between(start_year, end_year))
     name = strip_ws("station")
     flows = {f"{b}_total_flow": F.col(f"{b}_entries") + F.col(f"{b}_exits") for b in _BANDS}
@@ -117,6 +120,7 @@ def clean_station_counts(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR,
         peak.alias("peak_total_flow"),
         (F.col("total_entries") - F.col("total_exits")).alias("entry_exit_imbalance"),
         guarded_ratio(peak, total, "positive", 0.0).alias("bottleneck_score"),
+        *keep,
     )
 
 

@@ -230,3 +230,24 @@ def station_region_flow(mart: DataFrame) -> DataFrame:
         per_region.withColumn("flow_share_pct", guarded_ratio(F.col("total_flow") * 100.0, year_flow, "positive", None))
         .orderBy(F.asc_nulls_last("year"), F.desc_nulls_last("total_flow"), F.asc_nulls_last("region"))
     )
+
+
+def station_day_type_flow(counts: DataFrame) -> DataFrame:
+    """Yearly entries, exits and flow per station and gate-count day type.
+
+    ``counts`` is the cleaned gate counts with their ``day_type`` column kept (Weekday,
+    Saturday, Sunday as written in the feed; a missing day type is its own group).
+    Stations group by the cleaned name, like the other station rankings. The aggregate
+    runs map-side first, so a station with very many rows never moves whole.
+    """
+    return (
+        counts.groupBy("station_name", "year", "day_type")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum("total_entries").alias("total_entries"),
+            F.sum("total_exits").alias("total_exits"),
+            F.sum("total_flow").alias("total_flow"),
+            F.avg("bottleneck_score").alias("avg_bottleneck_score"),
+        )
+        .orderBy(_name_last(), "year", F.asc_nulls_last("day_type"))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens import schemas
-from transitlens.operators import demand, forecast, quality, stations, weather
+from transitlens.operators import cleaning, demand, forecast, quality, stations, weather
 from transitlens.plans.forecasting import ForecastRun, forecast_run
 from transitlens.plans.star import StarSchema
 from transitlens.sources.feeds import raw_feed_summary, read_raw_feeds
@@ -203,6 +203,12 @@ def station_region_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stations.station_region_flow(stations.station_mart(s.fact_station_flow, stations.station_locations(s.dim_station)))
 
 
+def station_day_type_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly entries, exits and flow per station and day type (weekday, Saturday, Sunday)."""
+    s = _star(spark, feeds_dir)
+    return stations.station_day_type_flow(cleaning.clean_station_counts(s.feed("gate_counts"), keep=("day_type",)))
+
+
 def station_name_slugs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Cleaned station names with their slugs and row counts."""
     return stations.station_name_slugs(_star(spark, feeds_dir).clean_station_counts)

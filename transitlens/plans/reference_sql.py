@@ -569,6 +569,23 @@ SELECT year, transport_mode, total_trips, sum(total_trips) OVER (PARTITION BY ye
 FROM (SELECT year, {_canonical("transport_mode")} AS transport_mode, sum(trip_count) AS total_trips
       FROM fact_trips GROUP BY 1, 2) t""")
 
+STATION_DAY_TYPE_FLOW_SQL = with_star(f"""
+, gcd AS (
+  SELECT CAST(trunc(TRY_CAST(trim(year) AS DOUBLE)) AS INTEGER) AS year, {_trim('station')} AS station_name,
+         {_trim('day_type')} AS day_type,
+    {_GATE_COUNTS}
+  FROM gate_counts
+  WHERE isfinite(TRY_CAST(trim(year) AS DOUBLE))
+)
+SELECT station_name, year, day_type, count(*) AS row_count, sum(total_entries) AS total_entries,
+       sum(total_exits) AS total_exits, sum(total_entries + total_exits) AS total_flow,
+       avg(CASE WHEN total_entries + total_exits > 0
+                THEN ((morning_entries + morning_exits) + (evening_entries + evening_exits))
+                     / (total_entries + total_exits)
+                ELSE 0.0 END) AS avg_bottleneck_score
+FROM gcd WHERE year BETWEEN 2020 AND 2025
+GROUP BY 1, 2, 3""")
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
@@ -605,6 +622,7 @@ def reference_queries() -> dict[str, str]:
         "station_name_slugs": STATION_NAME_SLUGS_SQL,
         "station_flow_yoy": STATION_FLOW_YOY_SQL,
         "station_region_flow": STATION_REGION_FLOW_SQL,
+        "station_day_type_flow": STATION_DAY_TYPE_FLOW_SQL,
         "rainfall_category_demand": RAINFALL_CATEGORY_DEMAND_SQL,
         "holiday_month_demand": HOLIDAY_MONTH_DEMAND_SQL,
         "station_flow_stream_totals": STATION_FLOW_STREAM_TOTALS_SQL,
