@@ -131,3 +131,13 @@ def test_station_day_type_flow_keeps_day_type(spark):
         ("Alpha Station", 2021, "Weekday", 2, 1010.0, 10.0, 1020.0, pytest.approx((4 / 20 + 4 / 1000) / 2)),
         ("Alpha Station", 2021, None, 1, 5.0, 5.0, 10.0, 0.0),
     ]
+
+
+def test_routes_per_mode_distinct_counts(spark):
+    rows = [
+        ("r1", "a1", "Bus"), ("r1", "a1", "Bus"), ("r2", "a1", "Bus"), ("r3", None, "Bus"),
+        (None, "a2", "Ferry"), ("r4", "a2", "Ferry"), ("r5", "a3", "Other"), ("r6", "a3", "Other"),
+    ]
+    df = spark.createDataFrame(rows, "route_id string, agency_id string, transport_mode string")
+    got = [tuple(r) for r in stations.routes_per_mode(df).collect()]
+    assert got == [("Bus", 4, 3, 1), ("Other", 2, 2, 1), ("Ferry", 2, 1, 1)]

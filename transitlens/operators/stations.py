@@ -1,4 +1,4 @@
-"""Station flow reports, stop lookups and station profiling.
+"""Station flow reports, stop and route lookups, and station profiling.
 
 Station rankings group by the cleaned station name over all years, so spelling variants
 stay separate stations. Every top-k ends its ordering with the name (nulls last), which
@@ -251,3 +251,21 @@ def station_day_type_flow(counts: DataFrame) -> DataFrame:
         )
         .orderBy(_name_last(), "year", F.asc_nulls_last("day_type"))
     )
+
+
+def routes_per_mode(dim_route: DataFrame) -> DataFrame:
+    """Distinct routes and operating agencies per readable route mode, largest network first.
+
+    Distinct counts run as two-phase aggregates (deduplicated per task before the
+    shuffle), so a mode holding most routes never moves whole. Null route or agency ids
+    are not counted.
+    """
+    return (
+        dim_route.groupBy("transport_mode")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct("route_id").alias("route_count"),
+            F.count_distinct("agency_id").alias("agency_count"),
+        )
+        .orderBy(F.desc("route_count"), F.asc_nulls_last("transport_mode"))
+    )

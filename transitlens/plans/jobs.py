@@ -209,6 +209,11 @@ def station_day_type_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stations.station_day_type_flow(cleaning.clean_station_counts(s.feed("gate_counts"), keep=("day_type",)))
 
 
+def routes_per_mode(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct routes and agencies per readable route mode of the route dimension."""
+    return stations.routes_per_mode(_star(spark, feeds_dir).dim_route)
+
+
 def station_name_slugs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Cleaned station names with their slugs and row counts."""
     return stations.station_name_slugs(_star(spark, feeds_dir).clean_station_counts)

@@ -586,6 +586,11 @@ SELECT station_name, year, day_type, count(*) AS row_count, sum(total_entries) A
 FROM gcd WHERE year BETWEEN 2020 AND 2025
 GROUP BY 1, 2, 3""")
 
+ROUTES_PER_MODE_SQL = with_star("""
+SELECT transport_mode, count(*) AS row_count, count(DISTINCT route_id) AS route_count,
+       count(DISTINCT agency_id) AS agency_count
+FROM dim_route GROUP BY 1""")
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
@@ -623,6 +628,7 @@ def reference_queries() -> dict[str, str]:
         "station_flow_yoy": STATION_FLOW_YOY_SQL,
         "station_region_flow": STATION_REGION_FLOW_SQL,
         "station_day_type_flow": STATION_DAY_TYPE_FLOW_SQL,
+        "routes_per_mode": ROUTES_PER_MODE_SQL,
         "rainfall_category_demand": RAINFALL_CATEGORY_DEMAND_SQL,
         "holiday_month_demand": HOLIDAY_MONTH_DEMAND_SQL,
         "station_flow_stream_totals": STATION_FLOW_STREAM_TOTALS_SQL,
