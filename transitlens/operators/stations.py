@@ -269,3 +269,36 @@ def routes_per_mode(dim_route: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("route_count"), F.asc_nulls_last("transport_mode"))
     )
+
+
+# Gate-count time bands in time-of-day order, with the hours each covers.
+TIME_BANDS = (("morning", "06-10"), ("midday", "10-15"), ("evening", "15-19"), ("night", "19-06"))
+
+
+def time_band_flow(fact_station_flow: DataFrame) -> DataFrame:
+    """Yearly flow per time-of-day band and its share of the year's 24-hour flow.
+
+    One aggregate per year sums the four band flows and the 24-hour flow; the few yearly
+    rows are then unpivoted to one row per band. The 24-hour flow comes from its own
+    columns, so band shares need not add up to 100. The share is null when the year's
+    24-hour flow is not positive.
+    """
+    yearly = fact_station_flow.groupBy("year").agg(
+        *[F.sum(f"{b}_total_flow").alias(b) for b, _ in TIME_BANDS],
+        F.sum("total_flow").alias("total_flow"),
+    )
+    bands = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("band_order"), F.lit(b).alias("time_band"), F.lit(h).alias("band_hours"),
+                 F.col(b).alias("band_flow"))
+        for i, (b, h) in enumerate(TIME_BANDS)
+    ])).alias("band")
+    return (
+        yearly.select("year", "total_flow", bands)
+        .select(
+            "year", "band.time_band", "band.band_hours", "band.band_flow", "total_flow",
+            guarded_ratio(F.col("band.band_flow") * 100.0, "total_flow", "positive", None).alias("band_share_pct"),
+            "band.band_order",
+        )
+        .orderBy(F.asc_nulls_last("year"), "band_order")
+        .drop("band_order")
+    )

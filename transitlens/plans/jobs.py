@@ -209,6 +209,11 @@ def station_day_type_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stations.station_day_type_flow(cleaning.clean_station_counts(s.feed("gate_counts"), keep=("day_type",)))
 
 
+def time_band_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly flow per time-of-day band with its share of the 24-hour flow."""
+    return stations.time_band_flow(_star(spark, feeds_dir).fact_station_flow)
+
+
 def routes_per_mode(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct routes and agencies per readable route mode of the route dimension."""
     return stations.routes_per_mode(_star(spark, feeds_dir).dim_route)

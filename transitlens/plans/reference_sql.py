@@ -591,6 +591,14 @@ SELECT transport_mode, count(*) AS row_count, count(DISTINCT route_id) AS route_
        count(DISTINCT agency_id) AS agency_count
 FROM dim_route GROUP BY 1""")
 
+TIME_BAND_FLOW_SQL = with_star(_union([
+    f"""SELECT year, '{b}' AS time_band, '{h}' AS band_hours, sum({b}_total_flow) AS band_flow,
+       sum(total_flow) AS total_flow,
+       CASE WHEN sum(total_flow) > 0 THEN sum({b}_total_flow) * 100.0 / sum(total_flow) END AS band_share_pct
+FROM fact_station_flow GROUP BY year"""
+    for b, h in (("morning", "06-10"), ("midday", "10-15"), ("evening", "15-19"), ("night", "19-06"))
+]))
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
@@ -629,6 +637,7 @@ def reference_queries() -> dict[str, str]:
         "station_region_flow": STATION_REGION_FLOW_SQL,
         "station_day_type_flow": STATION_DAY_TYPE_FLOW_SQL,
         "routes_per_mode": ROUTES_PER_MODE_SQL,
+        "time_band_flow": TIME_BAND_FLOW_SQL,
         "rainfall_category_demand": RAINFALL_CATEGORY_DEMAND_SQL,
         "holiday_month_demand": HOLIDAY_MONTH_DEMAND_SQL,
         "station_flow_stream_totals": STATION_FLOW_STREAM_TOTALS_SQL,
