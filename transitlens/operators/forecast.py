@@ -31,7 +31,9 @@ def forecast_dataset(fact_trips: DataFrame, demand_weather: DataFrame) -> DataFr
     """Monthly trips per raw mode with that month's weather measures.
 
     Fact rows with a null grouping value are left out and null counts add 0. Weather is
-    matched on the month key; months without weather get nulls.
+    matched on the month key; months without weather get nulls. ``demand_weather`` is any
+    table with ``month_id`` and the weather measures: the monthly weather itself, or the
+    monthly demand-with-weather table (same measures for every month that has trips).
     """
     keys = ["year_month", "year", "month", "month_name", "transport_mode"]
     cond = None

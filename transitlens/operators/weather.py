@@ -36,13 +36,15 @@ def monthly_weather(dim_weather: DataFrame) -> DataFrame:
     )
 
 
-def demand_with_weather(monthly_trend: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Monthly total trips with that month's weather; months without weather get nulls."""
+def demand_with_weather(monthly_trend: DataFrame, monthly: DataFrame, ordered: bool = True) -> DataFrame:
+    """Monthly total trips with that month's weather; months without weather get nulls.
+
+    ``ordered=False`` skips the final time ordering, for callers that aggregate further.
+    """
     trend = monthly_trend.withColumn("month_id", month_key_from_parts("year", "month"))
     joined = trend.join(F.broadcast(monthly), ["year", "month", "month_id"], "left")
-    return joined.select(
-        "year", "month", "month_name", "total_trips", "month_id", *_MEASURES
-    ).orderBy("year", "month")
+    out = joined.select("year", "month", "month_name", "total_trips", "month_id", *_MEASURES)
+    return out.orderBy("year", "month") if ordered else out
 
 
 def monthly_demand_weather(fact_trips: DataFrame, dim_weather: DataFrame) -> DataFrame:
@@ -76,13 +78,17 @@ def monthly_demand_weather(fact_trips: DataFrame, dim_weather: DataFrame) -> Dat
     ).orderBy("year", "month")
 
 
-def weather_demand_relationship(fact_trips: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Monthly trips per raw mode with the month's weather and a rainfall category."""
+def weather_demand_relationship(fact_trips: DataFrame, monthly: DataFrame, ordered: bool = True) -> DataFrame:
+    """Monthly trips per raw mode with the month's weather and a rainfall category.
+
+    ``ordered=False`` skips the final ordering, for callers that aggregate further: a sort
+    under an aggregate of doubles is kept by the optimizer and costs a range shuffle.
+    """
     trips = fact_trips.groupBy("month_id", "year", "month", "month_name", "transport_mode").agg(
         F.sum("trip_count").alias("total_trips")
     )
     j = trips.join(F.broadcast(monthly.select("month_id", *_MEASURES)), "month_id", "left")
-    return j.select(
+    out = j.select(
         "month_id",
         "year",
         "month",
@@ -91,7 +97,8 @@ def weather_demand_relationship(fact_trips: DataFrame, monthly: DataFrame) -> Da
         "total_trips",
         *_MEASURES,
         rainfall_month_category("rainy_days").alias("rainfall_month_category"),
-    ).orderBy("year", "month", F.asc_nulls_last("transport_mode"))
+    )
+    return out.orderBy("year", "month", F.asc_nulls_last("transport_mode")) if ordered else out
 
 
 def weather_demand_correlation(demand_weather: DataFrame, target: str = "total_trips") -> DataFrame:

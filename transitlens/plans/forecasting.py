@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens import config as C
-from transitlens.operators import demand, forecast, models, weather
+from transitlens.operators import forecast, models, weather
 from transitlens.schemas import FEATURE_IMPORTANCE, FORECAST_RESULTS, MODEL_METRICS
 from transitlens.sources.layers import table_listing, write_table
 
@@ -41,14 +41,11 @@ class ForecastRun:
     dim_weather: DataFrame
     test_year: int = C.TEST_YEAR
 
-    @cached_property
-    def demand_weather(self) -> DataFrame:
-        monthly = weather.monthly_weather(self.dim_weather)
-        return weather.demand_with_weather(demand.monthly_demand_trend(self.fact_trips), monthly)
-
     @cached_property
     def dataset(self) -> DataFrame:
-        return forecast.forecast_dataset(self.fact_trips, self.demand_weather)
+        # Monthly weather carries the same measures per month as the demand-with-weather
+        # table, without a second pass over the trips.
+        return forecast.forecast_dataset(self.fact_trips, weather.monthly_weather(self.dim_weather))
 
     @cached_property
     def features(self) -> DataFrame:

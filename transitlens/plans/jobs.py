@@ -266,12 +266,18 @@ def weather_demand_relationship(spark: SparkSession, feeds_dir: str) -> DataFram
 
 def weather_demand_correlation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Correlation and fitted line of monthly trips against each monthly weather measure."""
-    return weather.weather_demand_correlation(demand_with_weather(spark, feeds_dir))
+    s = _star(spark, feeds_dir)
+    monthly = weather.monthly_weather(s.dim_weather)
+    return weather.weather_demand_correlation(
+        weather.demand_with_weather(demand.monthly_demand_trend(s.fact_trips), monthly, ordered=False)
+    )
 
 
 def rainfall_category_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Average monthly trips per raw mode in high, moderate and low rainfall months."""
-    return weather.rainfall_category_demand(weather_demand_relationship(spark, feeds_dir))
+    s = _star(spark, feeds_dir)
+    rows = weather.weather_demand_relationship(s.fact_trips, weather.monthly_weather(s.dim_weather), ordered=False)
+    return weather.rainfall_category_demand(rows)
 
 
 def holiday_month_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
