@@ -27,13 +27,15 @@ MODEL_LABELS = {
 }
 
 
-def forecast_dataset(fact_trips: DataFrame, demand_weather: DataFrame) -> DataFrame:
+def forecast_dataset(fact_trips: DataFrame, demand_weather: DataFrame, ordered: bool = True) -> DataFrame:
     """Monthly trips per raw mode with that month's weather measures.
 
     Fact rows with a null grouping value are left out and null counts add 0. Weather is
     matched on the month key; months without weather get nulls. ``demand_weather`` is any
     table with ``month_id`` and the weather measures: the monthly weather itself, or the
     monthly demand-with-weather table (same measures for every month that has trips).
+    ``ordered=False`` skips the final ordering for callers that re-partition the rows
+    anyway (the per-series feature windows).
     """
     keys = ["year_month", "year", "month", "month_name", "transport_mode"]
     cond = None
@@ -47,11 +49,8 @@ def forecast_dataset(fact_trips: DataFrame, demand_weather: DataFrame) -> DataFr
         .withColumn("month_id", month_key("year_month"))
     )
     measures = demand_weather.select("month_id", *WEATHER_FEATURES).distinct()
-    return (
-        series.join(F.broadcast(measures), "month_id", "left")
-        .select(*keys, TARGET, "month_id", *WEATHER_FEATURES)
-        .orderBy("transport_mode", "year_month")
-    )
+    out = series.join(F.broadcast(measures), "month_id", "left").select(*keys, TARGET, "month_id", *WEATHER_FEATURES)
+    return out.orderBy("transport_mode", "year_month") if ordered else out
 
 
 def _trailing_mean(y: Column, n: int, w: Window) -> Column:

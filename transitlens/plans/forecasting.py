@@ -41,15 +41,19 @@ class ForecastRun:
     dim_weather: DataFrame
     test_year: int = C.TEST_YEAR
 
-    @cached_property
-    def dataset(self) -> DataFrame:
+    def _dataset(self, ordered: bool) -> DataFrame:
         # Monthly weather carries the same measures per month as the demand-with-weather
         # table, without a second pass over the trips.
-        return forecast.forecast_dataset(self.fact_trips, weather.monthly_weather(self.dim_weather))
+        return forecast.forecast_dataset(self.fact_trips, weather.monthly_weather(self.dim_weather), ordered)
+
+    @cached_property
+    def dataset(self) -> DataFrame:
+        return self._dataset(ordered=True)
 
     @cached_property
     def features(self) -> DataFrame:
-        return forecast.forecast_features(self.dataset)
+        # The feature windows partition by series themselves, so no global order first.
+        return forecast.forecast_features(self._dataset(ordered=False))
 
     @cached_property
     def split(self) -> DataFrame:
