@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import bpe, chat, packing, quality_rules, token_counts, vector_search
+from transitlens.llm import bpe, chat, lm_scoring, packing, quality_classifier, quality_rules, token_counts, vector_search
 
 END_OF_TEXT = 1
 TOKEN_LIMIT = 4096
@@ -89,3 +89,17 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     formatted = chat.format_conversations(conversations, *map(F.col, ("conv_id", "turn", "role", "text")))
     rows = formatted.select(F.col("conv_id").cast("string"), "formatted", "loss_spans", "rewrites_history")
     return rows.mapInPandas(digests, schema).withColumn("conv_id", F.col("conv_id").cast("long"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from nine tenths of them."""
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10, F.lit(1))
+    scores = lm_scoring.score_texts(documents(spark, folder), F.col("doc_id"), F.col("text"), fold != 0, F.col("lang"))
+    return scores.select("doc_id", (~F.col("counted")).alias("held_out"), F.col("n_words").alias("n_tokens"),
+                         "n_known", "train_tokens", "base_score", "score")
+
+
+def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of documents labelled as good, and the verdict."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
+    return quality_classifier.classify(documents(spark, folder), labels)

@@ -17,19 +17,19 @@ from pyspark.sql import functions as F
 
 # The most common function words of each language.
 COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "was", "with"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "que", "est", "pour"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
+    "en": ["the", "of", "and", "to", "in", "a", "is", "that"],
+    "de": ["der", "die", "und", "in", "den", "von", "zu", "das"],
+    "fr": ["de", "la", "le", "et", "les", "des", "en", "un"],
+    "es": ["de", "la", "que", "el", "en", "y", "a", "los"],
 }
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_CHARACTERS_COMPARED = 200
-MIN_WORDS_COMPARED = 80
-MAX_CHARACTER_DISTANCE = 0.2
-MAX_WORD_DISTANCE = 0.3
+MIN_WORDS_COMPARED = 100
+MAX_CHARACTER_DISTANCE = 0.28
+MAX_WORD_DISTANCE = 0.27
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -46,6 +46,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
+def letters(words: Column) -> Column:
+    """Characters in words."""
+    return F.length(F.array_join(words, "")).cast("long")
+
+
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -60,26 +65,31 @@ def repeated_words(words: Column) -> Column:
             last = F.size(ordered) - 1
             same = lambda x, i: (F.when(i > 0, F.get(ordered, i - 1)["hash"] == x["hash"]).otherwise(False)
                                  | F.when(i < last, F.get(ordered, i + 1)["hash"] == x["hash"]).otherwise(False))
-            return F.array_sort(F.transform(F.filter(ordered, same), lambda x: x["start"]))
+            return F.sort_array(F.transform(F.filter(ordered, same), lambda x: x["start"]))
 
-        ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+        ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
         starts = _let(ordered, repeated)
         new = _let(starts, lambda s: F.transform(
             s, lambda x, i: F.when(i == 0, F.lit(WINDOW)).otherwise(F.least(F.lit(WINDOW), x - F.get(s, i - 1)))))
         total = F.aggregate(new, F.lit(0), lambda a, b: a + b)
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(total)
 
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    windows = _let(hashes, lambda h: F.transform(
-        F.sequence(F.lit(1), F.size(h) - WINDOW + 1), lambda i: F.xxhash64(F.slice(h, i, WINDOW))))
+    # Hashes of one word each become hashes of two, four and eight neighbours.
+    def joined(hashes: Column, width: int) -> Column:
+        return _let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + width))))
+
+    hashes, width = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while width < WINDOW:
+        hashes, width = joined(hashes, width), 2 * width
+    windows = F.slice(hashes, 1, F.greatest(F.lit(0), F.size(words) - WINDOW + 1))
     return F.when(F.size(words) <= WINDOW, 0).otherwise(_let(windows, covered)).cast("long")
 
 
 def histograms(text: Column, words: Column, language: Column) -> tuple[Column, Column]:
-    """Character classes (capitals, digits, punctuation, spaces, others) and common words (then others)."""
+    """Character classes (capitals, punctuation, spaces, others) and common words (then others)."""
     lists = F.create_map(*(x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
     common = F.coalesce(F.try_element_at(lists, F.coalesce(language, F.lit(""))), F.array().cast("array<string>"))
-    classes = F.array(_count(text, "A-Z"), _count(text, "0-9"), _count(text, r"!-/:-@\[-`{-~"), _count(text, r"\x20\x09-\x0D"))
+    classes = F.array(_count(text, "A-Z"), _count(text, r"\p{Punct}"), F.length(text).cast("long") - letters(words))
     rest = lambda all_of_them, parts: F.concat(parts, F.array(all_of_them - F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a + b)))
     characters = _let(classes, lambda c: rest(F.length(text).cast("long"), c))
     counts = _let(words, lambda w: F.transform(common, lambda c: (F.size(w) - F.size(F.array_remove(w, c))).cast("long")))
@@ -108,7 +118,7 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
     rows = rows.select("language", characters.alias("c"), common.alias("w"))
     width = max(map(len, COMMON_WORDS.values())) + 1
     sums = lambda name, n: F.array_compact(F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(n))))
-    return rows.groupBy("language").agg(sums("c", 5).alias("character_reference"), sums("w", width).alias("word_reference"))
+    return rows.groupBy("language").agg(sums("c", 4).alias("character_reference"), sums("w", width).alias("word_reference"))
 
 
 def rate(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
@@ -124,7 +134,7 @@ def rate(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFra
     references = F.broadcast(language_references(docs, text, language).withColumnRenamed("language", "_language"))
     counted = docs.withColumn("_words", words_of(body)).withColumns({
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "word_chars": letters(words),
         "n_symbols": _count(body, "#*$%&|<>"),
         "n_dup_lines": duplicate_lines(body),
         "n_repeat_words": repeated_words(words),

@@ -20,17 +20,17 @@ from sentencepiece import SentencePieceProcessor
 from transitlens.llm import vocabulary
 
 SPACE = "▁"
-_RUNS = re.compile(" *[^ ]+| +").findall
+_RUNS = re.compile(b" *[^ ]+| +").findall
 
 
-def pre_tokens(text: str) -> list[str]:
+def pre_tokens(text: str) -> list[bytes]:
     """Pre-tokens of a text, each without the one space that every pre-token starts with."""
     if not text:
         return []
-    text = text.replace(SPACE, " ")
-    if "  " in text or text[0] == " " or text[-1] == " ":
-        return [run[1:] for run in _RUNS(" " + text)]
-    return text.split(" ")
+    data = text.encode().replace(SPACE.encode(), b" ")
+    if b"  " in data or data[:1] == b" " or data[-1:] == b" ":
+        return [run[1:] for run in _RUNS(b" " + data)]
+    return data.split(b" ")
 
 
 @lru_cache(maxsize=2)
@@ -48,12 +48,12 @@ def count_tokens(docs: DataFrame, doc_id: Column, text: Column, model_file: str)
     No begin or end marks are added. Null and empty texts have no tokens, repeated rows are
     counted once each, and other columns are dropped. ``model_file`` must exist on every executor.
     """
-    blocks = vocabulary.word_blocks(docs, doc_id, text, pre_tokens)
+    blocks = vocabulary.word_blocks(docs, doc_id, text, lambda text, _: pre_tokens(text))
 
     def pieces(lists: pd.DataFrame) -> pd.DataFrame:
         words, _, entries = vocabulary.merged(lists)
         # A lone space mark is one piece; the library would take it for an empty text.
-        counts = [len(ids) for ids in load(model_file).encode(words, num_threads=1)]
+        counts = [len(ids) for ids in load(model_file).encode([w.decode() for w in words], num_threads=1)]
         values = np.array([n if w else 1 for w, n in zip(words, counts)], float)
         return vocabulary.dealt(lists, entries, values)
 
