@@ -61,14 +61,14 @@ def context_tree(grams: DataFrame, depth: int) -> DataFrame:
             larger = F.greatest("own", "children")
             both = larger + F.log(F.exp(F.col("own") - larger) + F.exp(F.col("children") - larger))
             level = level.withColumn("weighted", both + LN_HALF)
-        levels[k] = level = staged(level.select("context", "node", "zeros", "ones", "own", "weighted"), "contexts")
+        levels[k] = level = staged(level.select("context", "node", "zeros", "ones", "weighted"), "contexts")
         if k:
             level = level.groupBy(_context(k - 1).alias("context"), "node").agg(
                 F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("children"))
 
     path = None
     for k in range(depth + 1):
-        stop = F.lit(1.0) if k == depth else F.exp(F.col("own") + LN_HALF - F.col("weighted"))
+        stop = F.lit(1.0) if k == depth else F.exp(estimate(F.col("zeros"), F.col("ones")) + LN_HALF - F.col("weighted"))
         here = levels[k].select("context", "node", stop.alias("stop"), ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("one"))
         if path is None:
             path = here.select("context", "node", (F.col("stop") * F.col("one")).alias("mixed"), (1 - F.col("stop")).alias("left"))
