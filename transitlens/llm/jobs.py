@@ -14,7 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import bpe, chat, lm_scoring, packing, quality_classifier, quality_rules, token_counts, vector_search
+from transitlens.llm import (
+    bpe, chat, lm_scoring, near_duplicates, packing, quality_classifier, quality_rules, token_counts, vector_search,
+)
+from transitlens.llm import personal_data as personal_data_model
 
 END_OF_TEXT = 1
 TOKEN_LIMIT = 4096
@@ -103,3 +106,20 @@ def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of documents labelled as good, and the verdict."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
     return quality_classifier.classify(documents(spark, folder), labels)
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(documents(spark, folder), F.col("doc_id"), F.col("text"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind."""
+    docs = documents(spark, folder)
+    field = personal_data_model.learn(docs, F.col("text"))
+    found = docs.select("doc_id", personal_data_model.find(F.col("text"), field).alias("found"))
+    of = lambda kind: F.size(F.filter("found", lambda s: (s["kind"] == kind) & s["by_pattern"])).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = listed(F.filter("found", lambda s: s["by_pattern"]))
+    return found.select("doc_id", *map(of, personal_data_model.KINDS), F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
