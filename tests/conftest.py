@@ -6,22 +6,9 @@ nulls, repeated rows and repeated keys) comes from the TEST_DATA_DIR environment
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-FEEDS = (
-    "trip_counts", "gate_counts", "gtfs_stops", "gtfs_routes",
-    "rain_daily", "temp_max_daily", "temp_min_daily", "holiday_list",
-)
-
-
-def feeds_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

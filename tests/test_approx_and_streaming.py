@@ -13,7 +13,7 @@ from transitlens.plans import jobs
 from transitlens.plans.star import StarSchema
 from transitlens.streaming import totals
 
-from conftest import feeds_dir
+from table_folders import feeds_dir
 
 
 def test_quartiles_within_sketch_rank_error(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from transitlens.operators import forecast, models
 from transitlens.plans import jobs
 
-from conftest import feeds_dir
+from table_folders import feeds_dir
 
 
 def _schema(**fields):

@@ -70,15 +70,17 @@ def test_parse_number(spark):
         assert r.n == number_py(r.v), repr(r.v)
 
 
-def test_parse_count_strict_reads_separators_and_blanks(spark):
-    rows = _one_col(spark, [None, "", "  ", "1,234", " 7 ", "2.5"]).select(
+def test_parse_count_strict_reads_separators_and_empty_text(spark):
+    rows = _one_col(spark, [None, "", "1,234", " 7 ", "2.5"]).select(
         P.parse_count_strict("v").alias("n")).collect()
-    assert [r.n for r in rows] == [None, None, None, 1234.0, 7.0, 2.5]
+    assert [r.n for r in rows] == [None, None, 1234.0, 7.0, 2.5]
 
 
 def test_parse_count_strict_fails_on_text(spark):
     with pytest.raises(PySparkException, match="non-numeric trip count"):
         _one_col(spark, ["12", "twelve"]).select(P.parse_count_strict("v")).collect()
+    with pytest.raises(Exception, match="non-numeric"):
+        _one_col(spark, ["12", "  "]).select(P.parse_count_strict("v")).collect()
 
 
 def test_parse_month_label(spark):

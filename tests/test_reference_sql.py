@@ -18,7 +18,7 @@ from transitlens.plans import jobs, workflows
 from transitlens.plans.reference_sql import reference_queries
 from transitlens.streaming import totals
 
-from conftest import FEEDS, feeds_dir
+from table_folders import FEEDS, feeds_dir
 
 DATASETS = ("sf0.001", "odd")
 

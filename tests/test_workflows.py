@@ -10,7 +10,7 @@ from transitlens.plans.reports import REPORT_NAMES, named_report
 from transitlens.plans.star import LoadedStar, StarSchema
 from transitlens.schemas import STAR_TABLES
 
-from conftest import feeds_dir
+from table_folders import feeds_dir
 
 
 def _multiset(df):

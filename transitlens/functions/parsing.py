@@ -69,22 +69,22 @@ def parse_number(c: Column | str) -> Column:
 
 
 def parse_integer(c: Column | str) -> Column:
-    """Text to int; null when null or not an integer literal."""
+    """Text to int; null when null, not an integer literal or out of range."""
     t = strip_ws(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.cast("int"))
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
 def parse_count_strict(c: Column | str, what: str = "trip count") -> Column:
     """Counts like '1,234.5': commas removed, then read as a number.
 
-    Null or blank stays null. Any other non-numeric text fails the query with an error
+    Null or empty stays null. Any other non-numeric text fails the query with an error
     naming the value, because a silently dropped count would corrupt every total.
     """
     raw = _col(c)
     unseparated = F.replace(raw, F.lit(","), F.lit(""))
     t = strip_ws(unseparated)
     general = (
-        F.when(raw.isNull() | (t == ""), F.lit(None).cast("double"))
+        F.when(raw.isNull() | (raw == ""), F.lit(None).cast("double"))
         .when(t.rlike(NUMBER_PATTERN), t.cast("double"))
         .otherwise(F.raise_error(F.concat(F.lit(f"non-numeric {what}: '"), raw, F.lit("'"))).cast("double"))
     )

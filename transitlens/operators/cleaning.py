@@ -46,7 +46,7 @@ def clean_trips(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR, end_year:
 
     The 'Mmm-yyyy' month label is parsed (other labels drop the row); card and mode labels
     stay exactly as delivered; trip counts lose their thousands separators and a count
-    that is neither blank nor numeric fails the query.
+    that is neither empty nor numeric fails the query.
     """
     df = normalize_headers(raw)
     lo, hi = _period(start_year, end_year)
@@ -100,7 +100,7 @@ def clean_station_counts(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR,
     df = normalize_headers(raw)
     year_col = _pick(df, ("year",), "year")
     station_col = _pick(df, ("station", "station_name"), "station")
-    year = parse_number(year_col).cast("int")
+    year = parse_number(year_col).try_cast("int")
     counts = {k: parse_count_lenient(_pick(df, v, k)) for k, v in _STATION_COUNT_HEADERS.items()}
     kept = [strip_ws(_pick(df, (k,), k)).alias(k) for k in keep]
     base = df.select(year.alias("year"), F.col(station_col).alias("station"), *[c.alias(k) for k, c in counts.items()],

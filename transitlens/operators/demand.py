@@ -82,12 +82,20 @@ def yearly_demand(fact_trips: DataFrame) -> DataFrame:
 def yearly_mode_pivot(fact_trips: DataFrame) -> DataFrame:
     """One row per year and one column per raw mode label, gaps filled with 0.
 
-    Rows without a mode label have no column to go to and are left out. The pivot values
-    are the distinct mode labels, a short list Spark finds with one aggregate.
+    Rows without a mode label have no column to go to and are left out. The distinct labels
+    are a short list. Where labels differ only in case ('Bus', 'bus'), the later ones in
+    binary order get a number ('bus_2'), since a table can't hold both names.
     """
     labelled = fact_trips.where(F.col("transport_mode").isNotNull())
-    wide = labelled.groupBy("year").pivot("transport_mode").agg(F.coalesce(F.sum(_TRIPS), F.lit(0.0)))
-    return wide.na.fill(0.0).orderBy("year")
+    labels = [row[0] for row in labelled.select("transport_mode").distinct().orderBy("transport_mode").collect()]
+    names = ["year"]
+    for label in labels:
+        taken, name, n = {x.lower() for x in names}, label, 2
+        while name.lower() in taken:
+            name, n = f"{label}_{n}", n + 1
+        names.append(name)
+    wide = labelled.groupBy("year").pivot("transport_mode", labels).agg(F.coalesce(F.sum(_TRIPS), F.lit(0.0)))
+    return wide.toDF(*names).na.fill(0.0).orderBy("year")
 
 
 def yoy_mode_demand(fact_trips: DataFrame) -> DataFrame:
@@ -97,12 +105,18 @@ def yoy_mode_demand(fact_trips: DataFrame) -> DataFrame:
     included); every year keeps only months up to it. The previous year is the nearest
     earlier year present for the mode. 'Other' rows are removed last.
     """
-    cutoff = fact_trips.select(F.max(F.struct("year", "month")).alias("c")).scalar()
-    comparable = fact_trips.where(F.col("month") <= cutoff.getField("month"))
+    monthly = (
+        fact_trips.select("year", "month", canonical_mode("transport_mode").alias("transport_mode"), "trip_count")
+        .groupBy("year", "month", "transport_mode")
+        .agg(F.sum(_TRIPS).alias("trips"))
+    )
+    # One row per month and standard mode is left, few enough for a window over all of them.
+    latest = F.max(F.struct("year", "month")).over(Window.partitionBy())
     totals = (
-        comparable.select("year", canonical_mode("transport_mode").alias("transport_mode"), "trip_count")
+        monthly.withColumn("latest", latest)
+        .where(F.col("month") <= F.col("latest.month"))
         .groupBy("year", "transport_mode")
-        .agg(F.sum(_TRIPS).alias("total_trips"))
+        .agg(F.sum("trips").alias("total_trips"))
     )
     prev = F.lag("total_trips").over(Window.partitionBy("transport_mode").orderBy("year"))
     with_prev = totals.withColumn("previous_year_trips", prev)

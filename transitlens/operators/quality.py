@@ -175,10 +175,10 @@ def range_and_cardinality(fact_trips: DataFrame, fact_station_flow: DataFrame, d
 
 # Labels of the data coverage table: (coverage_type, dataset, notes).
 COVERAGE_LABELS = {
-    "trips": ("Monthly demand", "Monthly trips", "Used for monthly demand trends and forecasting."),
-    "flow": ("Yearly station flow", "Station entries and exits", "Used for station flow, peak pressure and bottleneck analysis."),
-    "weather": ("Daily weather", "Weather observations", "One weather station used as a proxy for the city."),
-    "calendar": ("Daily calendar", "Date dimension", "Used for calendar, weekend, season and holiday features."),
+    "trips": ("Monthly demand", "Monthly trips", "One row per month, card type and travel mode."),
+    "flow": ("Yearly station flow", "Station entries and exits", "Gate counts by station and year; other years have no counts."),
+    "weather": ("Daily weather", "Weather observations", "Rain and temperatures measured at a single site."),
+    "calendar": ("Daily calendar", "Date dimension", "Every day of the period, with public holidays marked."),
 }
 
 

@@ -6,7 +6,7 @@ the calendar, not by the data volume; joins against it are broadcast explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions.labels import rainfall_month_category
@@ -148,31 +148,18 @@ def weather_numeric_summary(clean_weather: DataFrame) -> DataFrame:
     Exact quartiles buffer a measure's values in one aggregate; daily weather is bounded
     by the number of days in the period, so the buffer is too.
     """
-    long = clean_weather.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("rainfall_mm").alias("measure"), F.col("rainfall_mm").alias("value")),
-                F.struct(F.lit("max_temp").alias("measure"), F.col("max_temp").alias("value")),
-                F.struct(F.lit("min_temp").alias("measure"), F.col("min_temp").alias("value")),
-            )
-        ).alias("m")
-    ).select("m.measure", "m.value")
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        long.groupBy("measure")
-        .agg(
-            F.count("value").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            q.alias("q"),
-            F.max("value").alias("max"),
-        )
-        .select(
-            "measure", "count", "mean", "std", "min",
-            F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
+    def summary(measure: str) -> Column:
+        value = F.col(measure)
+        quartiles = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        return F.struct(
+            F.lit(measure).alias("measure"), F.count(value).alias("count"), F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"), F.min(value).alias("min"), quartiles[0].alias("p25"),
+            quartiles[1].alias("p50"), quartiles[2].alias("p75"), F.max(value).alias("max"),
         )
-    )
+
+    # One aggregate without groups gives its row, and so all measures, also for an empty table.
+    measures = clean_weather.agg(F.array(*map(summary, ("rainfall_mm", "max_temp", "min_temp"))).alias("m"))
+    return measures.select(F.inline("m"))
 
 
 def holidays_per_year(clean_holidays: DataFrame) -> DataFrame:

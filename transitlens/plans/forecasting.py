@@ -1,7 +1,6 @@
 """End-to-end demand forecast: series, features, split, one shared encoding, three models.
 
-The split table is cut from its lineage (a reliable checkpoint when the session names a
-checkpoint folder) before fitting, because fitting runs several jobs over it and a lost
+The feature table is cut from its lineage before it is checked and split, because fitting runs several jobs over it and a lost
 executor must not force the whole star schema to be recomputed.
 """
 
@@ -20,17 +19,18 @@ from pyspark.sql import functions as F
 from transitlens import config as C
 from transitlens.operators import forecast, models, weather
 from transitlens.schemas import FEATURE_IMPORTANCE, FORECAST_RESULTS, MODEL_METRICS
-from transitlens.sources.layers import table_listing, write_table
+from transitlens.sources.layers import output_root, table_listing, write_table
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder (shared storage on a cluster).
+    """Write ``df`` to the session's checkpoint folder and read it from there.
 
-    Falls back to a cached copy when the session has no checkpoint folder.
+    A session without such a folder gets one under the output root.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{output_root(df.sparkSession)}/_checkpoints")
+    return df.checkpoint(eager=True)
 
 
 @dataclass
@@ -57,7 +57,7 @@ class ForecastRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        return cut_lineage(forecast.time_split(self.features, self.test_year))
+        return forecast.time_split(cut_lineage(self.features), self.test_year)
 
     @cached_property
     def train(self) -> DataFrame:

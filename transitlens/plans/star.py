@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.operators import cleaning, star
-from transitlens.sources.feeds import read_feed
+from transitlens.schemas import RAW_FEEDS
+from transitlens.sources.feeds import read_feed, require_columns
 from transitlens.sources.layers import load_star_schema
 
 STAR_TABLE_NAMES = ("fact_trips", "fact_station_flow", "dim_date", "dim_station", "dim_route", "dim_weather")
@@ -34,9 +35,13 @@ class StarSchema:
             self._feeds[name] = read_feed(self.spark, self.feeds_dir, name)
         return self._feeds[name]
 
+    def _complete(self, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+        """A feed that has the given columns (default: all declared ones)."""
+        return require_columns(self.feed(name), name, columns or RAW_FEEDS[name].fieldNames())
+
     @cached_property
     def clean_trips(self) -> DataFrame:
-        return cleaning.clean_trips(self.feed("trip_counts"))
+        return cleaning.clean_trips(self._complete("trip_counts", ("year_month", "card_type", "travel_mode", "trip")))
 
     @cached_property
     def clean_station_counts(self) -> DataFrame:
@@ -64,11 +69,11 @@ class StarSchema:
 
     @cached_property
     def dim_station(self) -> DataFrame:
-        return star.dim_station(self.feed("gtfs_stops"))
+        return star.dim_station(self._complete("gtfs_stops"))
 
     @cached_property
     def dim_route(self) -> DataFrame:
-        return star.dim_route(self.feed("gtfs_routes"))
+        return star.dim_route(self._complete("gtfs_routes"))
 
     @cached_property
     def dim_weather(self) -> DataFrame:

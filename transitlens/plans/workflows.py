@@ -80,11 +80,12 @@ def publish_tables(spark: SparkSession, final: str, database: str | None = None)
     """Register the six final tables in the catalog as external tables over the final layer.
 
     Earlier tables of the same names are dropped first (their files are not touched, and
-    no data is copied), so publishing twice gives the same catalog.
+    no data is copied), so publishing twice gives the same catalog. Names are qualified with
+    the database (default: the current one), which leaves temporary views alone.
     """
-    names = {}
+    names, database = {}, database or spark.catalog.currentDatabase()
     for name in STAR_TABLE_NAMES:
-        qualified = f"{database}.{name}" if database else name
+        qualified = f"{database}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.catalog.createTable(qualified, path=f"{final}/{name}", source="parquet", schema=STAR_TABLES[name])
         names[name] = qualified
@@ -106,13 +107,17 @@ def publish_views(star: StarSchema) -> None:
 
 
 DEFAULT_ADHOC_SQL = """
-SELECT t.year, t.transport_mode, SUM(t.trip_count) AS total_trips,
-       COUNT(DISTINCT w.date) AS weather_days
-FROM fact_trips t
-LEFT JOIN (SELECT DISTINCT date FROM dim_weather) w
-  ON date_format(w.date, 'yyyy-MM') = t.month_id
-GROUP BY t.year, t.transport_mode
-ORDER BY t.year, t.transport_mode
+WITH trips AS (
+  SELECT year, month_id, transport_mode, SUM(trip_count) AS trips
+  FROM fact_trips GROUP BY year, month_id, transport_mode
+), days AS (
+  SELECT date_format(date, 'yyyy-MM') AS month_id, COUNT(DISTINCT date) AS weather_days
+  FROM dim_weather GROUP BY date_format(date, 'yyyy-MM')
+)
+SELECT year, transport_mode, SUM(trips) AS total_trips, COALESCE(SUM(weather_days), 0) AS weather_days
+FROM trips LEFT JOIN days USING (month_id)
+GROUP BY year, transport_mode
+ORDER BY year, transport_mode
 """
 
 
@@ -168,11 +173,12 @@ def _model_tables(spark: SparkSession, models_dir: str) -> dict[str, DataFrame]:
 
 
 def table_profile(spark: SparkSession, feeds_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile the six final tables and the three written forecast tables."""
-    run_forecast_workflow(spark, feeds_dir, output_dir)
-    models_dir = f"{run_root(spark, feeds_dir, output_dir)}/models"
-    tables = {**StarSchema(spark, feeds_dir).tables(), **_model_tables(spark, models_dir)}
-    return quality.table_profile(tables)
+    """Profile the six final and the three forecast tables, and write the data quality dashboard table."""
+    root = run_root(spark, feeds_dir, output_dir)
+    tables = LoadedStar(spark, build_star_schema(spark, feeds_dir, output_dir)).tables()
+    write_forecast_outputs(forecast_run(tables), f"{root}/models")
+    profile = quality.table_profile({**tables, **_model_tables(spark, f"{root}/models")})
+    return spark.read.parquet(write_table(profile, f"{root}/dashboard/table_profile"))
 
 
 def dashboard_export(spark: SparkSession, feeds_dir: str, output_dir: str | None = None,

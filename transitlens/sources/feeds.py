@@ -2,12 +2,14 @@
 
 A feed is found under ``feeds_dir`` as ``<name>.parquet`` (file or folder of files) or
 ``<name>.csv`` / ``<name>`` (headered CSV). Every feed column is read as text under its
-header name; declared columns missing from a file come back null and extra columns are
-kept as text. Nothing is parsed, filtered or deduplicated here.
+header name (trimmed, lower case, '_' for each space); extra columns are kept as text and
+absent ones stay absent, so that cleaning can look for other spellings or fail. Nothing is parsed, filtered or deduplicated here.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,6 @@ def _conform_feed(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         if f.name in present:
             cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     for c, dtype in present.items():
         if c not in declared:
             keep = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
@@ -58,11 +58,19 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, schema: T.StructTy
                 if not _exists_error(exc):
                     raise
                 continue
-            df = raw.toDF(*[normalize_header(c) for c in raw.columns])
+            df = raw
             break
     if df is None:
         raise FileNotFoundError(f"missing raw feed '{name}' under {feeds_dir}")
-    return _conform_feed(df, schema)
+    return _conform_feed(df.toDF(*[normalize_header(c) for c in df.columns]), schema)
+
+
+def require_columns(df: DataFrame, feed: str, columns: Iterable[str]) -> DataFrame:
+    """The feed itself, or a ValueError that names the feed and its missing columns."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"feed '{feed}' has no column {', '.join(missing)}; it has {df.columns}")
+    return df
 
 
 def read_raw_feeds(spark: SparkSession, feeds_dir: str, names=FEED_NAMES) -> dict[str, DataFrame]:

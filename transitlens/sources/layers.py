@@ -49,7 +49,12 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     shared = _conf(spark, "spark.checkpoint.dir")
     if shared:
         return shared.rstrip("/") + "/transitlens"
-    return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/transitlens"
+    warehouse = _conf(spark, "spark.sql.warehouse.dir").rstrip("/")
+    master = spark.sparkContext.master
+    if warehouse.startswith(("file:", "/")) and (not master.startswith("local") or "cluster" in master):
+        raise ValueError(f"the warehouse {warehouse} may be a folder of one machine; set {OUTPUT_DIR_CONF} "
+                         "or spark.checkpoint.dir to a folder that all executors share")
+    return warehouse + "/transitlens"
 
 
 def run_root(spark: SparkSession, feeds_dir: str, output_dir: str | None = None) -> str:

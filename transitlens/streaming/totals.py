@@ -10,6 +10,7 @@ added like any other row; nothing is dropped for arriving late.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from transitlens.schemas import RAW_FEEDS
 from transitlens.sources.layers import run_root
 
 
+EVERY_FILE = "36500d"
+
+
 def read_feed_stream(spark: SparkSession, feeds_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw feed as a stream of appended Parquet files under its declared text schema.
 
@@ -28,16 +32,18 @@ def read_feed_stream(spark: SparkSession, feeds_dir: str, name: str, max_files_p
     feed's own name ('trip_counts.parque[t]'), which covers both cases.
     """
     pattern = f"{feeds_dir.rstrip('/')}/{name}.parque[t]"
-    reader = spark.readStream.schema(RAW_FEEDS[name])
+    # Without an age limit of its own, the source skips files a week older than the newest one.
+    reader = spark.readStream.schema(RAW_FEEDS[name]).option("maxFileAge", EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(pattern)
 
 
 def _checkpoint_location(spark: SparkSession, root: str, query: str) -> str:
+    """State of one query over one feeds folder; ``root`` tells the folders apart."""
     shared = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if shared:
-        return f"{shared.rstrip('/')}/{query}"
+        return f"{shared.rstrip('/')}/{root.split('/')[-1]}-{hashlib.sha1(root.encode()).hexdigest()[:10]}/{query}"
     return f"{root}/streams/_checkpoints/{query}"
 
 
