@@ -151,24 +151,29 @@ class SpanField:
 
     def fit(self, texts: list[str], steps: int = 150, rate: float = 0.5, decay: float = 0.002) -> SpanField:
         """Climb the likelihood of the patterns' spans in ``texts``."""
-        examples = []
+        # Zones of one shape, such as a lone phone number, are one example with a count.
+        shapes: dict[tuple, int] = {}
         for text in texts:
             truth = {(a, b): KINDS.index(kind) for kind, a, b in pattern_spans(text)}
             for start, end in zones(text):
                 cuts, spans, rows = self.candidates(text, start, end)
                 if spans:
-                    right = np.array([truth.get((cuts[i], cuts[j]), -1) for i, j in spans])
-                    examples.append((len(cuts), spans, rows, right))
+                    right = tuple(truth.get((cuts[i], cuts[j]), -1) for i, j in spans)
+                    place = {cut: n for n, cut in enumerate(sorted({i for span in spans for i in span}))}
+                    shape = (len(place), tuple((place[i], place[j]) for i, j in spans), rows.tobytes(), right)
+                    shapes[shape] = shapes.get(shape, 0) + 1
+        examples = [(n, spans, np.frombuffer(rows).reshape(len(spans), -1), np.array(right), count)
+                    for (n, spans, rows, right), count in shapes.items()]
         if not examples:
             return self
         self.weights = np.zeros((len(KINDS), examples[0][2].shape[1]))
         for _ in range(steps):
             slope = np.zeros_like(self.weights)
-            for n, spans, rows, right in examples:
+            for n, spans, rows, right, count in examples:
                 chance = self._chances(n, spans, rows @ self.weights.T)
                 chance[np.flatnonzero(right >= 0), right[right >= 0]] -= 1
-                slope -= chance.T @ rows
-            self.weights += rate * (slope / len(examples) * 4 - decay * self.weights)
+                slope -= count * (chance.T @ rows)
+            self.weights += rate * (slope / sum(shapes.values()) * 4 - decay * self.weights)
         return self
 
     @staticmethod
