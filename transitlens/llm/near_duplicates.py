@@ -26,7 +26,7 @@ from transitlens.llm.staging import staged
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 20, 5
+BANDS, ROWS = 40, 8
 LATER_LEADERS = 16
 SKETCH = "uid long, doc_id string, digest binary, bands array<long>, shingles binary"
 
@@ -148,10 +148,14 @@ def links(texts: DataFrame) -> DataFrame:
         if leaders == 1:
             first = pool.groupBy("bucket").agg(F.min(F.struct("node", "class")).alias("first"))
         else:
-            ranked = pool.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
+            # Small classes first: once they have met the largest one, it is all that is left.
+            sizes = pool.groupBy("bucket", "class").agg(F.count("*").alias("size"))
+            order = Window.partitionBy("bucket").orderBy("size", "class", "node")
+            ranked = pool.join(sizes, ["bucket", "class"]).withColumn("rank", F.row_number().over(order))
             first = ranked.where(F.col("rank") <= leaders).select("bucket", F.struct("node", "class").alias("first"))
         first = first.select("bucket", F.col("first.node").alias("a"), F.col("first.class").alias("class_a"))
-        pairs = pool.join(first, "bucket").where("a < node and class != class_a").select("a", F.col("node").alias("b")).distinct()
+        pairs = pool.join(first, "bucket").where("class != class_a")
+        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         sets = lambda side: needed.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
         near = pairs.join(sets("b"), "b").join(sets("a"), "a").where(compared("a_set", "b_set") >= SIMILARITY).select("a", "b")
         near = near if found is None else near.union(found)
