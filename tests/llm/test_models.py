@@ -53,20 +53,24 @@ def test_unlike_documents_are_rejected(spark):
     assert len(verdicts) == 63 and not verdicts[60] and all(kept for i, kept in verdicts.items() if i != 60)
 
 
+def similarity(a, b):
+    return near_duplicates.similarities([near_duplicates.packed(*a)], [near_duplicates.packed(*b)])[0]
+
+
 def test_similarity_equals_its_definition():
     pick = np.random.default_rng(2)
-    for _ in range(20):
-        a, b = ((np.sort(pick.choice(40, 20, replace=False)), pick.integers(1, 5, 20)) for _ in range(2))
+    for most in (1, 4) * 10:
+        a, b = ((np.sort(pick.choice(40, 20, replace=False)), pick.integers(1, most + 1, 20)) for _ in range(2))
         v, w = dict(zip(*a)), dict(zip(*b))
         brute = sum(1 / sum(max(v.get(j, 0) / v[i], w.get(j, 0) / w[i]) for j in {*v, *w}) for i in {*v} & {*w})
-        assert near_duplicates.similarity(a, b) == pytest.approx(brute)
+        assert similarity(a, b) == pytest.approx(brute)
 
 
 def test_signatures_estimate_similarity():
     a = (np.arange(300), np.ones(300, int))
     b = (np.arange(50, 350), np.ones(300, int))
     agree = near_duplicates.signature(*a, 4000) == near_duplicates.signature(*b, 4000)
-    assert agree.mean() == pytest.approx(near_duplicates.similarity(a, b), abs=0.04)
+    assert agree.mean() == pytest.approx(similarity(a, b), abs=0.04)
 
 
 def test_classes_of_copies(spark):
