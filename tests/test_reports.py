@@ -93,13 +93,12 @@ def test_holiday_month_demand_counts_days_once(spark):
 
 def test_station_region_flow_unmatched_and_share(spark):
     rows = [
-        (2020, "a", "CBD", 10.0, 10.0, 20.0), (2020, "a", "CBD", 5.0, 5.0, 10.0),
-        (2020, "b", "CBD", 1.0, 9.0, 10.0), (2020, "c", "Unmatched / Unknown", 30.0, 30.0, 60.0),
-        (2021, "a", "CBD", 0.0, 0.0, 0.0), (2021, None, "Unmatched / Unknown", 0.0, 0.0, 0.0),
+        (2020, "a", 10.0, 10.0, 20.0), (2020, "a", 5.0, 5.0, 10.0), (2020, "b", 1.0, 9.0, 10.0), (2020, "c", 30.0, 30.0, 60.0),
+        (2021, "a", 0.0, 0.0, 0.0), (2021, None, 0.0, 0.0, 0.0),
     ]
-    mart = spark.createDataFrame(rows, "year int, station_id string, region string, total_entries double, "
-                                       "total_exits double, total_flow double")
-    got = [tuple(r) for r in stations.station_region_flow(mart).collect()]
+    flow = spark.createDataFrame(rows, "year int, station_id string, total_entries double, total_exits double, total_flow double")
+    locations = spark.createDataFrame([("a", "CBD"), ("b", "CBD")], "station_id string, region string")
+    got = [tuple(r) for r in stations.station_region_flow(flow, locations).collect()]
     assert got == [
         (2020, "Unmatched / Unknown", 1, 1, 30.0, 30.0, 60.0, 60.0),
         (2020, "CBD", 2, 3, 16.0, 24.0, 40.0, 40.0),

@@ -139,14 +139,21 @@ PROFILED_COLUMNS = (
 
 
 def value_frequencies(tables: Mapping[str, DataFrame], columns=PROFILED_COLUMNS) -> DataFrame:
-    """Rows per non-null value of the profiled categorical columns, values as text."""
-    parts = [
-        tables[t].where(F.col(c).isNotNull())
-        .groupBy(F.col(c).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(_one(t).alias("table_name"), _one(c).alias("column_name"), "value", "count")
-        for t, c in columns
-    ]
+    """Rows per non-null value of the profiled categorical columns, values as text.
+
+    Each table is read once: its profiled columns are unpivoted and counted together.
+    """
+    parts = []
+    for t in dict.fromkeys(t for t, _ in columns):
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for u, c in columns if u == t
+        ])
+        parts.append(
+            tables[t].select(F.inline(cells)).where(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select(_one(t).alias("table_name"), "column_name", "value", "count")
+        )
     return _union(parts).orderBy("table_name", "column_name", F.desc("count"), "value")
 
 

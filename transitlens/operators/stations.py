@@ -210,20 +210,23 @@ def station_flow_yoy(fact_station_flow: DataFrame) -> DataFrame:
     )
 
 
-def station_region_flow(mart: DataFrame) -> DataFrame:
-    """Yearly entries, exits and flow per region of the station mart, with each region's share.
+def station_region_flow(fact_station_flow: DataFrame, locations: DataFrame) -> DataFrame:
+    """Yearly entries, exits and flow per stop region, with each region's share.
 
-    Stations without a matched stop form their own region ('Unmatched / Unknown'). The
-    aggregate runs map-side first, so a region holding most of the rows never moves whole;
-    the share window then runs over the few (year, region) rows only. The share is null
-    when the year's total flow is not positive.
+    Stations without a matched stop form their own region ('Unmatched / Unknown'). Rows are
+    first summed to one per year and station, so the join to the locations moves a handful
+    of rows per station, however busy it is; the share window then runs over the few
+    (year, region) rows only. The share is null when the year's total flow is not positive.
     """
-    per_region = mart.groupBy("year", "region").agg(
-        F.count_distinct("station_id").alias("station_count"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum("total_entries").alias("total_entries"),
-        F.sum("total_exits").alias("total_exits"),
-        F.sum("total_flow").alias("total_flow"),
+    measures = ("total_entries", "total_exits", "total_flow")
+    per_station = fact_station_flow.groupBy("year", "station_id").agg(
+        F.count(F.lit(1)).alias("row_count"), *[F.sum(m).alias(m) for m in measures]
+    )
+    region = F.coalesce(F.col("region"), F.lit(C.REGION_UNMATCHED)).alias("region")
+    per_region = per_station.join(locations, "station_id", "left").groupBy("year", region).agg(
+        F.count("station_id").alias("station_count"),
+        F.sum("row_count").alias("row_count"),
+        *[F.sum(m).alias(m) for m in measures],
     )
     year_flow = F.sum("total_flow").over(Window.partitionBy("year"))
     return (

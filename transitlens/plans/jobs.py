@@ -200,7 +200,7 @@ def stations_per_region(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def station_region_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Yearly entries, exits and flow per stop region, unmatched stations as their own region."""
     s = _star(spark, feeds_dir)
-    return stations.station_region_flow(stations.station_mart(s.fact_station_flow, stations.station_locations(s.dim_station)))
+    return stations.station_region_flow(s.fact_station_flow, stations.station_locations(s.dim_station))
 
 
 def station_day_type_flow(spark: SparkSession, feeds_dir: str) -> DataFrame:
