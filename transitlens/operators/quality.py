@@ -141,17 +141,18 @@ PROFILED_COLUMNS = (
 def value_frequencies(tables: Mapping[str, DataFrame], columns=PROFILED_COLUMNS) -> DataFrame:
     """Rows per non-null value of the profiled categorical columns, values as text.
 
-    Each table is read once: its profiled columns are unpivoted and counted together.
+    Each table is read once: it shrinks to the combinations of its profiled columns, which are
+    then unpivoted.
     """
     parts = []
     for t in dict.fromkeys(t for t, _ in columns):
-        cells = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for u, c in columns if u == t
-        ])
+        profiled = [c for u, c in columns if u == t]
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in profiled])
         parts.append(
-            tables[t].select(F.inline(cells)).where(F.col("value").isNotNull())
+            tables[t].groupBy(*profiled).agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.inline(cells), "rows").where(F.col("value").isNotNull())
             .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("count"))
+            .agg(F.sum("rows").alias("count"))
             .select(_one(t).alias("table_name"), "column_name", "value", "count")
         )
     return _union(parts).orderBy("table_name", "column_name", F.desc("count"), "value")
