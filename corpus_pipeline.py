@@ -32,8 +32,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    # The documents are files that no longer change, so every reading numbers them alike.
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    # Written once, because a second reading may split the files otherwise and number other rows.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     others = near_duplicates.near_duplicates(rows, F.col("_row"), F.col("text")).where("not is_first")
     return rows.join(others.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
