@@ -53,6 +53,13 @@ def test_unlike_documents_are_rejected(spark):
     assert len(verdicts) == 63 and not verdicts[60] and all(kept for i, kept in verdicts.items() if i != 60)
 
 
+def test_every_language_with_trusted_documents_has_a_threshold(spark):
+    rows = [(i, prose(i), f"l{i % 5}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    verdicts = quality_classifier.classify(docs, docs.select("doc_id"), trusted_documents=4).collect()
+    assert len(verdicts) == 50 and all(r.threshold is not None for r in verdicts)
+
+
 def similarity(a, b):
     return near_duplicates.similarities([near_duplicates.packed(*a)], [near_duplicates.packed(*b)])[0]
 

@@ -59,21 +59,22 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
              trusted_documents: int = TRUSTED_DOCUMENTS, depth: int = DEPTH) -> DataFrame:
     """One row per document: doc_id, lang, perplexity (per byte), threshold and kept.
 
-    ``labels`` has a row (doc_id) for each trusted document. At most ``trusted_documents`` of
-    them, chosen by a hash, train the model (half) and set the thresholds (the other half).
+    ``labels`` has a row (doc_id) for each trusted document. Half of at most ``trusted_documents``
+    of them, chosen by a hash, train the model. All others set the thresholds.
     Null and empty texts have a perplexity too. A language without trusted documents has no
     threshold, and its documents are kept. Repeated rows are classified once each.
     """
     order = F.xxhash64("trusted_id")
     trusted = labels.select(labels[doc_id].alias("trusted_id")).where("trusted_id is not null").distinct()
-    trusted = staged(trusted.orderBy(order, "trusted_id").limit(trusted_documents).withColumn("learn", order % 2 == 0), "trusted")
+    learned = staged(trusted.orderBy(order, "trusted_id").limit(trusted_documents).where(order % 2 == 0).withColumn("learn", F.lit(True)), "learned")
     rows = docs.select(*(F.col(c).alias(n) for c, n in ((doc_id, "id"), (text, "text"), (language, "lang"))))
-    rows = rows.join(F.broadcast(trusted), F.col("id") == F.col("trusted_id"), "left")
+    rows = rows.join(F.broadcast(learned), F.col("id") == F.col("trusted_id"), "left")
     id_type = rows.schema["id"].dataType.simpleString()
     scores = byte_models.score_documents(rows, F.col("id"), F.col("text"), F.col("learn"), depth,
                                          lambda grams: kneser_ney(grams, depth + 1), F.col("lang"), id_type)
     scores = staged(scores.select("doc_id", F.col("tag").alias("lang"), F.pow(F.lit(10.0), -F.col("score") / (F.col("n_bytes") + 1)).alias("perplexity")), "perplexity")
-    tested = scores.join(F.broadcast(trusted.where("not learn")), F.col("doc_id") == F.col("trusted_id"))
+    others = trusted.join(F.broadcast(learned), "trusted_id", "left_anti")
+    tested = scores.join(others, F.col("doc_id") == F.col("trusted_id"))
     thresholds = tested.groupBy("lang").agg((F.percentile_approx("perplexity", QUANTILE, 1000) * MARGIN).alias("threshold"))
     return scores.join(thresholds, "lang", "left").select(
         "doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
