@@ -108,6 +108,13 @@ def test_patterns_and_learned_spans(spark):
     assert [len(r.s) for r in found] == [4] * 40 + [0, 0, 0]
 
 
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(personal_data.SpanField, "fit", lambda self, texts: texts)
+    texts = [f"a{i}@mail.example.com" for i in range(4)]
+    docs = spark.createDataFrame([(t,) for t in texts * 20], "text string")
+    assert set(personal_data.learn(docs, F.col("text"), 4)) == set(texts)
+
+
 def test_patterns_drop_what_fails():
     assert personal_data.pattern_spans("256.1.1.1 4111111111111112 +1 234 a@b @c.d") == []
     assert personal_data.pattern_spans("a@b.c@d.e@f.g") == [("email", 0, 5), ("email", 6, 13)]

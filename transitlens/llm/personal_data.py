@@ -202,9 +202,12 @@ def respelled(text: str) -> str:
 
 
 def learn(docs: DataFrame, text: Column, sample: int = SAMPLE_DOCUMENTS) -> SpanField:
-    """A field learned from at most ``sample`` documents that hold a long number or an at sign."""
+    """A field learned from at most ``sample`` distinct texts that hold a long number or an at sign."""
     rows = docs.select(text.alias("text")).where(F.length("text") <= SAMPLE_CHARACTERS)
-    rows = rows.where(F.col("text").rlike("@|[0-9][0-9 ().-]{6}")).orderBy(F.xxhash64("text")).limit(sample)
+    rows = rows.where(F.col("text").rlike("@|[0-9][0-9 ().-]{6}")).withColumn("hash", F.xxhash64("text"))
+    # Copies are dropped by hash first, so that only the sample's texts are shuffled.
+    first = rows.select("hash").distinct().orderBy("hash").limit(sample)
+    rows = rows.join(F.broadcast(first), "hash", "left_semi").distinct().orderBy("hash", "text").limit(sample)
     texts = [row.text for row in rows.collect()]
     return SpanField().fit([*texts, *map(respelled, texts[::2])])
 
