@@ -120,7 +120,19 @@ def test_patterns_drop_what_fails():
     assert personal_data.pattern_spans("a@b.c@d.e@f.g") == [("email", 0, 5), ("email", 6, 13)]
 
 
-def test_grams_stay_inside_words():
-    grams, word = byte_models.grams_of([b"\x01ab", b"\x01"], 2)
-    assert grams.tolist() == [97 | 1 << 8, 98 | 1 << 8 | 97 << 16, 32 | 1 << 8 | 98 << 16 | 97 << 24, 32 | 1 << 8]
-    assert word.tolist() == [0, 0, 0, 1]
+def test_grams_reach_across_words():
+    words = byte_models.words_in_context("ab C", "en", 2)
+    code = byte_models.language_code("en")
+    grams, word = byte_models.grams_of(words, 2)
+    text = b"\0\0ab c  "
+    assert grams.tolist() == [text[i] | code << 8 | text[i - 1] << 16 | text[i - 2] << 24 for i in range(2, len(text))]
+    assert word.tolist() == [0, 0, 0, 1, 1, 2]
+
+
+def test_word_order_counts(spark):
+    passage = "one two six ten red sky old map"
+    rows = [(i, passage, True) for i in range(20)] + [(20, passage, False), (21, " ".join(passage.split()[::-1]), False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    scores = lm_scoring.score_texts(docs, F.col("doc_id"), F.col("text"), F.col("learn"), F.lit("en")).collect()
+    each = {r.doc_id: r for r in scores}
+    assert each[20].score > each[21].score + 3 and each[20].n_known == each[21].n_known == 9

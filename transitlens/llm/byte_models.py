@@ -1,10 +1,11 @@
-"""Scoring of documents by models of the bytes inside their words.
+"""Scoring of documents by models of the bytes in their running text.
 
-A byte is predicted from the language of its text and the bytes before it in its word. Such a
+A byte is predicted from the language of its text and the bytes before it, across words. Such a
 byte and its context fit one integer, a *gram*: the byte in the lowest eight bits, then one for
-the language, then the bytes before it, the latest lowest, and zeros where the word starts. The
+the language, then the bytes before it, the latest lowest, and zeros before the text's start. The
 end of a word is a space. A model gives every gram of the corpus a logarithm, also those that it
-hasn't learned from. A document's score is the sum over its words and over its language, which
+hasn't learned from. Each distinct word is scored once for each context that it follows. A
+document's score is the sum over its words and over its language, which
 the models treat as one more symbol; so it never exceeds the probability of the text alone.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from transitlens.llm import vocabulary
 from transitlens.llm.staging import staged
 
-SPACE = 32
+BLOCK_BYTES = 8 << 20
 
 
 def language_code(language: str) -> int:
@@ -30,33 +31,38 @@ def language_code(language: str) -> int:
     return zlib.crc32(language.encode()) & 255 or 1
 
 
-def words_and_end(text: str, language: str) -> list[bytes]:
+def words_in_context(text: str, language: str, depth: int) -> list[bytes]:
     """Words between ASCII white space in lower case (A to Z only), then an empty word as the text's end.
 
-    The language's byte comes before each.
+    The language's byte and the ``depth`` bytes of text before the word come before each.
     """
     code = bytes([language_code(language)])
-    return [code + word for word in (*text.encode().lower().split(), b"")]
+    words = [*text.encode().lower().split(), b""]
+    running, start, found = bytes(depth) + b" ".join(words), 0, []
+    for word in words:
+        found.append(code + running[start:start + depth + len(word)])
+        start += len(word) + 1
+    return found
 
 
 def grams_of(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All grams of the words with up to ``depth`` bytes before each byte, and the index of each one's word."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    codes = np.fromiter((w[0] for w in words), np.int64, len(words))
-    text = np.frombuffer(b" ".join([*(w[1:] for w in words), b""]), np.uint8).astype(np.int64)
-    grams, inside = text | np.repeat(codes, lengths) << 8, np.ones(len(text), bool)
+    """The grams of all bytes of the words in context and of the spaces after them, and the index of each one's word."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    text = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
+    ends, lengths = np.cumsum(sizes), sizes - depth - 1
+    word = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(word)) + (ends - np.cumsum(lengths))[word]
+    grams = text[place] | text[ends - sizes][word] << 8
     for back in range(1, depth + 1):
-        before = np.concatenate([np.full(min(back, len(text)), SPACE), text[:-back]])
-        inside &= before != SPACE
-        grams |= np.where(inside, before << 8 * (back + 1), 0)
-    return grams, np.repeat(np.arange(len(words)), lengths)
+        grams |= text[place - back] << 8 * (back + 1)
+    return grams, word
 
 
-def _uses_in_any_language(words: list[bytes], uses: np.ndarray) -> np.ndarray:
-    """For each word the uses of the same word in all languages."""
+def _plain(words: list[bytes], depth: int) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words without language and context, and the index of each given word among them."""
     index: dict[bytes, int] = {}
-    plain = np.fromiter((index.setdefault(w[1:], len(index)) for w in words), np.int64, len(words))
-    return np.bincount(plain, uses, len(index))[plain]
+    which = np.fromiter((index.setdefault(w[depth + 1:], len(index)) for w in words), np.int64, len(words))
+    return list(index), which
 
 
 def score_documents(docs: DataFrame, doc_id: Column, text: Column, learn: Column, depth: int,
@@ -68,34 +74,40 @@ def score_documents(docs: DataFrame, doc_id: Column, text: Column, learn: Column
     train_tokens, the number of learned tokens. ``base_score`` is the log10 probability under the tokens' own counts,
     each raised by 0.1. Null texts count as empty, and repeated rows are scored once each.
     """
-    blocks = vocabulary.word_blocks(docs, doc_id, text, words_and_end, learn, language, 1)
+    blocks = vocabulary.word_blocks(docs, doc_id, text, lambda text, tag: words_in_context(text, tag, depth), learn, language, BLOCK_BYTES)
     lists = vocabulary.vocabularies(blocks)
 
     def count(lists: pd.DataFrame) -> pd.DataFrame:
         words, uses, _ = vocabulary.merged(lists)
         grams, word = grams_of(words, depth)
         distinct, index = np.unique(grams, return_inverse=True)
-        out = pd.DataFrame({"shard": lists["shard"].iloc[0], "gram": distinct,
-                            "uses": np.bincount(index, uses[word]).astype(np.int64), "tokens": 0, "kinds": 0})
-        learned = {word[1:] for word, n in zip(words, uses) if n}
-        out.loc[0, ["tokens", "kinds"]] = uses.sum(), len(learned)
-        return out
-
-    grams = staged(lists.groupBy("shard").applyInPandas(count, "shard int, gram long, uses long, tokens long, kinds long"), "grams")
-    tokens, kinds = grams.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+        plain, which = _plain(words, depth)
+        return pd.concat([
+            pd.DataFrame({"gram": distinct, "word": None, "uses": np.bincount(index, uses[word]).astype(np.int64)}),
+            pd.DataFrame({"gram": -1, "word": plain, "uses": np.bincount(which, uses).astype(np.int64)}),
+        ]).assign(shard=lists["shard"].iloc[0])
+
+    counts = staged(lists.groupBy("shard").applyInPandas(count, "gram long, word binary, uses long, shard int"), "grams")
+    grams, plain = counts.where("word is null"), counts.where("word is not null")
+    learned = staged(plain.groupBy("word").agg(F.sum("uses").alias("uses")), "word-uses")
+    tokens, kinds = learned.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
     scores = model(grams.groupBy("gram").agg(F.sum("uses").alias("uses")))
     counted = vocabulary.documents(blocks).where("counted").groupBy("tag").count()
     code = F.greatest(F.lit(1), F.crc32(F.col("tag").cast("binary")).bitwiseAND(F.lit(255))).cast("int")
     known = dict(counted.groupBy(code).sum("count").collect())  # 255 rows at most
     languages = {code: math.log10((known.get(code, 0) + 0.5) / (sum(known.values()) + 127.5)) for code in range(1, 256)}
-    back = grams.select("shard", "gram").join(scores, "gram")
+    back = grams.select("shard", "gram", "word").join(scores, "gram").select("shard", "gram", "word", "score").union(
+        plain.select("shard", "gram", "word").join(learned, "word").select("shard", "gram", "word", F.col("uses").cast("double")))
 
     def score(lists: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         words, uses, entries = vocabulary.merged(lists)
         grams, word = grams_of(words, depth)
-        known = known.sort_values("gram")
+        plain, which = _plain(words, depth)
+        in_all = known[known["gram"] < 0]
+        in_all = dict(zip(in_all["word"], in_all["score"]))
+        known = known[known["gram"] >= 0].sort_values("gram")
         each = known["score"].to_numpy()[np.searchsorted(known["gram"].to_numpy(), grams)]
-        return vocabulary.dealt(lists, entries, np.column_stack([_uses_in_any_language(words, uses),
+        return vocabulary.dealt(lists, entries, np.column_stack([np.array([in_all[w] for w in plain])[which],
                                                                    np.bincount(word, each, len(words))]))
 
     def total(values: np.ndarray, times: np.ndarray) -> tuple:

@@ -35,25 +35,26 @@ def unpack(planes: bytes) -> np.ndarray:
 
 
 def word_blocks(docs: DataFrame, doc_id: Column, text: Column, split: Callable[[str, str], list[bytes]],
-                counted: Column | None = None, tag: Column | None = None, prefix: int = 0) -> DataFrame:
+                counted: Column | None = None, tag: Column | None = None, block_bytes: int = 1 << 62) -> DataFrame:
     """Frequency lists and sharded vocabularies of all texts, written to the shared folder.
 
     ``split`` gives the words of a text (null counts as empty) with a certain ``tag``, any short
     text that is kept with the document. Documents where ``counted`` is not true get values too,
-    but their words don't add to ``uses``, the corpus counts. Words that differ only in their
-    first ``prefix`` bytes meet in the same shard.
+    but their words don't add to ``uses``, the corpus counts. A batch with more than
+    ``block_bytes`` of text becomes several blocks.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 24
-        for batch in batches:
+        for batch in (part.reset_index(drop=True) for whole in batches
+                      for _, part in whole.groupby(whole["n_bytes"].cumsum() // block_bytes)):
             index: dict[bytes, int] = {}
             lists = [np.fromiter((index.setdefault(w, len(index)) for w in split(*t)), np.int64)
                      for t in zip(batch["text"], batch["tag"])]
             lengths = np.array([len(x) for x in lists])
             words = np.array([*index, None], object)[:-1]
-            shard = np.fromiter((zlib.crc32(w[prefix:]) for w in index), np.int64, len(index)) * shards >> 32
+            shard = np.fromiter((zlib.crc32(w) for w in index), np.int64, len(index)) * shards >> 32
             order = np.argsort(words, kind="stable")  # neighbours share their first letters, which compress
             order = order[np.argsort(shard[order], kind="stable")]
             place = np.empty(len(order), np.int64)
