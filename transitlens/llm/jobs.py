@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm import (
-    bpe, chat, lm_scoring, near_duplicates, packing, quality_classifier, quality_rules, token_counts, vector_search,
+    bpe, chat, conversation_repair, lm_scoring, merkle, near_duplicates, packing, quality_classifier, quality_rules,
+    token_counts, vector_forest, vector_search,
 )
 from transitlens.llm import personal_data as personal_data_model
 
@@ -123,3 +124,30 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = listed(F.filter("found", lambda s: s["by_pattern"]))
     return found.select("doc_id", *map(of, personal_data_model.KINDS), F.sha2(base.cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def document_proofs(docs: DataFrame) -> DataFrame:
+    """Merkle manifest of all documents, checked against the texts received (column ``received``)."""
+    leaf = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), F.col(text))
+    proofs = merkle.manifest(docs, F.col("source"), F.col("doc_id"), leaf("text"), leaf("received"))
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"), "path_length")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and fingerprint of the repaired text of every row of ``conversations``.
+
+    Conversations without any turn left have no faults and need no edits.
+    """
+    found = conversation_repair.repair(turns, *map(F.col, ("conv_id", "turn", "role", "text")))
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat_ws(":", t["role"], t["text"])), "\n")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    rows = found.select("conv_id", *counts, "audit", F.sha2(lines, 256).alias("repaired_sha256"))
+    every = conversations.select("conv_id").distinct().join(rows, "conv_id", "left")
+    return every.fillna(0, counts).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors found, by inner product, of every twentieth embedding."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_forest.neighbours(table, F.col("vec_id"), F.col("embedding"), F.col("vec_id") % 20 == 0, 20)
