@@ -29,6 +29,8 @@ REACHED = 0.96
 TRIAL_QUERIES = 200
 ROWS_A_BLOCK = 16_384
 QUERIES_AT_ONCE = 256
+PAIRS_AT_ONCE = 65_536
+ROUGH_ERROR = 1e-5
 SEED = 20
 
 
@@ -117,18 +119,26 @@ def _stack(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(float)
 
 
-def best(query: np.ndarray, own_id: int, ids: np.ndarray, vectors: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k highest inner products, ties to the smaller id; ``rough`` scores only choose what is scored exactly."""
-    rough = np.where(ids == own_id, -np.inf, rough)
-    if len(rough) > k:
-        least = np.partition(rough, -k)[-k]
-        near = np.flatnonzero(rough >= least - 1e-9 * max(1.0, abs(least)))
-    else:
-        near = np.arange(len(rough))
-    near = near[rough[near] > -np.inf]
-    scores = (vectors[near] * query).sum(axis=1)
-    first = np.lexsort((ids[near], -scores))[:k]
-    return ids[near[first]], scores[first]
+def best(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, scored: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k highest inner products of each query with the vectors that ``scored`` marks: query row, id, score.
+
+    Products in single precision choose what may be among them, and only that is scored exactly.
+    """
+    directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    longest = np.linalg.norm(vectors, axis=1).max()
+    rough = directions.astype(np.float32) @ (vectors / longest).astype(np.float32).T
+    rough[~scored] = -np.inf
+    if len(ids) > k:
+        scored = scored & (rough >= np.partition(rough, -k, axis=1)[:, -k, None] - ROUGH_ERROR)
+    row, column = np.nonzero(scored)
+    exact = np.empty(len(row))
+    for start in range(0, len(row), PAIRS_AT_ONCE):
+        part = slice(start, start + PAIRS_AT_ONCE)
+        exact[part] = (vectors[column[part]] * queries[row[part]]).sum(axis=1)
+    order = np.lexsort((ids[column], -exact, row))
+    row = row[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], ids[column[order[first]]], exact[order[first]]
 
 
 def neighbours(table: DataFrame, vector_id: Column, vector: Column, is_query: Column, k: int) -> DataFrame:
@@ -196,21 +206,23 @@ def neighbours(table: DataFrame, vector_id: Column, vector: Column, is_query: Co
             yield pd.DataFrame(asked, columns=["id", "vector", "tree", "block", "part", "leaves"])
 
     def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(asked) and len(stored):
             ids, vectors, leaf = stored["id"].to_numpy(), _stack(stored["vector"]), stored["leaf"].to_numpy()
+            spare = 1 + len(ids) - len(np.unique(ids))  # the query's own row, and repeats of ids
             for start in range(0, len(asked), QUERIES_AT_ONCE):
                 group = asked.iloc[start:start + QUERIES_AT_ONCE]
-                queries = _stack(group["vector"])
                 visited = np.zeros((len(group), forest.leaves), bool)
                 for i, leaves in enumerate(group["leaves"]):
                     visited[i, leaves] = True
                 near = np.flatnonzero(visited.any(axis=0)[leaf])
-                rough = np.where(visited[:, leaf[near]], queries @ vectors[near].T, -np.inf)
-                for own, query, scores in zip(group["id"], queries, rough):
-                    chosen, exact = best(query, own, ids[near], vectors[near], scores, k)
-                    found.append(pd.DataFrame({"query_id": own, "vec_id": chosen, "score": exact}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                if len(near):
+                    row, found_id, score = best(_stack(group["vector"]), ids[near], vectors[near],
+                                                visited[:, leaf[near]], k + spare)
+                    found.append((group["id"].to_numpy()[row], found_id, score))
+        query, found_id, score = map(np.concatenate, zip(*found))
+        other = query != found_id
+        return pd.DataFrame({"query_id": query[other], "vec_id": found_id[other], "score": score[other]})
 
     kind = rows.schema["vector"].dataType.simpleString()
     keys = ["tree", "block", "part"]
