@@ -41,12 +41,17 @@ def _period(start_year: int, end_year: int) -> tuple[dt.date, dt.date]:
     return dt.date(start_year, 1, 1), dt.date(end_year, 12, 31)
 
 
-def clean_trips(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR, end_year: int = C.PERIOD_END_YEAR) -> DataFrame:
+TRIP_COLUMNS = ("year_month", "card_type", "travel_mode", "trip")
+
+
+def clean_trips(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR, end_year: int = C.PERIOD_END_YEAR,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Monthly trips feed to typed rows of the period.
 
     The 'Mmm-yyyy' month label is parsed (other labels drop the row); card and mode labels
     stay exactly as delivered; trip counts lose their thousands separators and a count
-    that is neither empty nor numeric fails the query.
+    that is neither empty nor numeric fails the query. Feed columns named in ``carry`` follow
+    unchanged.
     """
     df = normalize_headers(raw)
     lo, hi = _period(start_year, end_year)
@@ -57,6 +62,7 @@ def clean_trips(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR, end_year:
             F.col("card_type"),
             F.col("travel_mode").alias("transport_mode"),
             F.col("trip"),
+            *carry,
         )
         .where(ym.between(F.lit(lo), F.lit(hi)))
         .select(
@@ -67,12 +73,13 @@ def clean_trips(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR, end_year:
             "card_type",
             "transport_mode",
             parse_count_strict("trip").alias("trip_count"),
+            *carry,
         )
     )
 
 
 # Accepted header spellings of the gate-count columns after header normalisation.
-_STATION_COUNT_HEADERS = {
+STATION_COUNT_HEADERS = {
     "morning_entries": ("entries_06_10", "entries_06:00_to_10:00", "morning_entries"),
     "morning_exits": ("exits_06_10", "exits_06:00_to_10:00", "morning_exits"),
     "midday_entries": ("entries_10_15", "entries_10:00_to_15:00", "midday_entries"),
@@ -88,23 +95,25 @@ _BANDS = ("morning", "midday", "evening", "night")
 
 
 def clean_station_counts(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR,
-                         end_year: int = C.PERIOD_END_YEAR, keep: tuple[str, ...] = ()) -> DataFrame:
+                         end_year: int = C.PERIOD_END_YEAR, keep: tuple[str, ...] = (),
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """Gate-count feed to numeric station indicators, one row per kept input row.
 
     Rows whose year is not numeric ('2022.0' reads as 2022) or lies outside the period drop.
     Counts are read leniently (see ``parse_count_lenient``). Flows add entries and exits per
     band; the peak is morning plus evening; the bottleneck score is peak over total flow when
     the 24-hour flow is positive, else 0. Feed columns named in ``keep`` (after header
-    normalisation) are carried through as trimmed text after the indicators.
+    normalisation) are carried through as trimmed text after the indicators, and those named in
+    ``carry`` follow unchanged.
     """
     df = normalize_headers(raw)
     year_col = _pick(df, ("year",), "year")
     station_col = _pick(df, ("station", "station_name"), "station")
     year = parse_number(year_col).try_cast("int")
-    counts = {k: parse_count_lenient(_pick(df, v, k)) for k, v in _STATION_COUNT_HEADERS.items()}
+    counts = {k: parse_count_lenient(_pick(df, v, k)) for k, v in STATION_COUNT_HEADERS.items()}
     kept = [strip_ws(_pick(df, (k,), k)).alias(k) for k in keep]
     base = df.select(year.alias("year"), F.col(station_col).alias("station"), *[c.alias(k) for k, c in counts.items()],
-                     *kept)
+                     *kept, *carry)
     base = base.where(F.col("year").between(start_year, end_year))
     name = strip_ws("station")
     flows = {f"{b}_total_flow": F.col(f"{b}_entries") + F.col(f"{b}_exits") for b in _BANDS}
@@ -114,13 +123,14 @@ def clean_station_counts(raw: DataFrame, start_year: int = C.PERIOD_START_YEAR,
         "year",
         station_slug(name).alias("station_id"),
         name.alias("station_name"),
-        *_STATION_COUNT_HEADERS.keys(),
+        *STATION_COUNT_HEADERS.keys(),
         total.alias("total_flow"),
         *[c.alias(k) for k, c in flows.items()],
         peak.alias("peak_total_flow"),
         (F.col("total_entries") - F.col("total_exits")).alias("entry_exit_imbalance"),
         guarded_ratio(peak, total, "positive", 0.0).alias("bottleneck_score"),
         *keep,
+        *carry,
     )
 
 

@@ -67,21 +67,27 @@ def dim_date(holidays: DataFrame, start: dt.date = C.PERIOD_START, end: dt.date
     )
 
 
-def dim_station(stops: DataFrame, lat_range=C.STATE_LAT_RANGE, lon_range=C.STATE_LON_RANGE,
-                rules=C.REGION_RULES) -> DataFrame:
-    """Located stops of every location type inside the state box, with slug and region."""
+def located_stops(stops: DataFrame, lat_range=C.STATE_LAT_RANGE, lon_range=C.STATE_LON_RANGE,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """Stops with readable coordinates inside the state box; feed columns named in ``carry`` follow unchanged."""
     df = normalize_headers(stops)
     lat, lon = parse_number("stop_lat"), parse_number("stop_lon")
-    located = df.select(
+    return df.select(
         F.col("stop_id").alias("station_id_gtfs"),
         strip_ws("stop_name").alias("station_name"),
         lat.alias("stop_lat"),
         lon.alias("stop_lon"),
+        *carry,
     ).where(
         F.col("stop_lat").between(float(lat_range[0]), float(lat_range[1]))
         & F.col("stop_lon").between(float(lon_range[0]), float(lon_range[1]))
     )
-    return located.select(
+
+
+def dim_station(stops: DataFrame, lat_range=C.STATE_LAT_RANGE, lon_range=C.STATE_LON_RANGE,
+                rules=C.REGION_RULES) -> DataFrame:
+    """Located stops of every location type inside the state box, with slug and region."""
+    return located_stops(stops, lat_range, lon_range).select(
         station_slug("station_name").alias("station_id"),
         "station_id_gtfs",
         "station_name",

@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import cleaning, star
+from transitlens.operators import cleaning, gate_counts, star
 from transitlens.schemas import RAW_FEEDS
 from transitlens.sources.feeds import read_feed, require_columns
 from transitlens.sources.layers import load_star_schema
@@ -41,12 +41,24 @@ class StarSchema:
 
     @cached_property
     def clean_trips(self) -> DataFrame:
-        return cleaning.clean_trips(self._complete("trip_counts", ("year_month", "card_type", "travel_mode", "trip")))
+        return cleaning.clean_trips(self._complete("trip_counts", cleaning.TRIP_COLUMNS))
 
     @cached_property
     def clean_station_counts(self) -> DataFrame:
         return cleaning.clean_station_counts(self.feed("gate_counts"))
 
+    @cached_property
+    def trip_deliveries(self) -> DataFrame:
+        """Clean trips with the line and load time of each delivered row."""
+        carry = ("line", "loaded_at")
+        feed = self._complete("trip_counts", (*cleaning.TRIP_COLUMNS, *carry))
+        return cleaning.clean_trips(feed, carry=carry)
+
+    @cached_property
+    def current_gate_counts(self) -> DataFrame:
+        """The latest count of every station, gate, month and day type."""
+        return gate_counts.current_counts(gate_counts.deliveries(self._complete("gate_counts")))
+
     @cached_property
     def clean_weather(self) -> DataFrame:
         return cleaning.clean_weather(self.feed("rain_daily"), self.feed("temp_max_daily"), self.feed("temp_min_daily"))

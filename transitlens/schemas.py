@@ -20,6 +20,7 @@ _TYPES = {
     "double": T.DoubleType(),
     "date": T.DateType(),
     "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
 }
 
 
@@ -129,6 +130,13 @@ CLEAN_LAYER: dict[str, T.StructType] = {
     "dim_route": DIM_ROUTE,
 }
 
+CURRENT_GATE_COUNTS = _ddl(
+    "year int, month int, station_id string, gate string, day_type string, "
+    "morning_entries double, morning_exits double, midday_entries double, midday_exits double, "
+    "evening_entries double, evening_exits double, night_entries double, night_exits double, "
+    "total_entries double, total_exits double, loaded_at timestamp, delivery_count bigint"
+)
+
 FORECAST_RESULTS = _ddl(
     "year_month date, month_id string, transport_mode string, actual_demand double, "
     "baseline_prediction double, linear_regression_prediction double, random_forest_prediction double, "

@@ -23,7 +23,9 @@ def _exists_error(exc: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
 
 
-def _conform_feed(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_feed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Feed columns under their normalised header names: declared ones first, typed as declared, then the others."""
+    df = df.toDF(*[normalize_header(c) for c in df.columns])
     declared = {f.name for f in schema.fields}
     present = {c: df.schema[c].dataType for c in df.columns}
     cols = []
@@ -62,7 +64,7 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, schema: T.StructTy
             break
     if df is None:
         raise FileNotFoundError(f"missing raw feed '{name}' under {feeds_dir}")
-    return _conform_feed(df.toDF(*[normalize_header(c) for c in df.columns]), schema)
+    return conform_feed(df, schema)
 
 
 def require_columns(df: DataFrame, feed: str, columns: Iterable[str]) -> DataFrame:

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from transitlens.operators import cleaning, star
 from transitlens.schemas import RAW_FEEDS
+from transitlens.sources.feeds import conform_feed, require_columns
 from transitlens.sources.layers import run_root
 
-
 EVERY_FILE = "36500d"
 
 
 def read_feed_stream(spark: SparkSession, feeds_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw feed as a stream of appended Parquet files under its declared text schema.
+    """A raw feed as a stream of appended Parquet files, under its own headers and with the declared types.
 
     The feed may be a folder that receives new files or a single file. The file source
     needs a folder or a glob, so the path is given as a glob that matches exactly the
@@ -33,13 +33,14 @@ def read_feed_stream(spark: SparkSession, feeds_dir: str, name: str, max_files_p
     """
     pattern = f"{feeds_dir.rstrip('/')}/{name}.parque[t]"
     # Without an age limit of its own, the source skips files a week older than the newest one.
-    reader = spark.readStream.schema(RAW_FEEDS[name]).option("maxFileAge", EVERY_FILE)
+    present = spark.read.parquet(pattern).schema
+    reader = spark.readStream.schema(present).option("maxFileAge", EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(pattern)
+    return conform_feed(reader.parquet(pattern), RAW_FEEDS[name])
 
 
-def _checkpoint_location(spark: SparkSession, root: str, query: str) -> str:
+def checkpoint_location(spark: SparkSession, root: str, query: str) -> str:
     """State of one query over one feeds folder; ``root`` tells the folders apart."""
     shared = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if shared:
@@ -70,12 +71,13 @@ def _stream_job(spark: SparkSession, feeds_dir: str, feed: str, query: str,
     root = run_root(spark, feeds_dir, output_dir)
     output = f"{root}/streams/{query}"
     aggregate = build(read_feed_stream(spark, feeds_dir, feed))
-    run_complete_aggregate(spark, aggregate, query, output, _checkpoint_location(spark, root, query))
+    run_complete_aggregate(spark, aggregate, query, output, checkpoint_location(spark, root, query))
     return spark.read.parquet(output)
 
 
 def monthly_trend_aggregate(trip_rows: DataFrame) -> DataFrame:
     """Streaming monthly demand trend over raw trip rows (cleaned as in the batch fact)."""
+    trip_rows = require_columns(trip_rows, "trip_counts", cleaning.TRIP_COLUMNS)
     fact = star.fact_trips(cleaning.clean_trips(trip_rows))
     return fact.groupBy("year", "month", "month_name").agg(F.sum("trip_count").alias("total_trips"))
 
