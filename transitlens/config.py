@@ -41,6 +41,14 @@ REGION_FALLBACK = "Inner Sydney"
 REGION_UNKNOWN = "Unknown"
 REGION_UNMATCHED = "Unmatched / Unknown"
 
+# Street stops this near a station (metres along a sphere of the Earth's mean radius) are within a walk.
+WALKING_DISTANCE_M = 400.0
+EARTH_RADIUS_M = 6_371_000.0
+
+# Operator labels of trips whose line no route or several operators' routes bear.
+OPERATOR_UNMATCHED = "Unmatched / Unknown"
+OPERATOR_SEVERAL = "Multiple"
+
 # GTFS route_type codes and their readable transport mode labels; other codes are "Other".
 ROUTE_TYPE_LABELS = {
     0: "Tram / Light Rail",

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens import schemas
-from transitlens.operators import cleaning, demand, forecast, quality, stations, weather
-from transitlens.plans.forecasting import ForecastRun, forecast_run
+from transitlens.functions.parsing import station_slug
+from transitlens.operators import (
+    cleaning, demand, forecast, gate_counts, quality, rejects, revisions, stations, stop_search, weather,
+)
+from transitlens.plans.forecasting import ForecastRun, cut_lineage, forecast_run
 from transitlens.plans.star import StarSchema
 from transitlens.sources.feeds import raw_feed_summary, read_raw_feeds
 from transitlens.sources.layers import read_table, run_root, write_table
@@ -415,3 +418,41 @@ def forecast_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Forecast results with calendar labels and error category (dashboard table)."""
     mart = forecast.forecast_mart(_run(spark, feeds_dir).results)
     return _written(spark, feeds_dir, "dashboard", "forecast_mart", mart)
+
+
+# Deliveries, revisions and repairs.
+
+def demand_revisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How far each month's demand moved after its first publication."""
+    return revisions.demand_revisions(_star(spark, feeds_dir).trip_deliveries)
+
+
+def operator_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly trips and lines of each operator in the timetable."""
+    star = _star(spark, feeds_dir)
+    return revisions.operator_demand(star.trip_deliveries, star.feed("gtfs_routes"))
+
+
+def cleaning_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write every raw row that cleaning drops, with its reason, and count them."""
+    star = _star(spark, feeds_dir)
+    rejected = rejects.all_rejected_rows({name: star.feed(name) for name in rejects.CHECKS})
+    return rejects.reject_summary(_written(spark, feeds_dir, "processed", "rejected_rows", rejected))
+
+
+def station_flow_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Months in which a station's flow breaks sharply from its own recent level."""
+    return gate_counts.station_flow_anomalies(gate_counts.monthly_station_flow(_star(spark, feeds_dir).current_gate_counts))
+
+
+def station_interchanges(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Street stops within walking distance of every station."""
+    return stop_search.station_interchanges(_star(spark, feeds_dir).typed_stops)
+
+
+def station_match_candidates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The most similarly named timetable stations for counted stations without a stop."""
+    star = _star(spark, feeds_dir)
+    stations = star.typed_stops.where(F.col("location_type") == stop_search.STATION_TYPE)
+    return stop_search.station_match_candidates(
+        star.fact_station_flow, star.dim_station, stations.select(station_slug("station_name").alias("known")), cut_lineage)

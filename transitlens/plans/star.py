@@ -83,6 +83,11 @@ class StarSchema:
     def dim_station(self) -> DataFrame:
         return star.dim_station(self._complete("gtfs_stops"))
 
+    @cached_property
+    def typed_stops(self) -> DataFrame:
+        """Located stops with their type and parent station."""
+        return star.located_stops(self._complete("gtfs_stops"), carry=("location_type", "parent_station"))
+
     @cached_property
     def dim_route(self) -> DataFrame:
         return star.dim_route(self._complete("gtfs_routes"))
