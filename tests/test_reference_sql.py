@@ -16,7 +16,7 @@ import pytest
 
 from transitlens.plans import jobs, workflows
 from transitlens.plans.reference_sql import reference_queries
-from transitlens.streaming import totals
+from transitlens.streaming import current_counts, totals
 
 from table_folders import FEEDS, feeds_dir
 
@@ -24,7 +24,7 @@ DATASETS = ("sf0.001", "odd")
 
 
 def _job(name):
-    for module in (jobs, workflows, totals):
+    for module in (jobs, workflows, totals, current_counts):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

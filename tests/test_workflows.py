@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,15 +95,23 @@ def test_csv_final_layer_round_trip(spark, out_dir):
 def test_ordered_preview_head_and_tail(spark):
     from transitlens.operators.quality import ordered_preview
 
-    rows = [(i % 7, None if i % 5 == 0 else float(i)) for i in range(40)]
+    rows = [(i % 7, None if i % 5 == 0 else float(i)) for i in range(40)] + [(3, 3.0)] * 2
     df = spark.createDataFrame(rows, "k int, v double").repartition(4)
-    pdf = df.toPandas().sort_values(["k", "v"], na_position="first", kind="mergesort")
-    head = [tuple(r) for r in ordered_preview(df, ["k", "v"], 6).collect()]
-    tail = [tuple(r) for r in ordered_preview(df, ["k", "v"], 6, last=True).collect()]
+    want = sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or 0))
+    for n in (6, 100):
+        got = [tuple(r) for r in ordered_preview(df, ["k", "v"], n).collect()]
+        parts = {"first": want[:n], "last": want[-n:]}
+        assert got == [(part, i, *row) for part, part_rows in parts.items() for i, row in enumerate(part_rows, 1)]
 
-    def norm(t):
-        return tuple(None if isinstance(x, float) and x != x else x for x in t)
 
-    want = [norm(tuple(r)) for r in pdf.itertuples(index=False)]
-    assert [norm(t) for t in head] == want[:6]
-    assert [norm(t) for t in tail] == want[-6:]
+def test_load_names_a_missing_table(spark, tmp_path):
+    folder = feeds_dir("sf0.001")
+    out = str(tmp_path / "made")
+    first = workflows.star_schema_load(spark, folder, out).collect()
+    kept = spark.read.parquet(f"{out}/final/dim_route").limit(3).collect()
+    spark.createDataFrame(kept, STAR_TABLES["dim_route"]).write.mode("overwrite").parquet(f"{out}/final/dim_route")
+    again = {r.table_name: r.row_count for r in workflows.star_schema_load(spark, folder, out).collect()}
+    assert again == {r.table_name: 3 if r.table_name == "dim_route" else r.row_count for r in first}
+    os.rename(f"{out}/final/dim_date", f"{out}/dim_date")
+    with pytest.raises(FileNotFoundError, match="dim_date"):
+        workflows.star_schema_load(spark, folder, out)

@@ -7,6 +7,9 @@ partition by mode.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,13 +61,13 @@ def _trailing_mean(y: Column, n: int, w: Window) -> Column:
     return F.when(F.count(y).over(frame) == n, F.avg(y).over(frame))
 
 
-def forecast_features(dataset: DataFrame) -> DataFrame:
+def forecast_features(dataset: DataFrame, series: str = "transport_mode") -> DataFrame:
     """Calendar, season, lag and trailing-mean features per series; warm-up rows dropped.
 
     Lags and means count rows, not calendar months, and never use the row's own demand.
     Rows lacking any history feature (the first six of each series) are dropped.
     """
-    w = Window.partitionBy("transport_mode").orderBy("year_month")
+    w = Window.partitionBy(series).orderBy("year_month")
     y = F.col(TARGET)
     feats = dataset.select(
         *dataset.columns,
@@ -83,35 +86,71 @@ SPLIT_COLUMNS = ["split", "year_month", "month_id", "transport_mode", TARGET, "y
                  "season", *WEATHER_FEATURES, *HISTORY_FEATURES]
 
 
-def time_split(features: DataFrame, test_year: int = C.TEST_YEAR, check: bool = True) -> DataFrame:
+def _check_weather(missing_rows: int) -> None:
+    if missing_rows:
+        raise ValueError(
+            f"{missing_rows} forecast rows lack weather features; check the weather feeds cover every month"
+        )
+
+
+def _lacks_weather() -> Column:
+    return reduce(Column.__or__, [F.col(m).isNull() for m in WEATHER_FEATURES])
+
+
+def time_split(features: DataFrame, test_year: int = C.TEST_YEAR, check: bool = True,
+               series: str = "transport_mode") -> DataFrame:
     """Training rows before ``test_year`` and test rows of it; later years are dropped.
 
     With ``check`` the split is validated with one small aggregate: an empty training or
     test set, or a kept row without weather features, raises ValueError.
     """
     split = F.when(F.col("year") < test_year, "train").otherwise("test")
-    out = features.where(F.col("year") <= test_year).select(split.alias("split"), *SPLIT_COLUMNS[1:])
+    kept = [series if c == "transport_mode" else c for c in SPLIT_COLUMNS[1:]]
+    out = features.where(F.col("year") <= test_year).select(split.alias("split"), *kept)
     if check:
-        missing = None
-        for m in WEATHER_FEATURES:
-            c = F.col(m).isNull()
-            missing = c if missing is None else missing | c
         stats = out.agg(
             F.count_if(F.col("split") == "train").alias("train"),
             F.count_if(F.col("split") == "test").alias("test"),
-            F.count_if(missing).alias("missing"),
+            F.count_if(_lacks_weather()).alias("missing"),
         ).first()
         if stats["train"] == 0:
             raise ValueError(f"empty training set: no forecast rows before {test_year}")
         if stats["test"] == 0:
             raise ValueError(f"empty test set: no forecast rows in {test_year}")
-        if stats["missing"]:
-            raise ValueError(
-                f"{stats['missing']} forecast rows lack weather features; check the weather feeds cover every month"
-            )
+        _check_weather(stats["missing"])
     return out
 
 
+def station_flow_dataset(monthly_flow: DataFrame, monthly_weather: DataFrame) -> DataFrame:
+    """Monthly flow of every station with that month's weather measures."""
+    flow = monthly_flow.select("year_month", F.year("year_month").alias("year"), F.month("year_month").alias("month"),
+                               "station_id", F.col("flow").alias(TARGET), month_key("year_month").alias("month_id"))
+    return flow.join(F.broadcast(monthly_weather.select("month_id", *WEATHER_FEATURES)), "month_id", "left")
+
+
+def next_month_features(dataset: DataFrame, monthly_weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Features of all months so far, and of the month after the latest one.
+
+    Only modes with a row at the latest month and six rows in all have a next month. Its history
+    features come from the mode's last rows, and each weather measure is the mean of the same
+    calendar month in earlier years. Missing weather raises ValueError.
+    """
+    latest = dataset.agg(F.max("year_month")).first()[0]
+    if latest is None:
+        raise ValueError("no forecast rows to learn from")
+    month = dt.date(latest.year + latest.month // 12, latest.month % 12 + 1, 1)
+    expected = monthly_weather.where((F.col("month") == month.month) & (F.col("year") < month.year)).agg(
+        *[F.avg(m).alias(m) for m in WEATHER_FEATURES]).first()
+    day = F.lit(month)
+    coming = dataset.where(F.col("year_month") == F.lit(latest)).select(
+        day.alias("year_month"), F.year(day).alias("year"), F.month(day).alias("month"), month_name(day).alias("month_name"),
+        "transport_mode", F.lit(None).cast("double").alias(TARGET), month_key(day).alias("month_id"),
+        *[F.lit(expected[m]).cast("double").alias(m) for m in WEATHER_FEATURES])
+    features = forecast_features(dataset.unionByName(coming))
+    _check_weather(features.where(_lacks_weather()).count())
+    return features.where(F.col("year_month") <= F.lit(latest)), features.where(F.col("year_month") == day)
+
+
 def naive_forecast(split: DataFrame) -> DataFrame:
     """Test rows with the previous row's demand of the same series as the prediction."""
     return split.where(F.col("split") == "test").select(

@@ -7,6 +7,7 @@ rows to small triangular factors and only those reach the driver. The forest is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,17 +23,18 @@ from transitlens import config as C
 from transitlens.operators.forecast import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 
 
-def fit_encoder(train: DataFrame, features_col: str = "features") -> PipelineModel:
-    """One-hot mode and season over training levels (code-point order), then the numeric features.
+def fit_encoder(train: DataFrame, features_col: str = "features",
+                categories: Sequence[str] = CATEGORICAL_FEATURES) -> PipelineModel:
+    """One-hot categories (mode and season) over training levels (code-point order), then the numeric features.
 
     A level unseen in training encodes as all zeros; numeric features are not scaled.
     The indexer maps unseen levels to one extra index after the training levels, and the
     encoder drops that last slot, so each block has exactly one slot per training level.
     """
-    idx = [f"{c}_index" for c in CATEGORICAL_FEATURES]
-    ohe = [f"{c}_onehot" for c in CATEGORICAL_FEATURES]
+    idx = [f"{c}_index" for c in categories]
+    ohe = [f"{c}_onehot" for c in categories]
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=idx, handleInvalid="keep",
+        StringIndexer(inputCols=list(categories), outputCols=idx, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=[*ohe, *NUMERIC_FEATURES], outputCol=features_col, handleInvalid="error"),
@@ -137,13 +139,14 @@ def fit_least_squares(train: DataFrame, features_col: str = "features", label_co
 
 def fit_forest(train: DataFrame, features_col: str = "features", label_col: str = TARGET,
                num_trees: int = C.FOREST_NUM_TREES, max_depth: int = C.FOREST_MAX_DEPTH,
-               seed: int = C.FOREST_SEED, partitions: int = 4) -> RandomForestRegressionModel:
+               seed: int = C.FOREST_SEED, partitions: int = 4,
+               series: str = "transport_mode") -> RandomForestRegressionModel:
     """Pooled regression forest; every feature is considered at each split.
 
     The training rows are hash-partitioned into a fixed number of partitions and sorted
     within them, so the seeded bootstrap sees the same layout on every run.
     """
-    laid_out = train.repartition(partitions, "transport_mode").sortWithinPartitions("transport_mode", "year_month")
+    laid_out = train.repartition(partitions, series).sortWithinPartitions(series, "year_month")
     forest = RandomForestRegressor(
         featuresCol=features_col, labelCol=label_col, numTrees=num_trees, maxDepth=max_depth,
         seed=seed, featureSubsetStrategy="all", maxBins=64,

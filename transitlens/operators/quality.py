@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -218,15 +218,14 @@ def data_coverage(fact_trips: DataFrame, fact_station_flow: DataFrame, dim_weath
     return _union(parts)
 
 
-def ordered_preview(df: DataFrame, keys: Sequence[str | Column], n: int = 5, last: bool = False) -> DataFrame:
-    """The first (or, with ``last``, the final) n rows of ``df`` in the order of ``keys``.
+def ordered_preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
+    """The first and the last n rows of ``df`` in the order of ``keys``, nulls last: part, position, columns.
 
-    Spark plans ``orderBy(...).limit(n)`` as a top-k: each task keeps only its own n best
-    rows, so the preview never sorts or moves the whole table. The tail is the top-k of
-    the reversed order, returned in the original order.
+    Spark plans ``orderBy(...).limit(n)`` as a top-k: each task keeps only its own n best rows,
+    so the preview never sorts or moves the whole table.
     """
-    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    if not last:
-        return df.orderBy(*cols).limit(n)
-    tail = df.orderBy(*[c.desc() for c in cols]).limit(n)
-    return tail.orderBy(*cols)
+    first = df.orderBy(*[F.asc_nulls_last(k) for k in keys]).limit(n)
+    last = df.orderBy(*[F.desc_nulls_first(k) for k in keys]).limit(n)
+    both = first.withColumn("part", F.lit("first")).unionByName(last.withColumn("part", F.lit("last")))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*[F.asc_nulls_last(k) for k in keys]))
+    return both.select("part", place.alias("position"), *df.columns).orderBy("part", "position")

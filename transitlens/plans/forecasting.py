@@ -6,7 +6,8 @@ executor must not force the whole star schema to be recomputed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from transitlens import config as C
 from transitlens.operators import forecast, models, weather
-from transitlens.schemas import FEATURE_IMPORTANCE, FORECAST_RESULTS, MODEL_METRICS
+from transitlens.schemas import (
+    FEATURE_IMPORTANCE, FORECAST_RESULTS, MODEL_METRICS, NEXT_MONTH_FORECAST, STATION_FLOW_FORECAST,
+)
 from transitlens.sources.layers import output_root, table_listing, write_table
 
 
@@ -142,6 +145,43 @@ class ForecastRun:
         return self.split.sparkSession.createDataFrame(rows, FEATURE_IMPORTANCE)
 
 
+ROWS_A_PARTITION = 100_000
+
+
+def _predicted(train: DataFrame, rows: DataFrame, series: str, categories: Sequence[str]) -> DataFrame:
+    """``rows`` with the predictions of a linear model and a forest fitted on ``train``."""
+    encoder = models.fit_encoder(train, categories=categories)
+    encoded, out = models.encode(encoder, train), models.encode(encoder, rows)
+    partitions = max(4, math.ceil(train.count() / ROWS_A_PARTITION))
+    forest = models.fit_forest(encoded, partitions=partitions, series=series)
+    out = models.fit_least_squares(encoded).transform(out, "linear_regression_prediction")
+    return forest.setPredictionCol("random_forest_prediction").transform(out)
+
+
+def next_month_forecast(fact_trips: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    """Demand of the month after the latest one per mode, by all three models fitted on all history."""
+    monthly = weather.monthly_weather(dim_weather)
+    dataset = cut_lineage(forecast.forecast_dataset(fact_trips, monthly, ordered=False))
+    history, coming = forecast.next_month_features(dataset, monthly)
+    scored = _predicted(cut_lineage(history), coming, "transport_mode", forecast.CATEGORICAL_FEATURES)
+    return scored.withColumn("baseline_prediction", F.col("lag_1_demand")).select(*NEXT_MONTH_FORECAST.names)
+
+
+def station_flow_forecast(monthly_flow: DataFrame, dim_weather: DataFrame, test_year: int = C.TEST_YEAR) -> DataFrame:
+    """Flow of every station and month of the test year next to its three predictions.
+
+    One linear model and one forest learn from all stations together. Stations have no columns of
+    their own in the feature vector, which keeps its size however many there are.
+    """
+    dataset = forecast.station_flow_dataset(monthly_flow, weather.monthly_weather(dim_weather))
+    features = cut_lineage(forecast.forecast_features(dataset, "station_id"))
+    split = forecast.time_split(features, test_year, series="station_id")
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    scored = _predicted(train, test, "station_id", ["season"])
+    return scored.withColumns({"actual_flow": F.col(forecast.TARGET), "baseline_prediction": F.col("lag_1_demand")}).select(
+        *STATION_FLOW_FORECAST.names)
+
+
 def forecast_run(tables: Mapping[str, DataFrame], test_year: int = C.TEST_YEAR) -> ForecastRun:
     """A lazy forecast run over the trips fact and daily weather of a star schema."""
     return ForecastRun(tables["fact_trips"], tables["dim_weather"], test_year)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from transitlens import schemas
 from transitlens.functions.parsing import station_slug
 from transitlens.operators import (
-    cleaning, demand, forecast, gate_counts, quality, rejects, revisions, stations, stop_search, weather,
+    cleaning, demand, forecast, gate_counts, profile_clusters, quality, rejects, revisions, stations,
+    stop_search, weather,
 )
+from transitlens.plans import forecasting
 from transitlens.plans.forecasting import ForecastRun, cut_lineage, forecast_run
 from transitlens.plans.star import StarSchema
 from transitlens.sources.feeds import raw_feed_summary, read_raw_feeds
@@ -456,3 +458,32 @@ def station_match_candidates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     stations = star.typed_stops.where(F.col("location_type") == stop_search.STATION_TYPE)
     return stop_search.station_match_candidates(
         star.fact_station_flow, star.dim_station, stations.select(station_slug("station_name").alias("known")), cut_lineage)
+
+
+def next_month_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write and return the coming month's demand per transport mode."""
+    star = _star(spark, feeds_dir)
+    return _written(spark, feeds_dir, "models", "next_month_forecast",
+                    forecasting.next_month_forecast(star.fact_trips, star.dim_weather), schemas.NEXT_MONTH_FORECAST)
+
+
+def station_flow_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write the station forecasts of the test year and the metrics of their models; return the forecasts."""
+    star = _star(spark, feeds_dir)
+    flow = gate_counts.monthly_station_flow(star.current_gate_counts)
+    forecasts = _written(spark, feeds_dir, "models", "station_flow_forecast",
+                         forecasting.station_flow_forecast(flow, star.dim_weather), schemas.STATION_FLOW_FORECAST)
+    _written(spark, feeds_dir, "models", "station_model_metrics",
+             forecast.model_leaderboard(forecasts.withColumnRenamed("actual_flow", "actual_demand")), schemas.MODEL_METRICS)
+    return forecasts
+
+
+def station_profile_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stations grouped by when and in which direction people pass their gates."""
+    profiles = profile_clusters.station_profiles(_star(spark, feeds_dir).clean_station_counts)
+    return profile_clusters.cluster_profiles(cut_lineage(profiles))
+
+
+def ordered_preview(spark: SparkSession, feeds_dir: str, n: int = 5) -> DataFrame:
+    """The first and last days of the cleaned weather."""
+    return quality.ordered_preview(_star(spark, feeds_dir).clean_weather, schemas.CLEAN_WEATHER.names, n)

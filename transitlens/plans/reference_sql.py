@@ -600,6 +600,151 @@ FROM fact_station_flow GROUP BY year"""
 ]))
 
 
+# Current gate counts: every delivery with its key, then the latest row of each key.
+_COUNT_COLUMNS = ", ".join(f"{b}_{w}" for b in _BANDS for w in ("entries", "exits"))
+
+_CURRENT_COUNTS = f"""
+, gcm AS (
+  SELECT *, {_slug('station_name')} AS station_id FROM (
+    SELECT CAST(trunc(TRY_CAST(trim(year) AS DOUBLE)) AS INTEGER) AS year, TRY_CAST(trim(month) AS INTEGER) AS month,
+           {_trim('station')} AS station_name, gate, day_type,
+    {_GATE_COUNTS}, CAST(loaded_at AS TIMESTAMP) AS loaded_at
+    FROM gate_counts
+    WHERE isfinite(TRY_CAST(trim(year) AS DOUBLE))
+  ) g WHERE year BETWEEN 2020 AND 2025
+),
+current_gate_counts AS (
+  SELECT year, month, station_id, gate, day_type, {_COUNT_COLUMNS}, loaded_at,
+         count(*) OVER (PARTITION BY year, month, station_id, gate, day_type) AS delivery_count
+  FROM gcm
+  WHERE month BETWEEN 1 AND 12 AND station_id IS NOT NULL AND gate IS NOT NULL AND day_type IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY year, month, station_id, gate, day_type ORDER BY loaded_at DESC,
+    {_COUNT_COLUMNS.replace(',', ' DESC,')} DESC) = 1
+)
+"""
+
+CURRENT_GATE_COUNTS_SQL = with_star(f"{_CURRENT_COUNTS} SELECT * FROM current_gate_counts")
+
+STATION_FLOW_ANOMALIES_SQL = with_star(f"""{_CURRENT_COUNTS}
+, monthly_flow AS (
+  SELECT station_id, make_date(year, month, 1) AS year_month, sum(total_entries + total_exits) AS flow
+  FROM current_gate_counts GROUP BY 1, 2
+),
+past AS (
+  SELECT *, count(*) OVER w AS n, min(flow) OVER w AS lowest, max(flow) OVER w AS highest,
+         avg(flow) OVER w AS usual_flow, stddev_samp(flow) OVER w AS spread
+  FROM monthly_flow
+  WINDOW w AS (PARTITION BY station_id ORDER BY year_month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+)
+SELECT station_id, year_month, flow, usual_flow,
+       CASE WHEN lowest < highest THEN (flow - usual_flow) / spread END AS deviation
+FROM past
+WHERE n = 12 AND abs(flow - usual_flow) > CASE WHEN lowest < highest THEN 3 * spread ELSE 0 END""")
+
+_DELIVERED_TRIPS = f"""
+, delivered AS (
+  SELECT ym AS year_month, year(ym) AS year, line, lower({_trim('card_type')}) AS card, lower({_trim('travel_mode')}) AS mode,
+         loaded_at, COALESCE(CAST(NULLIF(trim(replace(trip, ',', '')), '') AS DOUBLE), 0) AS trips, row_number() OVER () AS row
+  FROM (SELECT CAST(try_strptime(year_month, '%b-%Y') AS DATE) AS ym, * FROM trip_counts) t
+  WHERE ym BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+)
+"""
+
+DEMAND_REVISIONS_SQL = with_star(f"""{_DELIVERED_TRIPS}
+, versions AS (
+  SELECT *, CASE WHEN line IS NULL THEN row END AS own,
+         row_number() OVER (PARTITION BY year_month, line, card, mode, CASE WHEN line IS NULL THEN row END
+                            ORDER BY loaded_at, trips DESC) AS from_first,
+         row_number() OVER (PARTITION BY year_month, line, card, mode, CASE WHEN line IS NULL THEN row END
+                            ORDER BY loaded_at DESC, trips DESC) AS from_last
+  FROM delivered
+),
+figures AS (
+  SELECT year_month, sum(trips) FILTER (WHERE from_first = 1) AS first_value,
+         sum(trips) FILTER (WHERE from_last = 1) AS current_value
+  FROM versions GROUP BY year_month, line, card, mode, own
+),
+months AS (
+  SELECT year_month, count(*) AS figure_count, count(*) FILTER (WHERE first_value <> current_value) AS revised_count,
+         sum(first_value) AS first_trips, sum(current_value) AS current_trips
+  FROM figures GROUP BY 1
+)
+SELECT m.*, d.delivered_trips,
+       CASE WHEN first_trips <> 0 THEN 100 * (current_trips - first_trips) / first_trips END AS revision_pct
+FROM months m JOIN (SELECT year_month, sum(trips) AS delivered_trips FROM delivered GROUP BY 1) d USING (year_month)""")
+
+OPERATOR_DEMAND_SQL = with_star(f"""{_DELIVERED_TRIPS}
+, owners AS (
+  SELECT {_trim('route_short_name')} AS line, CASE WHEN count(DISTINCT agency_id) > 1 THEN 'Multiple' ELSE min(agency_id) END AS agency_id
+  FROM gtfs_routes WHERE route_short_name IS NOT NULL AND agency_id IS NOT NULL GROUP BY 1
+)
+SELECT CAST(year AS INTEGER) AS year, COALESCE(agency_id, 'Unmatched / Unknown') AS agency_id,
+       count(DISTINCT {_trim('d.line')}) AS line_count, sum(trips) AS total_trips
+FROM delivered d LEFT JOIN owners o ON o.line = {_trim('d.line')} GROUP BY 1, 2""")
+
+
+def _rejects(feed: str, value: str, unreadable: str, in_range: str) -> str:
+    return f"""SELECT '{feed}' AS feed, CASE WHEN {unreadable} THEN 'unreadable' ELSE 'out of range' END AS reason,
+       count(*) AS rejected_rows
+FROM (SELECT {value} FROM {feed}) v WHERE {unreadable} OR NOT ({in_range}) GROUP BY 1, 2"""
+
+
+_IN_PERIOD = "day BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'"
+
+CLEANING_REJECTS_SQL = with_star(_union([
+    _rejects("trip_counts", "CAST(try_strptime(year_month, '%b-%Y') AS DATE) AS day", "day IS NULL", _IN_PERIOD),
+    _rejects("gate_counts", "trunc(TRY_CAST(trim(year) AS DOUBLE)) AS year", "year IS NULL", "year BETWEEN 2020 AND 2025"),
+    _rejects("gtfs_stops", "TRY_CAST(trim(stop_lat) AS DOUBLE) AS lat, TRY_CAST(trim(stop_lon) AS DOUBLE) AS lon",
+             "lat IS NULL OR lon IS NULL", "lat BETWEEN -38 AND -28 AND lon BETWEEN 140 AND 154"),
+    *[_rejects(feed, f"{_date_parts()} AS day", "day IS NULL", _IN_PERIOD)
+      for feed in ("rain_daily", "temp_max_daily", "temp_min_daily")],
+])) + f"""
+UNION ALL
+SELECT 'holiday_list', CASE WHEN date IS NULL THEN 'unreadable' ELSE 'out of range' END, count(*)
+FROM hol WHERE date IS NULL OR NOT ({_IN_PERIOD.replace('day', 'date')}) GROUP BY 1, 2"""
+
+# All pairs, which the Spark jobs avoid.
+STATION_INTERCHANGES_SQL = with_star("""
+, typed AS (
+  SELECT DISTINCT stop_id, s.station_name, s.lat, s.lon, g.location_type, g.parent_station
+  FROM stops s JOIN gtfs_stops g USING (stop_id) WHERE s.lat BETWEEN -38 AND -28 AND s.lon BETWEEN 140 AND 154
+),
+pairs AS (
+  SELECT a.stop_id, a.station_name, b.stop_id AS other, 2 * 6371000 * asin(least(1.0, sqrt(
+           pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance
+  FROM typed a LEFT JOIN typed b ON b.parent_station IS NULL AND b.location_type IS DISTINCT FROM '1'
+  WHERE a.location_type = '1'
+)
+SELECT stop_id, station_name, count(other) FILTER (WHERE distance <= 400) AS nearby_stops,
+       min(distance) FILTER (WHERE distance <= 400) AS nearest_stop_m
+FROM pairs GROUP BY 1, 2""")
+
+STATION_MATCH_CANDIDATES_SQL = with_star("""
+, missing AS (
+  SELECT station_id, sum(total_flow) AS total_flow FROM fact_station_flow
+  WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM dim_station WHERE station_id IS NOT NULL)
+  GROUP BY 1
+),
+candidates AS (
+  SELECT DISTINCT d.station_id AS candidate_id FROM dim_station d JOIN gtfs_stops g ON g.stop_id = d.station_id_gtfs
+  WHERE g.location_type = '1'
+)
+SELECT station_id, candidate_id, CAST(levenshtein(station_id, candidate_id) AS INTEGER) AS edit_distance, total_flow
+FROM missing LEFT JOIN candidates ON TRUE
+QUALIFY edit_distance IS NOT DISTINCT FROM min(edit_distance) OVER (PARTITION BY station_id)""")
+
+_WEATHER_ORDER = ("date", "rainfall_mm", "max_temp", "min_temp", "is_rainy", "weather_category", "rainfall_quality",
+                  "max_temp_quality", "min_temp_quality")
+_FORWARD = ", ".join(f"{c} ASC NULLS LAST" for c in _WEATHER_ORDER)
+
+ORDERED_PREVIEW_SQL = with_star(f"""
+, placed AS (SELECT *, row_number() OVER (ORDER BY {_FORWARD}) AS place, count(*) OVER () AS n FROM clean_weather)
+SELECT 'first' AS part, CAST(place AS INTEGER) AS position, {", ".join(_WEATHER_ORDER)} FROM placed WHERE place <= 5
+UNION ALL
+SELECT 'last', CAST(place - greatest(n - 5, 0) AS INTEGER), {", ".join(_WEATHER_ORDER)} FROM placed WHERE place > n - 5""")
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -664,4 +809,12 @@ def reference_queries() -> dict[str, str]:
         "star_schema_load": STAR_SCHEMA_LISTING_SQL,
         "catalog_publish": CATALOG_LISTING_SQL,
         "clean_layer_export": CLEAN_LAYER_LISTING_SQL,
+        "current_gate_counts": CURRENT_GATE_COUNTS_SQL,
+        "station_flow_anomalies": STATION_FLOW_ANOMALIES_SQL,
+        "demand_revisions": DEMAND_REVISIONS_SQL,
+        "operator_demand": OPERATOR_DEMAND_SQL,
+        "cleaning_rejects": CLEANING_REJECTS_SQL,
+        "station_interchanges": STATION_INTERCHANGES_SQL,
+        "station_match_candidates": STATION_MATCH_CANDIDATES_SQL,
+        "ordered_preview": ORDERED_PREVIEW_SQL,
     }

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens import config as C
@@ -28,6 +29,10 @@ from transitlens.schemas import (
 from transitlens.sources.layers import load_star_schema, read_table, run_root, table_listing, write_table
 
 
+# Table that lists what the final layer holds; written last, so it marks a layer that is complete.
+CONTENTS = "layer_contents"
+
+
 def final_dir(spark: SparkSession, feeds_dir: str, output_dir: str | None = None) -> str:
     return f"{run_root(spark, feeds_dir, output_dir)}/final"
 
@@ -44,6 +49,8 @@ def build_star_schema(spark: SparkSession, feeds_dir: str, output_dir: str | Non
     star = StarSchema(spark, feeds_dir)
     for name, df in star.tables().items():
         write_table(df, f"{target}/{name}", STAR_TABLES[name], fmt)
+    contents = spark.createDataFrame([(name,) for name in STAR_TABLES], "table_name string")
+    write_table(contents, f"{target}/{CONTENTS}")
     return target
 
 
@@ -54,8 +61,16 @@ def star_schema_build(spark: SparkSession, feeds_dir: str, output_dir: str | Non
 
 
 def star_schema_load(spark: SparkSession, feeds_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the final layer, then load it back with declared types and list what was loaded."""
-    target = build_star_schema(spark, feeds_dir, output_dir)
+    """Load the final layer with declared types and list what was loaded.
+
+    A layer that was never built as a whole is built first. Otherwise a missing table fails the
+    job with its name.
+    """
+    target = final_dir(spark, feeds_dir, output_dir)
+    try:
+        spark.read.parquet(f"{target}/{CONTENTS}")
+    except AnalysisException:
+        build_star_schema(spark, feeds_dir, output_dir)
     return table_listing(spark, load_star_schema(spark, target))
 
 
