@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -32,6 +33,16 @@ def test_ids_and_text_equal_the_library(docs):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.n == len(ids)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    for row in docs.select("text", bpe.fingerprints(F.col("text"), WORDS).alias("found")).collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4").tobytes(), decoded.encode())]
+        assert tuple(row.found) == (len(ids), *digests)
+
+
+def test_text_ids_are_kept(spark):
+    named = spark.createDataFrame([("a1", "x y"), (None, "z")], "name string, text string")
+    assert {p.doc_id for p in packing.pack(named, F.col("name"), F.col("text"), WORDS, 1).collect()} == {"a1", None}
 
 
 def test_counts_equal_the_library(docs):
@@ -43,12 +54,14 @@ def test_counts_equal_the_library(docs):
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert token_counts.count_tokens(none, F.col("doc_id"), F.col("text"), PIECES).count() == 0
-    assert packing.pack(none, F.col("doc_id"), bpe.encode(F.col("text"), WORDS), 1).count() == 0
+    assert packing.pack(none, F.col("doc_id"), F.col("text"), WORDS, 1).count() == 0
 
 
-def test_pieces_hold_every_token_once(docs):
+@pytest.mark.parametrize("block", [100, packing.TOKENS_A_BLOCK])
+def test_pieces_hold_every_token_once(docs, monkeypatch, block):
+    monkeypatch.setattr(packing, "TOKENS_A_BLOCK", block)
     window = 64
-    pieces = packing.pack(docs, F.col("doc_id"), bpe.encode(F.col("text"), WORDS), 1, window).collect()
+    pieces = packing.pack(docs, F.col("doc_id"), F.col("text"), WORDS, 1, window).collect()
     encoder = bpe.load(WORDS)
     for i, text in enumerate(TEXTS):
         ids = encoder.encode(text) + np.array([1], "<u4").tobytes()

@@ -11,6 +11,7 @@ layout of token files for training.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import struct
@@ -27,7 +28,9 @@ from tokenizers import Tokenizer
 
 LONG_WORD = 200
 CACHED_WORDS = 500_000
-_NO_MERGE = 1 << 60
+_ID_BITS = 32
+_ID_MASK = (1 << _ID_BITS) - 1
+_NO_MERGE = 1 << 62
 
 
 class _Memo(dict):
@@ -65,8 +68,8 @@ class WordEndBpe:
         self._suffix = model["end_of_word_suffix"]
         self._vocab = vocab
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self._merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._ranks = {pair: rank for pair, (rank, _) in self._merges.items()}
+        # A pair's rank and what it merges into, in one number that sorts by rank.
+        self._ranks = {(vocab[a], vocab[b]): rank << _ID_BITS | vocab[a + b] for rank, (a, b) in enumerate(pairs)}
         self._added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._strings = {i: s for s, i in vocab.items()} | {i: s for s, i in self._added.items()}
         self._words = _Memo(self._encode_word)
@@ -101,11 +104,11 @@ class WordEndBpe:
         return struct.pack(f"<{len(parts)}I", *parts)
 
     def _merge_short(self, parts: list[int]) -> list[int]:
-        rank_of, merges = self._ranks.get, self._merges
+        rank_of = self._ranks.get
         ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < _NO_MERGE:
             i = ranks.index(lowest)
-            parts[i] = merges[parts[i], parts[i + 1]][1]
+            parts[i] = lowest & _ID_MASK
             del parts[i + 1], ranks[i]
             if i < len(ranks):
                 ranks[i] = rank_of((parts[i], parts[i + 1]), _NO_MERGE)
@@ -119,11 +122,11 @@ class WordEndBpe:
         heap = [(self._ranks[p], i, *p) for i, p in enumerate(zip(parts, parts[1:])) if p in self._ranks]
         heapq.heapify(heap)
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            rank, i, left, right = heapq.heappop(heap)
             j = after[i]
             if j < 0 or parts[i] != left or parts[j] != right:
                 continue
-            parts[i], parts[j] = self._merges[left, right][1], -1
+            parts[i], parts[j] = rank & _ID_MASK, -1
             after[i] = after[j]
             if after[j] >= 0:
                 before[after[j]] = i
@@ -166,6 +169,26 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     return decoded(F.coalesce(ids, F.lit(b"")))
 
 
+def fingerprints(text: Column, tokenizer_file: str) -> Column:
+    """Struct of n_tokens, ids_sha256 and decoded_sha256 of a text column; null counts as empty.
+
+    Ids and decoded text never leave the Python worker, so a task needs only one of these.
+    """
+
+    @pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def read_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = load(tokenizer_file)
+        sha256 = lambda data: hashlib.sha256(data).hexdigest()
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encoder.encode(text)
+                rows.append((len(ids) // 4, sha256(ids), sha256(encoder.decode(ids).encode())))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return read_back(F.coalesce(text, F.lit("")))
+
+
 def token_count(ids: Column) -> Column:
     """Number of ids in a packed id column."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -35,15 +35,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and fingerprints of every document's token ids and of their decoded text."""
-    path = tokenizer_file("word_bpe_49k.json")
-    ids = documents(spark, folder).select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    both = ids.withColumn("decoded", bpe.decode(F.col("ids"), path))
-    return both.select(
-        "doc_id",
-        bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    read_back = bpe.fingerprints(F.col("text"), tokenizer_file("word_bpe_49k.json"))
+    return documents(spark, folder).select("doc_id", read_back.alias("found")).select("doc_id", "found.*")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +48,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 2,048 tokens; one row per piece."""
-    ids = bpe.encode(F.col("text"), tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(documents(spark, folder), F.col("doc_id"), ids, END_OF_TEXT)
+    return packing.pack(documents(spark, folder), F.col("doc_id"), F.col("text"), tokenizer_file("word_bpe_49k.json"),
+                        END_OF_TEXT)
 
 
 def rated_documents(spark: SparkSession, folder: str) -> DataFrame:

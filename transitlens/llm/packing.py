@@ -6,8 +6,8 @@ columns are shallow combinations of lengths that fill a window, the unknowns say
 use each, and the target is the histogram of the rests. The rounded solution fills most windows
 without a further cut. Greedy packing then cuts what is left over to close every gap.
 
-A block is one Arrow batch of one partition, so packing needs no shuffle and its memory
-doesn't grow with the input. The last tokens of a block form windows whose lengths are powers
+A block is a run of documents of one partition with a bounded number of tokens, so packing needs
+no shuffle and its memory doesn't grow with the input. The last tokens of a block form windows whose lengths are powers
 of two, which need no padding.
 """
 
@@ -23,7 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.llm import bpe
+
 STEPS = 64
+TOKENS_A_BLOCK = 2_000_000
 PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -115,31 +118,46 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, i
     return windows
 
 
-def pack(docs: DataFrame, doc_id: Column, ids: Column, end_id: int, window: int = 2048) -> DataFrame:
-    """Pack packed token ids (see ``bpe.encode``) into windows; one row per piece.
+def pack(docs: DataFrame, doc_id: Column, text: Column, tokenizer_file: str, end_id: int, window: int = 2048) -> DataFrame:
+    """Encode all documents (see ``bpe``) and pack their ids into windows; one row per piece.
 
     ``end_id`` closes every document, so an empty or missing one still has one token. Other
-    columns are dropped. Repeated rows are packed once each; a null id stays null. Sequence ids
-    are unique and start in each partition at a multiple of 2**33.
+    columns are dropped. Repeated rows are packed once each; ids keep their type, and a null id
+    stays null. Documents are planned in blocks of ``TOKENS_A_BLOCK`` ids, however long they are.
+    Sequence ids are unique and start in each partition at a multiple of 2**33.
     """
     end = np.array([end_id], "<u4").tobytes()
+    names = [c.split()[0] for c in PIECES.split(", ")]
+
+    def placed(names_of: list[str | None], texts: list[bytes], sequence: int) -> pd.DataFrame:
+        rows = []
+        for pieces in plan_windows(np.array([len(x) // 4 for x in texts], np.int64), window):
+            offset = 0
+            for d, start, length in pieces:
+                crc = zlib.crc32(memoryview(texts[d])[4 * start:4 * (start + length)])
+                rows.append((names_of[d], start, length, crc, len(texts[d]) // 4, sequence, offset))
+                offset += length
+            sequence += 1
+        return pd.DataFrame(rows, columns=names)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = bpe.load(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 33
+        ids, texts, tokens = [], [], 0
         for batch in batches:
-            texts = [x + end for x in batch["ids"]]
-            windows = plan_windows(np.array([len(x) // 4 for x in texts], np.int64), window)
-            rows = []
-            for pieces in windows:
-                offset = 0
-                for d, start, length in pieces:
-                    crc = zlib.crc32(memoryview(texts[d])[4 * start:4 * (start + length)])
-                    rows.append((d, start, length, crc, len(texts[d]) // 4, sequence, offset))
-                    offset += length
-                sequence += 1
-            out = pd.DataFrame(rows, columns=["d", *(c.split()[0] for c in PIECES.split(", ")[1:])])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy()[out.pop("d").to_numpy(int)])
-            yield out
-
-    rows = docs.select(doc_id.cast("string").alias("doc_id"), F.coalesce(ids, F.lit(b"")).alias("ids"))
-    return rows.mapInPandas(packed, PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))
+            for name, text in zip(batch["doc_id"], batch["text"]):
+                ids.append(name)
+                texts.append(encoder.encode(text) + end)
+                tokens += len(texts[-1]) // 4
+                if tokens >= TOKENS_A_BLOCK:
+                    out = placed(ids, texts, sequence)
+                    sequence = int(out["sequence_id"].iloc[-1]) + 1
+                    yield out
+                    ids, texts, tokens = [], [], 0
+        if texts:
+            yield placed(ids, texts, sequence)
+
+    rows = docs.select(doc_id.alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    kind = rows.schema["doc_id"].dataType
+    return rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(packed, PIECES).withColumn(
+        "doc_id", F.col("doc_id").cast(kind))
