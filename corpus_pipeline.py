@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import bpe, jobs, near_duplicates, packing, personal_data, quality_classifier, quality_rules
+from transitlens.llm import jobs, near_duplicates, packing, personal_data, quality_classifier, quality_rules
 from transitlens.llm.staging import staged
 
 
@@ -47,9 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    ids = bpe.encode(F.col("text"), jobs.tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(docs, F.col("doc_id"), ids, jobs.END_OF_TEXT)
+    """Pack all documents into training sequences; a null or empty text is only its closing token."""
+    return packing.pack(docs, F.col("doc_id"), F.col("text"), jobs.tokenizer_file("word_bpe_49k.json"), jobs.END_OF_TEXT)
 
 
 STAGES = [

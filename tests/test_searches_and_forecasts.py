@@ -150,6 +150,20 @@ def test_next_month_follows_the_latest(spark):
         forecasting.next_month_forecast(trips.limit(0), weather)
 
 
+def test_backtest_never_looks_ahead(spark):
+    trips, weather, months = trips_and_weather(spark, 15)
+    got = {(r.year_month, r.transport_mode): r for r in forecasting.forecast_backtest(trips, weather, 2023).collect()}
+    # The autumn of 2022 only warms the series up, so no model knows the season of March.
+    assert {m for m, _ in got} == {dt.date(2023, 1, 1), dt.date(2023, 2, 1)}
+    later = F.col("year_month") >= F.lit(dt.date(2023, 2, 1))
+    changed = trips.withColumn("trip_count", F.when(later, 5.0).otherwise(F.col("trip_count")))
+    for r in forecasting.forecast_backtest(changed, weather, 2023).collect():
+        before = got[r.year_month, r.transport_mode]
+        assert r[3:] == before[3:] and (r.actual_demand == before.actual_demand) == (r.year_month.month < 2)
+    with pytest.raises(ValueError, match="can be tested"):
+        forecasting.forecast_backtest(trips, weather, 2030)
+
+
 def test_station_forecast_scores_every_test_row(spark):
     folder = feeds_dir("sf0.001")
     rows = jobs.station_flow_forecast(spark, folder).toPandas()

@@ -204,3 +204,29 @@ def canonical_mode_share_trend(fact_trips: DataFrame) -> DataFrame:
         .withColumn("mode_share_pct", guarded_ratio(F.col("total_trips") * 100.0, "year_total_trips", "positive", None))
         .orderBy(F.asc_nulls_last("year"), "transport_mode")
     )
+
+
+def seasonally_adjusted_demand(fact_trips: DataFrame) -> DataFrame:
+    """Monthly trips of every standard mode split into trend and season.
+
+    The trend is a centred twelve-month mean, with half weight for the two outer months, and needs
+    a row in all thirteen. A calendar month's factor is its mean ratio to the trend, scaled so that the
+    twelve factors of a mode average 1; a mode that lacks one of them has none.
+    """
+    months = fact_trips.groupBy("year_month", canonical_mode("transport_mode").alias("transport_mode")).agg(
+        F.sum(F.coalesce(_TRIPS, F.lit(0.0))).alias("total_trips"))
+    number = F.year("year_month") * 12 + F.month("year_month")
+    near = Window.partitionBy("transport_mode").orderBy("number").rangeBetween(-6, 6)
+    outer = [F.sum("total_trips").over(near.rangeBetween(i, i)) for i in (-6, 6)]
+    trend = F.when(F.count("total_trips").over(near) == 13, (F.sum("total_trips").over(near) - (outer[0] + outer[1]) / 2) / 12)
+    months = months.withColumn("number", number).withColumn("trend_trips", trend).withColumn("month", F.month("year_month"))
+    ratio = F.when(F.col("trend_trips") > 0, F.col("total_trips") / F.col("trend_trips"))
+    factors = months.groupBy("transport_mode", "month").agg(F.avg(ratio).alias("ratio"))
+    mode = Window.partitionBy("transport_mode")
+    whole = (F.count("ratio").over(mode) == 12) & (F.avg("ratio").over(mode) > 0)
+    factors = factors.select("transport_mode", "month",
+                             F.when(whole, F.col("ratio") / F.avg("ratio").over(mode)).alias("seasonal_factor"))
+    adjusted = F.when(F.col("seasonal_factor") != 0, F.col("total_trips") / F.col("seasonal_factor"))
+    return months.join(factors, ["transport_mode", "month"]).select(
+        "year_month", "transport_mode", "total_trips", "trend_trips", "seasonal_factor",
+        adjusted.alias("adjusted_trips")).orderBy("year_month", "transport_mode")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitlens import config as C
 from transitlens.functions.labels import guarded_ratio, pressure_category
+from transitlens.functions.parsing import station_slug, strip_ws
 
 
 def _name_last() -> Column:
@@ -305,3 +306,24 @@ def time_band_flow(fact_station_flow: DataFrame) -> DataFrame:
         .orderBy(F.asc_nulls_last("year"), "band_order")
         .drop("band_order")
     )
+
+
+def step_free_access(fact_station_flow: DataFrame, stops: DataFrame) -> DataFrame:
+    """Flow of every counted station with its platforms, and how many of them are step-free or unknown.
+
+    A platform without a statement of its own takes that of its station. Timetable stations of the
+    same name count together, and stations without one keep their row with no platforms.
+    """
+    stated = lambda c: F.when(F.col(c).isin("1", "2"), F.col(c))
+    stations = stops.where("location_type = '1'").select(
+        F.col("stop_id").alias("parent_station"), station_slug(strip_ws("stop_name")).alias("station_id"),
+        stated("wheelchair_boarding").alias("station_access"))
+    platforms = stops.where("coalesce(location_type, '0') = '0'").select("parent_station", stated("wheelchair_boarding").alias("own"))
+    access = F.coalesce("own", "station_access")
+    counted = platforms.join(stations, "parent_station").groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("platform_count"), F.count_if(access == "1").alias("step_free_platforms"),
+        F.count_if(access.isNull()).alias("unknown_platforms"))
+    flow = fact_station_flow.where("station_id is not null").groupBy("station_id").agg(F.sum("total_flow").alias("total_flow"))
+    numbers = ["platform_count", "step_free_platforms", "unknown_platforms"]
+    return flow.join(counted, "station_id", "left").fillna(0, numbers).select("station_id", "total_flow", *numbers).orderBy(
+        F.desc("total_flow"), "station_id")

@@ -6,10 +6,11 @@ executor must not force the whole star schema to be recomputed.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from transitlens import config as C
 from transitlens.operators import forecast, models, weather
 from transitlens.schemas import (
-    FEATURE_IMPORTANCE, FORECAST_RESULTS, MODEL_METRICS, NEXT_MONTH_FORECAST, STATION_FLOW_FORECAST,
+    FEATURE_IMPORTANCE, FORECAST_BACKTEST, FORECAST_RESULTS, MODEL_METRICS, NEXT_MONTH_FORECAST, STATION_FLOW_FORECAST,
 )
 from transitlens.sources.layers import output_root, table_listing, write_table
 
@@ -167,6 +168,33 @@ def next_month_forecast(fact_trips: DataFrame, dim_weather: DataFrame) -> DataFr
     return scored.withColumn("baseline_prediction", F.col("lag_1_demand")).select(*NEXT_MONTH_FORECAST.names)
 
 
+def forecast_backtest(fact_trips: DataFrame, dim_weather: DataFrame, test_year: int = C.TEST_YEAR) -> DataFrame:
+    """Next-month forecasts for every month of ``test_year``, each from what was known before it.
+
+    A month is tested if the month before it has rows. Both models are refitted for each, at most
+    twelve times. Rows whose mode or season the training rows lack are left out.
+    """
+    monthly = cut_lineage(weather.monthly_weather(dim_weather))
+    dataset = cut_lineage(forecast.forecast_dataset(fact_trips, monthly, ordered=False))
+    present = {row[0] for row in dataset.select("year_month").distinct().collect()}
+    earlier = lambda month: dt.date(month.year - (month.month == 1), (month.month - 2) % 12 + 1, 1)
+    tested = sorted(m for m in present if m.year == test_year and earlier(m) in present)
+    if not tested:
+        raise ValueError(f"no month of {test_year} can be tested: none follows a month with trips")
+    results = []
+    for month in tested:
+        known = monthly.where(F.make_date("year", "month", F.lit(1)) < F.lit(month))
+        history, coming = forecast.next_month_features(dataset.where(F.col("year_month") < F.lit(month)), known)
+        history = cut_lineage(history)
+        for column in forecast.CATEGORICAL_FEATURES:
+            coming = coming.join(F.broadcast(history.select(column).distinct()), column, "left_semi")
+        actual = dataset.where(F.col("year_month") == F.lit(month)).select("transport_mode", F.col(forecast.TARGET).alias("actual_demand"))
+        scored = _predicted(history, coming, "transport_mode", forecast.CATEGORICAL_FEATURES)
+        results.append(scored.join(actual, "transport_mode").withColumn("baseline_prediction", F.col("lag_1_demand"))
+                       .select(*FORECAST_BACKTEST.names))
+    return reduce(DataFrame.unionByName, results)
+
+
 def station_flow_forecast(monthly_flow: DataFrame, dim_weather: DataFrame, test_year: int = C.TEST_YEAR) -> DataFrame:
     """Flow of every station and month of the test year next to its three predictions.
 

@@ -487,3 +487,29 @@ def station_profile_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def ordered_preview(spark: SparkSession, feeds_dir: str, n: int = 5) -> DataFrame:
     """The first and last days of the cleaned weather."""
     return quality.ordered_preview(_star(spark, feeds_dir).clean_weather, schemas.CLEAN_WEATHER.names, n)
+
+
+def forecast_backtest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write the replayed next-month forecasts of the test year and their metrics; return the forecasts."""
+    star = _star(spark, feeds_dir)
+    results = _written(spark, feeds_dir, "models", "forecast_backtest",
+                       forecasting.forecast_backtest(star.fact_trips, star.dim_weather), schemas.FORECAST_BACKTEST)
+    _written(spark, feeds_dir, "models", "backtest_metrics", forecast.model_leaderboard(results), schemas.MODEL_METRICS)
+    return results
+
+
+def seasonally_adjusted_demand(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Trend, season and adjusted trips of every standard mode."""
+    return demand.seasonally_adjusted_demand(_star(spark, feeds_dir).fact_trips)
+
+
+def step_free_access(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Flow of every station with the number of its step-free platforms."""
+    star = _star(spark, feeds_dir)
+    return stations.step_free_access(star.fact_station_flow, star.feed("gtfs_stops"))
+
+
+def train_trips_vs_gate_entries(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly train trips against the entries at station gates."""
+    star = _star(spark, feeds_dir)
+    return revisions.train_trips_vs_gate_entries(star.trip_deliveries, star.current_gate_counts)

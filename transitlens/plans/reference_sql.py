@@ -745,6 +745,54 @@ UNION ALL
 SELECT 'last', CAST(place - greatest(n - 5, 0) AS INTEGER), {", ".join(_WEATHER_ORDER)} FROM placed WHERE place > n - 5""")
 
 
+# Seasonal adjustment by self joins on the month's number.
+SEASONALLY_ADJUSTED_DEMAND_SQL = with_star(f"""
+, months AS (
+  SELECT year_month, {_canonical('transport_mode')} AS transport_mode, year * 12 + month AS number, month,
+         sum(COALESCE(trip_count, 0)) AS total_trips
+  FROM fact_trips GROUP BY ALL
+),
+trends AS (
+  SELECT a.transport_mode, a.number, sum(b.total_trips * CASE WHEN abs(a.number - b.number) = 6 THEN 0.5 ELSE 1 END) / 12 AS trend_trips
+  FROM months a JOIN months b ON a.transport_mode = b.transport_mode AND abs(a.number - b.number) <= 6
+  GROUP BY 1, 2 HAVING count(*) = 13
+),
+ratios AS (
+  SELECT transport_mode, month, avg(total_trips / trend_trips) AS ratio FROM months JOIN trends USING (transport_mode, number)
+  WHERE trend_trips > 0 GROUP BY 1, 2
+),
+means AS (SELECT transport_mode, avg(ratio) AS mean FROM ratios GROUP BY 1 HAVING count(*) = 12 AND avg(ratio) > 0)
+SELECT year_month, transport_mode, total_trips, trend_trips, ratio / mean AS seasonal_factor,
+       CASE WHEN ratio / mean <> 0 THEN total_trips / (ratio / mean) END AS adjusted_trips
+FROM months LEFT JOIN trends USING (transport_mode, number) LEFT JOIN means USING (transport_mode)
+LEFT JOIN ratios USING (transport_mode, month)""")
+
+STEP_FREE_ACCESS_SQL = with_star(f"""
+, platforms AS (
+  SELECT {_slug(_trim('s.stop_name'))} AS station_id,
+         CASE WHEN p.wheelchair_boarding IN ('1', '2') THEN p.wheelchair_boarding ELSE s.wheelchair_boarding END AS access
+  FROM gtfs_stops s JOIN gtfs_stops p ON p.parent_station = s.stop_id
+  WHERE s.location_type = '1' AND (p.location_type = '0' OR p.location_type IS NULL)
+)
+SELECT f.station_id, f.total_flow, count(p.station_id) AS platform_count, count(*) FILTER (WHERE access = '1') AS step_free_platforms,
+       count(p.station_id) FILTER (WHERE access IS NULL OR access NOT IN ('1', '2')) AS unknown_platforms
+FROM (SELECT station_id, sum(total_flow) AS total_flow FROM fact_station_flow WHERE station_id IS NOT NULL GROUP BY 1) f
+LEFT JOIN platforms p USING (station_id) GROUP BY 1, 2""")
+
+TRAIN_TRIPS_VS_GATE_ENTRIES_SQL = with_star(f"""{_DELIVERED_TRIPS}{_CURRENT_COUNTS}
+, figures AS (
+  SELECT * FROM delivered WHERE mode = 'train'
+  QUALIFY line IS NULL OR row_number() OVER (PARTITION BY year_month, line, card ORDER BY loaded_at DESC, trips DESC) = 1
+),
+trips AS (SELECT year_month, sum(trips) AS train_trips FROM figures GROUP BY 1),
+entries AS (SELECT make_date(year, month, 1) AS year_month, sum(total_entries) AS gate_entries FROM current_gate_counts GROUP BY 1),
+ratios AS (
+  SELECT year_month, train_trips, gate_entries, CASE WHEN train_trips <> 0 THEN gate_entries / train_trips END AS entries_per_trip
+  FROM trips FULL JOIN entries USING (year_month)
+)
+SELECT *, 100 * (entries_per_trip / NULLIF((SELECT median(entries_per_trip) FROM ratios), 0) - 1) AS deviation_pct FROM ratios""")
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -817,4 +865,7 @@ def reference_queries() -> dict[str, str]:
         "station_interchanges": STATION_INTERCHANGES_SQL,
         "station_match_candidates": STATION_MATCH_CANDIDATES_SQL,
         "ordered_preview": ORDERED_PREVIEW_SQL,
+        "seasonally_adjusted_demand": SEASONALLY_ADJUSTED_DEMAND_SQL,
+        "step_free_access": STEP_FREE_ACCESS_SQL,
+        "train_trips_vs_gate_entries": TRAIN_TRIPS_VS_GATE_ENTRIES_SQL,
     }

@@ -144,6 +144,7 @@ FORECAST_RESULTS = _ddl(
 )
 _PREDICTIONS = "baseline_prediction double, linear_regression_prediction double, random_forest_prediction double"
 NEXT_MONTH_FORECAST = _ddl("year_month date, transport_mode string, " + _PREDICTIONS)
+FORECAST_BACKTEST = _ddl("year_month date, transport_mode string, actual_demand double, " + _PREDICTIONS)
 STATION_FLOW_FORECAST = _ddl("year_month date, station_id string, actual_flow double, " + _PREDICTIONS)
 MODEL_METRICS = _ddl("model string, MAE double, RMSE double, Adjusted_MAPE double, WMAPE double, R2 double")
 FEATURE_IMPORTANCE = _ddl("feature string, importance double")
