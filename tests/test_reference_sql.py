@@ -14,7 +14,7 @@ import math
 import duckdb
 import pytest
 
-from transitlens.plans import jobs, workflows
+from transitlens.plans import jobs, refresh, workflows
 from transitlens.plans.reference_sql import reference_queries
 from transitlens.streaming import current_counts, totals
 
@@ -24,7 +24,7 @@ DATASETS = ("sf0.001", "odd")
 
 
 def _job(name):
-    for module in (jobs, workflows, totals, current_counts):
+    for module in (jobs, workflows, refresh, totals, current_counts):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from transitlens.plans import workflows
+from transitlens.operators import demand, stations
+from transitlens.plans import refresh, workflows
 from transitlens.plans.reports import REPORT_NAMES, named_report
 from transitlens.plans.star import LoadedStar, StarSchema
 from transitlens.schemas import STAR_TABLES
@@ -104,6 +105,36 @@ def test_ordered_preview_head_and_tail(spark):
         assert got == [(part, i, *row) for part, part_rows in parts.items() for i, row in enumerate(part_rows, 1)]
 
 
+def test_refresh_brings_all_four_tables_up_to_date(spark, tmp_path, monkeypatch):
+    folder, out = feeds_dir("odd"), str(tmp_path / "made")
+    star = StarSchema(spark, folder)
+    tables = {"fact_trips": star.fact_trips, "fact_station_flow": star.fact_station_flow,
+              "demand_overview": demand.demand_overview(star.fact_trips),
+              "station_mart": stations.station_mart(star.fact_station_flow, stations.station_locations(star.dim_station))}
+
+    def same():
+        for name, want in tables.items():
+            got = spark.read.parquet(f"{out}/refreshed/{name}").select(want.columns)
+            # Sums of doubles depend on their order in the last digits.
+            shown = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+            if not (_multiset(shown(got)).exceptAll(_multiset(shown(want))).isEmpty() and got.count() == want.count()):
+                return False
+        return True
+
+    # Stopped before the second fact: the next run finishes the work.
+    mart = refresh.stations.station_mart
+    monkeypatch.setattr(refresh.stations, "station_mart", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh.dashboard_refresh(spark, folder, output_dir=out)
+    monkeypatch.setattr(refresh.stations, "station_mart", mart)
+    first = refresh.dashboard_refresh(spark, folder, output_dir=out).collect()
+    assert same()
+    untouched = os.path.getmtime(f"{out}/refreshed/fact_trips/period=2020-02")
+    assert "2020-02" not in {r.period for r in first}
+    assert refresh.dashboard_refresh(spark, folder, output_dir=out).collect() == first and same()
+    assert os.path.getmtime(f"{out}/refreshed/fact_trips/period=2020-02") == untouched
+
+
 def test_load_names_a_missing_table(spark, tmp_path):
     folder = feeds_dir("sf0.001")
     out = str(tmp_path / "made")

@@ -17,6 +17,9 @@ PERIOD_END = _dt.date(2025, 12, 31)
 # Year whose rows are held out to score the demand forecasts.
 TEST_YEAR = 2025
 
+# Rows loaded from this time on are the delivery that a refresh brings in.
+DELIVERY_START = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
+
 # Report sizes.
 TOP_STATIONS_K = 20
 TOP_BOTTLENECK_K = 10

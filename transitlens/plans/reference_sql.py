@@ -745,6 +745,18 @@ UNION ALL
 SELECT 'last', CAST(place - greatest(n - 5, 0) AS INTEGER), {", ".join(_WEATHER_ORDER)} FROM placed WHERE place > n - 5""")
 
 
+
+def _refreshed(table: str, period: str, rows: str, total: str) -> str:
+    return f"""SELECT '{table}' AS table_name, {period} AS period, count(*) FILTER (WHERE NOT late) AS rows_before,
+       count(*) AS rows_after, COALESCE(sum({total}) FILTER (WHERE NOT late), 0) AS total_before, sum({total}) AS total_after
+FROM (SELECT *, loaded_at >= TIMESTAMP '2025-07-01' AS late FROM {rows}) t GROUP BY 2 HAVING bool_or(late)"""
+
+
+DASHBOARD_REFRESH_SQL = with_star(_DELIVERED_TRIPS + _CURRENT_COUNTS + _union([
+    _refreshed("fact_trips", "strftime(year_month, '%Y-%m')", "delivered", "trips"),
+    _refreshed("fact_station_flow", "CAST(year AS VARCHAR)", "gcm", "total_entries + total_exits"),
+]))
+
 # Seasonal adjustment by self joins on the month's number.
 SEASONALLY_ADJUSTED_DEMAND_SQL = with_star(f"""
 , months AS (
@@ -865,6 +877,7 @@ def reference_queries() -> dict[str, str]:
         "station_interchanges": STATION_INTERCHANGES_SQL,
         "station_match_candidates": STATION_MATCH_CANDIDATES_SQL,
         "ordered_preview": ORDERED_PREVIEW_SQL,
+        "dashboard_refresh": DASHBOARD_REFRESH_SQL,
         "seasonally_adjusted_demand": SEASONALLY_ADJUSTED_DEMAND_SQL,
         "step_free_access": STEP_FREE_ACCESS_SQL,
         "train_trips_vs_gate_entries": TRAIN_TRIPS_VS_GATE_ENTRIES_SQL,

@@ -137,6 +137,10 @@ CURRENT_GATE_COUNTS = _ddl(
     "total_entries double, total_exits double, loaded_at timestamp, delivery_count bigint"
 )
 
+REFRESHED_PERIODS = _ddl(
+    "table_name string, period string, rows_before bigint, rows_after bigint, total_before double, total_after double"
+)
+
 FORECAST_RESULTS = _ddl(
     "year_month date, month_id string, transport_mode string, actual_demand double, "
     "baseline_prediction double, linear_regression_prediction double, random_forest_prediction double, "

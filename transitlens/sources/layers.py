@@ -66,6 +66,18 @@ def run_root(spark: SparkSession, feeds_dir: str, output_dir: str | None = None)
     return f"{output_root(spark)}/{tail}-{digest}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """A path and its file system, wherever it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in Spark's storage."""
+    place, files = file_system(spark, path)
+    return files.exists(place)
+
+
 def write_table(df: DataFrame, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> str:
     """Replace the table at ``path`` with ``df`` (conformed to ``schema`` when given)."""
     out = conform(df, schema) if schema is not None else df

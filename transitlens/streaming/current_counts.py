@@ -18,23 +18,12 @@ from pyspark.sql import functions as F
 from transitlens.operators import gate_counts
 from transitlens.schemas import CURRENT_GATE_COUNTS, RAW_FEEDS
 from transitlens.sources.feeds import require_columns
-from transitlens.sources.layers import run_root
+from transitlens.sources.layers import exists, file_system, run_root
 from transitlens.streaming.totals import checkpoint_location, read_feed_stream
 
 MONTH = ["year", "month"]
 
 
-def _file(spark: SparkSession, path: str):
-    """A path and its file system, wherever the output lies."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    place, files = _file(spark, path)
-    return files.exists(place)
-
-
 def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURRENT_GATE_COUNTS).parquet(path).select(*CURRENT_GATE_COUNTS.names)
 
@@ -43,7 +32,7 @@ def merge_changes(changed: DataFrame, batch_id: int, table: str) -> None:
     """Put the changed keys of one batch into the table, replacing their earlier rows."""
     spark = changed.sparkSession
     aside, changes = f"{table}_pending/{batch_id}", f"{table}_pending/{batch_id}_changes"
-    own = not _exists(spark, f"{aside}/_SUCCESS")
+    own = not exists(spark, f"{aside}/_SUCCESS")
     if own:
         changed.write.mode("overwrite").parquet(changes)  # a batch should be computed only once
         changed = _read(spark, changes)
@@ -58,7 +47,7 @@ def merge_changes(changed: DataFrame, batch_id: int, table: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*MONTH).parquet(table))
     if own:
         for path in (aside, changes):
-            place, files = _file(spark, path)
+            place, files = file_system(spark, path)
             files.delete(place, True)
 
 
@@ -70,7 +59,7 @@ def current_gate_counts(spark: SparkSession, feeds_dir: str, output_dir: str | N
     """
     root = run_root(spark, feeds_dir, output_dir)
     table, aside = f"{root}/streams/current_gate_counts", f"{root}/streams/unmatched_gate_counts"
-    if not _exists(spark, table):
+    if not exists(spark, table):
         spark.createDataFrame([], CURRENT_GATE_COUNTS).write.mode("ignore").parquet(table)
     feed = read_feed_stream(spark, feeds_dir, "gate_counts", max_files_per_trigger)
     rows = gate_counts.deliveries(require_columns(feed, "gate_counts", RAW_FEEDS["gate_counts"].names))
