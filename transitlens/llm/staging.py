@@ -2,7 +2,7 @@
 
 Long jobs write what several later steps read, so that a lost executor costs only its own
 tasks and nothing is computed twice. The folder is ``spark.checkpoint.dir``; where a session
-has none, the SQL warehouse takes its place.
+has none, the library's output folder takes its place, which on a cluster must be shared too.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlens.sources.layers import output_root
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared scratch folder of the session."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    return (folder or output_root(spark)).rstrip("/")
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
