@@ -8,16 +8,22 @@ can be repeated alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import jobs, near_duplicates, packing, personal_data, quality_classifier, quality_rules
+from transitlens.llm import bpe, jobs, near_duplicates, packing, personal_data, quality_classifier, quality_rules
 from transitlens.llm.staging import staged
 
 
+def _bundled(docs: DataFrame) -> Column:
+    """All columns of a document as one, so that no column added beside it can clash with them."""
+    return F.struct(*[docs[c] for c in docs.columns]).alias("document")
+
+
 def follow_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality_rules.rate(docs).where("kept").select(docs.columns)
+    """Drop documents that fail the quality rules; null and empty texts have no words and fail."""
+    rows = docs.select(_bundled(docs), "text", "lang")
+    return quality_rules.rate(rows).where("kept").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,19 +37,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates; null and empty texts are one class."""
     # Written once, because a second reading may split the files otherwise and number other rows.
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    others = near_duplicates.near_duplicates(rows, F.col("_row"), F.col("text")).where("not is_first")
-    return rows.join(others.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    rows = staged(docs.select(_bundled(docs), F.monotonically_increasing_id().alias("row")), "numbered")
+    others = near_duplicates.near_duplicates(rows, F.col("row"), F.col("document.text")).where("not is_first")
+    return rows.join(others.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind in brackets; null texts stay null."""
+    """Replace personal data by its kind in brackets; null texts stay null.
+
+    The length in ``n_chars`` follows the text if there is such a column.
+    """
     field = personal_data.learn(docs, F.col("text"))
     text = personal_data.redact(F.coalesce("text", F.lit("")), personal_data.find(F.col("text"), field))
     redacted = docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,3 +77,28 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, folder), name)
     return docs
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, tokens and rejected share per language and source, before and after each filtering stage.
+
+    ``rejected_share`` is the share of the group's documents that the stage removed; it is null for
+    the input and where the stage got none.
+    """
+    docs = jobs.documents(spark, folder)
+    tokens = bpe.token_count(bpe.encode(F.col("text"), jobs.tokenizer_file("word_bpe_49k.json")))
+    names, counts = ["input", *(name for name, _ in STAGES[:-1])], None
+    for place, name in enumerate(names):
+        if place:
+            docs = staged(STAGES[place - 1][1](spark, docs, folder), name)
+        sizes = docs.select("lang", "source", tokens.alias("tokens")).groupBy("lang", "source").agg(
+            F.count(F.lit(1)).alias("documents"), F.sum("tokens").alias("tokens"))
+        sizes = staged(sizes.withColumn("place", F.lit(place)), "stage-sizes")
+        counts = sizes if counts is None else counts.unionByName(sizes)
+    at = lambda place, what: F.coalesce(F.sum(F.when(F.col("place") == place, F.col(what))), F.lit(0))
+    stages = F.array(*[F.struct(F.lit(place).alias("place"), F.lit(name).alias("stage"), at(place, "documents").alias("documents"),
+                                at(place, "tokens").alias("tokens"), at(place - 1, "documents").alias("before"))
+                       for place, name in enumerate(names)])
+    rows = counts.groupBy("lang", "source").agg(stages.alias("stages")).select("lang", "source", F.inline("stages"))
+    share = F.when(F.col("before") > 0, 1 - F.col("documents") / F.col("before"))
+    return rows.select("lang", "source", "place", "stage", "documents", "tokens", share.alias("rejected_share"))
