@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -147,6 +148,7 @@ class ForecastRun:
 
 
 ROWS_A_PARTITION = 100_000
+MONTHS_AT_ONCE = 4
 
 
 def _predicted(train: DataFrame, rows: DataFrame, series: str, categories: Sequence[str]) -> DataFrame:
@@ -181,8 +183,8 @@ def forecast_backtest(fact_trips: DataFrame, dim_weather: DataFrame, test_year:
     tested = sorted(m for m in present if m.year == test_year and earlier(m) in present)
     if not tested:
         raise ValueError(f"no month of {test_year} can be tested: none follows a month with trips")
-    results = []
-    for month in tested:
+
+    def replayed(month: dt.date) -> DataFrame:
         known = monthly.where(F.make_date("year", "month", F.lit(1)) < F.lit(month))
         history, coming = forecast.next_month_features(dataset.where(F.col("year_month") < F.lit(month)), known)
         history = cut_lineage(history)
@@ -190,9 +192,12 @@ def forecast_backtest(fact_trips: DataFrame, dim_weather: DataFrame, test_year:
             coming = coming.join(F.broadcast(history.select(column).distinct()), column, "left_semi")
         actual = dataset.where(F.col("year_month") == F.lit(month)).select("transport_mode", F.col(forecast.TARGET).alias("actual_demand"))
         scored = _predicted(history, coming, "transport_mode", forecast.CATEGORICAL_FEATURES)
-        results.append(scored.join(actual, "transport_mode").withColumn("baseline_prediction", F.col("lag_1_demand"))
-                       .select(*FORECAST_BACKTEST.names))
-    return reduce(DataFrame.unionByName, results)
+        return scored.join(actual, "transport_mode").withColumn("baseline_prediction", F.col("lag_1_demand")).select(
+            *FORECAST_BACKTEST.names)
+
+    # A month's jobs are many and small, so several months share the cluster.
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(replayed, tested))
 
 
 def station_flow_forecast(monthly_flow: DataFrame, dim_weather: DataFrame, test_year: int = C.TEST_YEAR) -> DataFrame:
