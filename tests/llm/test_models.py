@@ -18,27 +18,95 @@ def prose(seed: int, n: int = 60) -> str:
     return " ".join(random.Random(seed).choices(WORDS, k=n))
 
 
-@pytest.mark.parametrize("model", [lm_scoring.context_tree, quality_classifier.kneser_ney])
-def test_chances_of_all_next_bytes_sum_to_one(spark, model):
-    grams = [(byte | context << 8, 5 if byte == 97 else byte % 3 == 0) for context in (1, 1 | 98 << 8) for byte in range(256)]
-    table = spark.createDataFrame([(g, int(n)) for g, n in grams], "gram long, uses long")
-    scores = {r.gram: r.score for r in model(table, 2).collect()}
-    for context in (1, 1 | 98 << 8):
-        assert sum(10 ** scores[byte | context << 8] for byte in range(256)) == pytest.approx(1)
-    assert scores[97 | 1 << 8] > scores[98 | 1 << 8]
+def brute_context_tree(text: bytes, learned: list[bytes], depth: int) -> float:
+    """Context-tree weighting by its definition: one tree of dictionaries for each binary decision."""
+    def decisions(text):
+        padded = bytes(depth) + text
+        for i, byte in enumerate(text, depth):
+            for place in range(8):
+                yield byte >> 7 - place & 1, (place, byte >> 8 - place), padded[i - depth:i][::-1]
+
+    seen, children = {}, {}
+    for bit, node, context in (d for t in learned for d in decisions(t)):
+        for k in range(depth + 1):
+            seen.setdefault((node, context[:k]), [0, 0])[bit] += 1
+            if k:
+                children.setdefault((node, context[:k - 1]), set()).add(context[:k])
+    own = lambda a, b: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    def weighted(node, context):
+        alone = own(*seen.get((node, context), (0, 0)))
+        if len(context) == depth:
+            return alone
+        longer = sum(weighted(node, c) for c in children.get((node, context), ()))
+        return np.logaddexp(alone, longer) + math.log(0.5)
+
+    total = 0.0
+    for bit, node, context in decisions(text):
+        mixed, left = 0.0, 1.0
+        for k in range(depth + 1):
+            zeros, ones = seen.get((node, context[:k]), (0, 0))
+            stop = 1.0 if k == depth else math.exp(own(zeros, ones) + math.log(0.5) - weighted(node, context[:k]))
+            mixed, left = mixed + left * stop * ((ones, zeros)[not bit] + 0.5) / (zeros + ones + 1), left * (1 - stop)
+        total += math.log10(mixed)
+    return total
+
+
+def brute_kneser_ney(text: bytes, learned: list[bytes], depth: int) -> float:
+    """Interpolated modified Kneser-Ney by its definition, with dictionaries of whole grams."""
+    padded = lambda t: bytes(depth) + t
+    counts = {depth: {}}
+    for t in map(padded, learned):
+        for i in range(depth, len(t)):
+            counts[depth][t[i - depth:i + 1]] = counts[depth].get(t[i - depth:i + 1], 0) + 1
+    for k in range(depth, 0, -1):
+        counts[k - 1] = {}
+        for gram in counts[k]:
+            counts[k - 1][gram[1:]] = counts[k - 1].get(gram[1:], 0) + 1
+
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        level = counts[len(gram) - 1]
+        n = [sum(c == i for c in level.values()) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0
+        cut = [0] + [min(i, max(0, i - (i + 1) * y * n[i] / n[i - 1])) if n[i - 1] else 0.5 for i in (1, 2, 3)]
+        same = [c for g, c in level.items() if g[:-1] == gram[:-1]]
+        if not same:
+            return chance(gram[1:])
+        count = level.get(gram, 0)
+        return (count - cut[min(count, 3)] + sum(cut[min(c, 3)] for c in same) * chance(gram[1:])) / sum(same)
+
+    text = padded(text)
+    return sum(math.log10(chance(text[i - depth:i + 1])) for i in range(depth, len(text)))
+
+
+@pytest.mark.parametrize("model, brute", [(lm_scoring.ContextTree(), brute_context_tree), (quality_classifier.KneserNey(), brute_kneser_ney)])
+@pytest.mark.parametrize("depth", [2, 4, 7])
+def test_scores_equal_the_definition(spark, model, brute, depth):
+    texts = ["the cat sat on the mat", "The bat sat\n on a hat", "", None, "\u00e9t\u00e9 \0 the", "that cat, that hat", "zzz \U0001f600"]
+    docs = spark.createDataFrame([(i, t, i < 5) for i, t in enumerate(texts)], "doc_id int, text string, learn boolean").repartition(3)
+    rows = byte_models.score_documents(docs, F.col("doc_id"), F.col("text"), F.col("learn"), F.lit("en"), depth, model).collect()
+    running = [byte_models.running_text(t or "") for t in texts]
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row.score == pytest.approx(brute(running[row.doc_id], running[:5], depth), rel=1e-5)
 
 
-def test_gamma_function(spark):
-    x = [0.5, 1.0, 3.5, 1e6]
-    rows = spark.createDataFrame([(v,) for v in x], "x double").select(lm_scoring.log_gamma(F.col("x")).alias("y")).collect()
-    assert [r.y for r in rows] == pytest.approx([math.lgamma(v) for v in x], abs=1e-8)
+@pytest.mark.parametrize("model", [lm_scoring.ContextTree(), quality_classifier.KneserNey()])
+def test_families_learn_apart(spark, model):
+    rows = [(f"{lang}{i}", prose(i + 50 * (lang == "b")), lang, i < 5) for lang in "ab" for i in range(7)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string, learn boolean")
+    score = lambda docs: {r.doc_id: r.score for r in byte_models.score_documents(
+        docs, F.col("doc_id"), F.col("text"), F.col("learn"), F.col("lang"), 4, model).collect()}
+    assert score(docs) == pytest.approx(score(docs.where("lang = 'a'")) | score(docs.where("lang = 'b'")))
 
 
 def test_texts_like_the_learned_ones_score_better(spark):
     rows = [(i, prose(i), "en", True) for i in range(20)] + [
         (20, prose(99), "en", False), (21, "qzx jkw vvv " * 20, "en", False), (22, None, None, None), (22, "", "en", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, learn boolean")
-    scores = lm_scoring.score_texts(docs, F.col("doc_id"), F.col("text"), F.col("learn"), F.col("lang"), 3).collect()
+    scores = lm_scoring.score_texts(docs, F.col("doc_id"), F.col("text"), F.col("learn"), 3).collect()
     each = {r.doc_id: r.score / r.n_words for r in scores}
     assert len(scores) == 24 and each[20] > each[21] and math.isfinite(each[22])
     known = next(r for r in scores if r.doc_id == 20)
@@ -121,18 +189,21 @@ def test_patterns_drop_what_fails():
 
 
 def test_grams_reach_across_words():
-    words = byte_models.words_in_context("ab C", "en", 2)
-    code = byte_models.language_code("en")
-    grams, word = byte_models.grams_of(words, 2)
+    grams = byte_models.grams_of([byte_models.running_text("ab C"), b" "], 2)
     text = b"\0\0ab c  "
-    assert grams.tolist() == [text[i] | code << 8 | text[i - 1] << 16 | text[i - 2] << 24 for i in range(2, len(text))]
-    assert word.tolist() == [0, 0, 0, 1, 1, 2]
+    assert grams.tolist() == [text[i] | text[i - 1] << 16 | text[i - 2] << 8 for i in range(2, len(text))] + [32]
+
+
+def test_estimates_of_large_counts():
+    counts = np.array([0.0, 3.0, 4095.0, 4096.0, 1e7])
+    brute = [2 * math.lgamma(n + 0.5) - math.lgamma(2 * n + 1) - math.log(math.pi) for n in counts]
+    assert lm_scoring.estimate(counts, counts) == pytest.approx(brute, rel=1e-9, abs=1e-6)
 
 
 def test_word_order_counts(spark):
     passage = "one two six ten red sky old map"
     rows = [(i, passage, True) for i in range(20)] + [(20, passage, False), (21, " ".join(passage.split()[::-1]), False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
-    scores = lm_scoring.score_texts(docs, F.col("doc_id"), F.col("text"), F.col("learn"), F.lit("en")).collect()
+    scores = lm_scoring.score_texts(docs, F.col("doc_id"), F.col("text"), F.col("learn")).collect()
     each = {r.doc_id: r for r in scores}
     assert each[20].score > each[21].score + 3 and each[20].n_known == each[21].n_known == 9

@@ -1,22 +1,32 @@
 """Scoring of documents by models of the bytes in their running text.
 
-A byte is predicted from the language of its text and the bytes before it, across words. Such a
-byte and its context fit one integer, a *gram*: the byte in the lowest eight bits, then one for
-the language, then the bytes before it, the latest lowest, and zeros before the text's start. The
-end of a word is a space. A model gives every gram of the corpus a logarithm, also those that it
-hasn't learned from. Each distinct word is scored once for each context that it follows. A
-document's score is the sum over its words and over its language, which
-the models treat as one more symbol; so it never exceeds the probability of the text alone.
+A byte is predicted from up to seven bytes before it, across words. Such a byte and its context
+fit one integer, a *gram*: the latest byte of the context highest, then the earlier ones (zeros
+before the text's start), and the predicted byte lowest. Sorted grams therefore keep all longer
+contexts of a shorter one side by side, and one pass over them serves every length.
+
+Texts are read in blocks. A block lists its distinct grams once, however often they occur, dealt
+into shards by the latest ``SHARED`` bytes of their contexts. All contexts from that length on
+lie in one shard. The shorter ones, at most 65,536 for a group of texts whatever the size of the
+corpus, are worked out together between two passes over the shards:
+
+* ``rise`` sums up a shard for its contexts of ``SHARED`` bytes,
+* ``join`` takes all sums of a group and gives every shard what the shorter contexts say,
+* ``score`` gives each gram its log10 probability, also those that the model hasn't learned from.
+
+The scores travel back to the blocks, which sum them over their texts.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,99 +34,212 @@ from transitlens.llm import vocabulary
 from transitlens.llm.staging import staged
 
 BLOCK_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
+SHARED = 2
+BLOCKS = ("block long, family string, shard int, grams binary, words array<binary>, uses binary, "
+          "ids array<string>, families array<string>, learned array<boolean>, texts binary")
 
 
-def language_code(language: str) -> int:
-    """A byte for a language. Two languages may share one, and then share their statistics."""
-    return zlib.crc32(language.encode()) & 255 or 1
+class Model(Protocol):
+    """What a model does with sorted distinct grams of ``depth`` context bytes and their uses."""
 
+    def rise(self, grams: np.ndarray, uses: np.ndarray, depth: int) -> np.ndarray: ...
 
-def words_in_context(text: str, language: str, depth: int) -> list[bytes]:
-    """Words between ASCII white space in lower case (A to Z only), then an empty word as the text's end.
+    def join(self, shards: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]: ...
 
-    The language's byte and the ``depth`` bytes of text before the word come before each.
-    """
-    code = bytes([language_code(language)])
-    words = [*text.encode().lower().split(), b""]
-    running, start, found = bytes(depth) + b" ".join(words), 0, []
-    for word in words:
-        found.append(code + running[start:start + depth + len(word)])
-        start += len(word) + 1
-    return found
-
-
-def grams_of(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all bytes of the words in context and of the spaces after them, and the index of each one's word."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    text = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
-    ends, lengths = np.cumsum(sizes), sizes - depth - 1
-    word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(word)) + (ends - np.cumsum(lengths))[word]
-    grams = text[place] | text[ends - sizes][word] << 8
-    for back in range(1, depth + 1):
-        grams |= text[place - back] << 8 * (back + 1)
-    return grams, word
+    def score(self, grams: np.ndarray, uses: np.ndarray, depth: int, above: np.ndarray) -> np.ndarray: ...
 
 
-def _plain(words: list[bytes], depth: int) -> tuple[list[bytes], np.ndarray]:
-    """The distinct words without language and context, and the index of each given word among them."""
-    index: dict[bytes, int] = {}
-    which = np.fromiter((index.setdefault(w[depth + 1:], len(index)) for w in words), np.int64, len(words))
-    return list(index), which
+def shortened(grams: np.ndarray, depth: int, to: int) -> np.ndarray:
+    """Grams of ``depth`` context bytes with only the latest ``to`` of them."""
+    return grams >> 8 * (depth - to + 1) << 8 | grams & 255
 
 
-def score_documents(docs: DataFrame, doc_id: Column, text: Column, learn: Column, depth: int,
-                    model: Callable[[DataFrame], DataFrame], language: Column, id_type: str = "long") -> DataFrame:
-    """One row per document with its tokens' corpus counts and its score under a gram model.
+def levels(grams: np.ndarray, depth: int, top: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The distinct grams of ``top`` to ``depth`` context bytes, and each one's place among those one byte shorter."""
+    found, parents = [grams], []
+    for k in range(depth, top, -1):
+        shorter, parent = np.unique(shortened(found[0], k, k - 1), return_inverse=True)
+        found.insert(0, shorter)
+        parents.insert(0, parent)
+    return found, parents
 
-    ``model`` turns (gram, uses), counted where ``learn`` is true, into (gram, score). Returns
-    doc_id, tag (the language), counted, n_bytes, n_words, n_known, base_score, score and
-    train_tokens, the number of learned tokens. ``base_score`` is the log10 probability under the tokens' own counts,
-    each raised by 0.1. Null texts count as empty, and repeated rows are scored once each.
-    """
-    blocks = vocabulary.word_blocks(docs, doc_id, text, lambda text, tag: words_in_context(text, tag, depth), learn, language, BLOCK_BYTES)
-    lists = vocabulary.vocabularies(blocks)
+
+def running_text(text: str) -> bytes:
+    """Words between ASCII white space in lower case (A to Z only), a space after each and one more as the end."""
+    return b" ".join([*text.encode().lower().split(), b"", b""])
+
+
+def words_of(running: bytes) -> list[bytes]:
+    """The words of a running text, then an empty one for its end."""
+    return running[:-1].split(b" ")
+
+
+def grams_of(texts: list[bytes], depth: int) -> np.ndarray:
+    """The grams of all bytes of some running texts."""
+    data = np.frombuffer(b"".join(bytes(depth) + text for text in texts), np.uint8).astype(np.int64)
+    grams = data.copy()
+    for back in range(1, depth + 1):
+        grams[back:] |= data[:-back] << 8 * (depth + 1 - back)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts = np.cumsum(sizes + depth) - sizes
+    inside = np.ones(len(data), bool)
+    inside[(starts[:, None] - np.arange(1, depth + 1)).ravel()] = False
+    return grams[inside].view(np.uint64)
+
+
+def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams and how often each occurs."""
+    grams = np.sort(grams)
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[:len(grams)])
+    return grams[first], np.diff(first, append=len(grams))
+
+
+def dealt(grams: np.ndarray, depth: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted grams shard by shard, and the first place of each shard in it."""
+    shard = ((grams >> 8 * (depth + 1 - SHARED)) * 40503 % 65536 * shards >> 16).astype(np.uint16)
+    return np.argsort(shard, kind="stable"), np.searchsorted(np.sort(shard), np.arange(shards + 1))
+
+
+def pack(grams: np.ndarray) -> bytes:
+    """Sorted grams as eight planes of the bytes of their differences, which compress well."""
+    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(planes: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def text_blocks(docs: DataFrame, doc_id: Column, text: Column, learn: Column, family: Column, depth: int, shards: int,
+                count_words: bool) -> DataFrame:
+    """Compressed texts, grams and, if asked for, words of all blocks, written to the shared folder."""
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nothing = dict.fromkeys(c.split()[0] for c in BLOCKS.split(", "))
+        block = TaskContext.get().partitionId() << 24
+        for batch in (part for whole in batches for _, part in whole.groupby(whole["text"].str.len().cumsum() // BLOCK_BYTES)):
+            texts, learned = np.array([*map(running_text, batch["text"]), None], object)[:-1], batch["learn"].to_numpy(bool)
+            rows = [{"ids": batch["doc_id"].to_list(), "families": batch["family"].to_list(), "learned": learned.tolist(),
+                     "texts": zstandard.compress(b"\n".join(texts), 3)}]
+            for name in batch["family"].unique():
+                ours = (batch["family"] == name).to_numpy()
+                known, times = distinct(grams_of(texts[ours & learned].tolist(), depth))
+                grams = np.union1d(known, distinct(grams_of(texts[ours & ~learned].tolist(), depth))[0])
+                uses = np.zeros(len(grams), np.int64)
+                uses[np.searchsorted(grams, known)] = times
+                order, cuts = dealt(grams, depth, shards)
+                rows += [{"family": name, "shard": s, "grams": pack(grams[order[a:b]]), "uses": vocabulary.pack(uses[order[a:b]])}
+                         for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            if count_words:
+                index: dict[bytes, int] = {}
+                for running, counted in zip(texts, learned):
+                    for word in words_of(running):
+                        index[word] = index.get(word, 0) + bool(counted)
+                dealt_words: dict[int, list[bytes]] = {}
+                for word in sorted(index):
+                    dealt_words.setdefault(zlib.crc32(word) * shards >> 32, []).append(word)
+                rows += [{"shard": s, "words": words, "uses": vocabulary.pack(np.array([index[w] for w in words]))}
+                         for s, words in dealt_words.items()]
+            yield pd.DataFrame([nothing | {"block": block} | row for row in rows])
+            block += 1
+
+    rows = docs.select(doc_id.cast("string").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
+                       F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(family.cast("string"), F.lit("")).alias("family"))
+    return staged(rows.mapInPandas(blocks, BLOCKS), "texts")
+
+
+def gram_scores(blocks: DataFrame, depth: int, model: Model) -> DataFrame:
+    """The blocks' grams scored by the model: block, family, shard and values (packed floats)."""
+    lists = blocks.where("grams is not null").select("block", "family", "shard", "grams", "uses")
+
+    def merged(lists: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        each = [unpack(planes) for planes in lists["grams"]]
+        grams, entries = np.unique(np.concatenate(each), return_inverse=True)
+        return each, grams, np.bincount(entries, np.concatenate([vocabulary.unpack(x) for x in lists["uses"]])), entries
+
+    def rise(lists: pd.DataFrame) -> pd.DataFrame:
+        _, grams, uses, _ = merged(lists)
+        short = np.unique(shortened(grams, depth, SHARED))
+        return lists[["family", "shard"]].head(1).assign(grams=pack(short), sums=model.rise(grams, uses, depth).tobytes())
+
+    def join(sums: pd.DataFrame) -> pd.DataFrame:
+        found = model.join([(unpack(g), np.frombuffer(s)) for g, s in zip(sums["grams"], sums["sums"])])
+        return sums[["family", "shard"]].assign(above=[x.astype(float).tobytes() for x in found])
+
+    def score(lists: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
+        each, grams, uses, entries = merged(lists)
+        scores = model.score(grams, uses, depth, np.frombuffer(above["above"].iloc[0])).astype("<f4")[entries]
+        cuts = np.cumsum([0, *map(len, each)])
+        return lists[["block", "family", "shard"]].assign(values=[scores[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])
+
+    shards = lists.groupBy("family", "shard")
+    sums = shards.applyInPandas(rise, "family string, shard int, grams binary, sums binary")
+    above = sums.groupBy("family").applyInPandas(join, "family string, shard int, above binary")
+    return shards.cogroup(above.groupBy("family", "shard")).applyInPandas(
+        score, "block long, family string, shard int, values binary")
+
+
+def word_uses(blocks: DataFrame) -> DataFrame:
+    """Corpus counts of the blocks' words; a row without a block has its shard's sum and number of learned words."""
 
     def count(lists: pd.DataFrame) -> pd.DataFrame:
-        words, uses, _ = vocabulary.merged(lists)
-        grams, word = grams_of(words, depth)
-        distinct, index = np.unique(grams, return_inverse=True)
-        plain, which = _plain(words, depth)
-        return pd.concat([
-            pd.DataFrame({"gram": distinct, "word": None, "uses": np.bincount(index, uses[word]).astype(np.int64)}),
-            pd.DataFrame({"gram": -1, "word": plain, "uses": np.bincount(which, uses).astype(np.int64)}),
-        ]).assign(shard=lists["shard"].iloc[0])
-
-    counts = staged(lists.groupBy("shard").applyInPandas(count, "gram long, word binary, uses long, shard int"), "grams")
-    grams, plain = counts.where("word is null"), counts.where("word is not null")
-    learned = staged(plain.groupBy("word").agg(F.sum("uses").alias("uses")), "word-uses")
-    tokens, kinds = learned.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
-    scores = model(grams.groupBy("gram").agg(F.sum("uses").alias("uses")))
-    counted = vocabulary.documents(blocks).where("counted").groupBy("tag").count()
-    code = F.greatest(F.lit(1), F.crc32(F.col("tag").cast("binary")).bitwiseAND(F.lit(255))).cast("int")
-    known = dict(counted.groupBy(code).sum("count").collect())  # 255 rows at most
-    languages = {code: math.log10((known.get(code, 0) + 0.5) / (sum(known.values()) + 127.5)) for code in range(1, 256)}
-    back = grams.select("shard", "gram", "word").join(scores, "gram").select("shard", "gram", "word", "score").union(
-        plain.select("shard", "gram", "word").join(learned, "word").select("shard", "gram", "word", F.col("uses").cast("double")))
-
-    def score(lists: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        words, uses, entries = vocabulary.merged(lists)
-        grams, word = grams_of(words, depth)
-        plain, which = _plain(words, depth)
-        in_all = known[known["gram"] < 0]
-        in_all = dict(zip(in_all["word"], in_all["score"]))
-        known = known[known["gram"] >= 0].sort_values("gram")
-        each = known["score"].to_numpy()[np.searchsorted(known["gram"].to_numpy(), grams)]
-        return vocabulary.dealt(lists, entries, np.column_stack([np.array([in_all[w] for w in plain])[which],
-                                                                   np.bincount(word, each, len(words))]))
-
-    def total(values: np.ndarray, times: np.ndarray) -> tuple:
-        uses, scores = values.T
-        base = np.log10((uses + 0.1) / (tokens + 0.1 * (kinds + 1)))
-        return int(times[uses > 0].sum()), float(base @ times), float(scores @ times)
-
-    values = lists.groupBy("shard").cogroup(back.groupBy("shard")).applyInPandas(score, "block long, shard int, values binary")
-    sums = vocabulary.summed(blocks, values, 2, total, "n_known long, base_score double, score double", id_type)
-    prior = F.array(*(F.lit(languages[code]) for code in range(1, 256)))
-    return sums.withColumns({"train_tokens": F.lit(tokens).cast("long"),
-                             "score": F.col("score") + F.get(prior, code - 1)})
+        _, uses, entries = vocabulary.merged(lists)
+        total = pd.DataFrame({"shard": lists["shard"].head(1), "tokens": int(uses.sum()), "kinds": int((uses > 0).sum())})
+        return pd.concat([vocabulary.dealt(lists, entries, uses), total])[["block", "shard", "values", "tokens", "kinds"]]
+
+    lists = vocabulary.vocabularies(blocks)
+    return staged(lists.groupBy("shard").applyInPandas(count, "block long, shard int, values binary, tokens long, kinds long"), "word-uses")
+
+
+def score_documents(docs: DataFrame, doc_id: Column, text: Column, learn: Column, family: Column, depth: int,
+                    model: Model, count_words: bool = False) -> DataFrame:
+    """One row per document: doc_id, family, counted, n_bytes (of the running text), n_words and score.
+
+    The model learns from texts where ``learn`` is true, apart for each ``family`` (such as a
+    language), and scores all. ``count_words`` adds n_known, the words that occur in learned texts,
+    base_score, the log10 probability under the words' own counts, each raised by 0.1, and
+    train_tokens, the number of learned words. The end of a text counts as a word. Null texts
+    count as empty, and repeated rows are scored once each.
+    """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = max(8, min(size // SHARD_BYTES, 1 << 16))
+    blocks = text_blocks(docs, doc_id, text, learn, family, depth, shards, count_words)
+    replies = gram_scores(blocks, depth, model)
+    tokens = kinds = 0
+    if count_words:
+        counted = word_uses(blocks)
+        tokens, kinds = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+        replies = replies.unionByName(counted.where("block is not null").select("block", "shard", "values"), allowMissingColumns=True)
+    id_type = docs.select(doc_id).schema[0].dataType.simpleString()
+    schema = ("doc_id string, family string, counted boolean, n_bytes long, n_words long, n_known long, "
+              "base_score double, score double")
+
+    def total(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        block, replies = block.iloc[0], replies.sort_values("shard")
+        texts = np.array([*zstandard.decompress(block["texts"]).split(b"\n"), None], object)[:-1]
+        families = np.array([*block["families"], None], object)[:-1]
+        out = pd.DataFrame({"doc_id": block["ids"], "family": families, "counted": block["learned"], "n_bytes": [*map(len, texts)],
+                            "n_words": [text.count(b" ") for text in texts], "n_known": 0, "base_score": 0.0, "score": 0.0})
+        for name, scores in replies.groupby("family"):
+            ours = np.flatnonzero(families == name)
+            used = grams_of(texts[ours].tolist(), depth)
+            grams, _ = distinct(used)
+            known = np.empty(len(grams))
+            known[dealt(grams, depth, shards)[0]] = np.frombuffer(b"".join(scores["values"]), "<f4")
+            ends = np.cumsum(out["n_bytes"].to_numpy()[ours])
+            # Sorted lookups are several times faster.
+            out.loc[ours, "score"] = [known[np.searchsorted(grams, np.sort(part))].sum() for part in np.split(used, ends[:-1])]
+        if count_words:
+            words = sorted({word for text in texts for word in words_of(text)}, key=lambda w: (zlib.crc32(w) * shards >> 32, w))
+            values = np.frombuffer(b"".join(replies.loc[replies["family"].isna(), "values"]), "<f8")
+            place = {word: i for i, word in enumerate(words)}
+            base = np.log10((values + 0.1) / (tokens + 0.1 * (kinds + 1)))
+            found = [np.fromiter(map(place.__getitem__, words_of(text)), np.int64) for text in texts]
+            out["n_known"] = [int((values[f] > 0).sum()) for f in found]
+            out["base_score"] = [base[f].sum() for f in found]
+        return out
+
+    rows = blocks.where("texts is not null").select("block", "ids", "families", "learned", "texts")
+    scored = rows.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(total, schema)
+    scored = scored.withColumns({"doc_id": F.col("doc_id").cast(id_type), "train_tokens": F.lit(tokens).cast("long")})
+    return scored if count_words else scored.drop("n_known", "base_score", "train_tokens")

@@ -91,7 +91,7 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model learned from nine tenths of them."""
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10, F.lit(1))
-    scores = lm_scoring.score_texts(documents(spark, folder), F.col("doc_id"), F.col("text"), fold != 0, F.col("lang"))
+    scores = lm_scoring.score_texts(documents(spark, folder), F.col("doc_id"), F.col("text"), fold != 0)
     return scores.select("doc_id", (~F.col("counted")).alias("held_out"), F.col("n_words").alias("n_tokens"),
                          "n_known", "train_tokens", "base_score", "score")
 

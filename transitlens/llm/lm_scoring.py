@@ -1,91 +1,128 @@
 """Code length of texts under context-tree weighting.
 
-A gram (see ``byte_models``) is a byte and its context, the text's language first, then the
-bytes before it. Each byte is coded as eight binary decisions. For every decision a tree of contexts grows
-over the language and then backwards over the bytes, and every node of the tree holds a Krichevsky-Trofimov
-estimate from the zeros and ones seen there. From the deepest contexts up, a node's weighted
-probability is the mean of its own estimate and the product of its children's. From the root
-down, these weights say how far each depth is to be trusted for the next decision, so the
-prediction mixes all depths.
+Each byte is coded as eight binary decisions. For every decision a tree of contexts grows
+backwards over the bytes before it (see ``byte_models``), and every node of the tree holds a
+Krichevsky-Trofimov estimate from the zeros and ones seen there. From the deepest contexts up, a
+node's weighted probability is the mean of its own estimate and the product of its children's.
+From the root down, these weights say how far each depth is to be trusted for the next decision,
+so the prediction mixes all depths.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm import byte_models
-from transitlens.llm.staging import staged
 
-DEPTH = 5
+DEPTH = 6
 LN_HALF = math.log(0.5)
+_HALVES = np.array([math.lgamma(n + 0.5) for n in range(4096)])
+_WHOLES = np.array([math.lgamma(n + 1.0) for n in range(4096)])
 
 
-def log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for x > 0: Stirling's series at x + 7, brought back to x."""
-    z = x + 7
-    product = x
-    for i in range(1, 7):
-        product = product * (x + i)
-    series = 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series - F.log(product)
+def _log_gamma(n: np.ndarray, shift: float, table: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function at n + shift: a table for small n, Stirling's series beyond."""
+    small = table[np.minimum(n, len(table) - 1).astype(np.int64)]
+    large = np.flatnonzero(n >= len(table))
+    x = n[large] + shift
+    small[large] = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)
+    return small
 
 
-def estimate(zeros: Column, ones: Column) -> Column:
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of any order of these decisions."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-
-
-def _context(depth: int) -> Column:
-    return F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))
-
-
-def context_tree(grams: DataFrame, depth: int) -> DataFrame:
-    """The log10 probability of every gram: (gram, uses) to (gram, score). Uses may be zero."""
-    decisions = grams.select("gram", "uses", F.shiftright("gram", 8).alias("context"), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place"))
-    decisions = decisions.withColumns({
-        "node": F.expr("shiftleft(1L, place) | shiftright(gram & 255, 8 - place)"),
-        "bit": F.expr("shiftright(gram & 255, 7 - place) & 1"),
-    })
-    level = decisions.groupBy("context", "node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("uses")).otherwise(0)).cast("double").alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("uses")).otherwise(0)).cast("double").alias("ones"))
-    levels = {}
-    for k in range(depth, -1, -1):
-        level = level.withColumn("own", estimate(F.col("zeros"), F.col("ones")))
-        if k == depth:
-            level = level.withColumn("weighted", F.col("own"))
-        else:
-            larger = F.greatest("own", "children")
-            both = larger + F.log(F.exp(F.col("own") - larger) + F.exp(F.col("children") - larger))
-            level = level.withColumn("weighted", both + LN_HALF)
-        levels[k] = level = staged(level.select("context", "node", "zeros", "ones", "weighted"), "contexts")
-        if k:
-            level = level.groupBy(_context(k - 1).alias("context"), "node").agg(
-                F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("children"))
-
-    path = None
-    for k in range(depth + 1):
-        stop = F.lit(1.0) if k == depth else F.exp(estimate(F.col("zeros"), F.col("ones")) + LN_HALF - F.col("weighted"))
-        here = levels[k].select("context", "node", stop.alias("stop"), ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("one"))
-        if path is None:
-            path = here.select("context", "node", (F.col("stop") * F.col("one")).alias("mixed"), (1 - F.col("stop")).alias("left"))
-        else:
-            above = path.withColumnsRenamed({"context": "shorter", "node": "above"})
-            joined = here.join(above, (_context(k - 1) == F.col("shorter")) & (F.col("node") == F.col("above")))
-            path = joined.select("context", "node", (F.col("mixed") + F.col("left") * F.col("stop") * F.col("one")).alias("mixed"),
-                                 (F.col("left") * (1 - F.col("stop"))).alias("left"))
-    chance = F.when(F.col("bit") == 1, F.col("mixed")).otherwise(1 - F.col("mixed"))
-    return decisions.join(path, ["context", "node"]).groupBy("gram").agg(F.sum(F.log10(chance)).alias("score"))
-
-
-def score_texts(docs: DataFrame, doc_id: Column, text: Column, learn: Column, language: Column,
-                depth: int = DEPTH) -> DataFrame:
-    """Scores of all whole texts under a context tree learned where ``learn`` is true.
+    return _log_gamma(zeros, 0.5, _HALVES) + _log_gamma(ones, 0.5, _HALVES) - _log_gamma(zeros + ones, 1.0, _WHOLES) - math.log(math.pi)
+
+
+class _Decisions:
+    """The nodes of one of the eight decisions at all levels, from ``top`` to the deepest contexts.
+
+    ``weights`` are the weighted probabilities of the deepest nodes (one for each gram), where
+    these have longer contexts elsewhere.
+    """
+
+    def __init__(self, found: list[np.ndarray], parents: list[np.ndarray], uses: list[np.ndarray], place: int, weights: np.ndarray | None = None):
+        self.node, self.up, self.stop, self.one, children = [], [], [], [], None
+        for level in range(len(found) - 1, -1, -1):
+            grams = found[level]
+            key = grams >> (8 - place)
+            new = np.concatenate([[True], key[1:] != key[:-1]])
+            starts, node = np.flatnonzero(new), np.cumsum(new) - 1
+            if children is not None:
+                self.up.insert(0, node[parents[level][first]])
+                children = np.bincount(self.up[0], children, len(starts))
+            ones = np.add.reduceat(uses[level] * (grams >> (7 - place) & 1), starts)
+            both = np.add.reduceat(uses[level], starts)
+            own = estimate(both - ones, ones)
+            if children is None:
+                weighted, stop = (own, np.ones(len(own))) if weights is None else (weights[starts], np.zeros(len(own)))
+            else:
+                weighted = np.logaddexp(own, children) + LN_HALF
+                stop = np.exp(own + LN_HALF - weighted)
+            self.node.insert(0, node)
+            self.stop.insert(0, stop)
+            self.one.insert(0, (ones + 0.5) / (both + 1))
+            children, first = weighted, starts
+        self.weights = weighted[self.node[0]]
+
+    def mixed(self, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of a one at the deepest level's grams, and the trust left for longer contexts.
+
+        Both start with what shorter contexts say of each gram at the top.
+        """
+        starts = np.flatnonzero(np.diff(self.node[0], prepend=-1))
+        mixed, left = mixed[starts], left[starts]
+        for level, (stop, one) in enumerate(zip(self.stop, self.one)):
+            if level:
+                mixed, left = mixed[self.up[level - 1]], left[self.up[level - 1]]
+            mixed, left = mixed + left * stop * one, left * (1 - stop)
+        return mixed[self.node[-1]], left[self.node[-1]]
+
+
+def _uses(parents: list[np.ndarray], uses: np.ndarray) -> list[np.ndarray]:
+    """Uses of the grams of every level."""
+    found = [uses]
+    for parent in parents[::-1]:
+        found.insert(0, np.bincount(parent, found[0]))
+    return found
+
+
+class ContextTree:
+    """A model for ``byte_models`` that mixes the contexts of all lengths."""
+
+    def rise(self, grams: np.ndarray, uses: np.ndarray, depth: int) -> np.ndarray:
+        found, parents = byte_models.levels(grams, depth, byte_models.SHARED)
+        each = _uses(parents, uses)
+        return np.concatenate([each[0], *(_Decisions(found, parents, each, place).weights for place in range(8))])
+
+    def join(self, shards: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        grams = np.concatenate([grams for grams, _ in shards])
+        sums = np.concatenate([sums.reshape(9, -1) for _, sums in shards], axis=1)
+        order = np.argsort(grams)
+        found, parents = byte_models.levels(grams[order], byte_models.SHARED, 0)
+        uses, above = _uses(parents, sums[0, order]), np.empty((16, len(grams)))
+        for place in range(8):
+            tree = _Decisions(found, parents, uses, place, sums[place + 1, order])
+            above[2 * place:2 * place + 2, order] = tree.mixed(np.zeros(len(found[0])), np.ones(len(found[0])))
+        return [part.ravel() for part in np.split(above, np.cumsum([len(grams) for grams, _ in shards])[:-1], axis=1)]
+
+    def score(self, grams: np.ndarray, uses: np.ndarray, depth: int, above: np.ndarray) -> np.ndarray:
+        found, parents = byte_models.levels(grams, depth, byte_models.SHARED)
+        each, above, scores = _uses(parents, uses), above.reshape(8, 2, -1), np.zeros(len(grams))
+        for place in range(8):
+            one, _ = _Decisions(found, parents, each, place).mixed(*above[place])
+            scores += np.log10(np.where(grams >> (7 - place) & 1, one, 1 - one))
+        return scores
+
+
+def score_texts(docs: DataFrame, doc_id: Column, text: Column, learn: Column, depth: int = DEPTH) -> DataFrame:
+    """Log10 probabilities of all whole texts under a context tree learned where ``learn`` is true.
 
     See ``byte_models.score_documents`` for the columns. Code length per byte is
-    ``-score * log2(10) / n_bytes``.
+    ``-score * log2(10) / n_bytes``. ``depth`` is 2 to 7.
     """
-    return byte_models.score_documents(docs, doc_id, text, learn, depth, lambda grams: context_tree(grams, depth + 1), language)
+    return byte_models.score_documents(docs, doc_id, text, learn, F.lit(""), depth, ContextTree(), count_words=True)
