@@ -194,6 +194,13 @@ def test_grams_reach_across_words():
     assert grams.tolist() == [text[i] | text[i - 1] << 16 | text[i - 2] << 8 for i in range(2, len(text))] + [32]
 
 
+def test_places_of_grams():
+    grams = np.unique(np.random.default_rng(1).integers(0, 1 << 60, 5000, np.uint64))
+    wanted = np.random.default_rng(2).permutation(np.repeat(np.arange(len(grams)), 3))
+    assert (byte_models.finder(grams)(grams[wanted]) == wanted).all()
+    assert byte_models.finder(grams[:1])(grams[:1]).tolist() == [0]
+
+
 def test_estimates_of_large_counts():
     counts = np.array([0.0, 3.0, 4095.0, 4096.0, 1e7])
     brute = [2 * math.lgamma(n + 0.5) - math.lgamma(2 * n + 1) - math.log(math.pi) for n in counts]

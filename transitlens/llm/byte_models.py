@@ -19,8 +19,10 @@ The scores travel back to the blocks, which sum them over their texts.
 
 from __future__ import annotations
 
+import itertools
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -95,12 +97,59 @@ def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.diff(first, append=len(grams))
 
 
-def dealt(grams: np.ndarray, depth: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts sorted grams shard by shard, and the first place of each shard in it."""
-    shard = ((grams >> 8 * (depth + 1 - SHARED)) * 40503 % 65536 * shards >> 16).astype(np.uint16)
+def dealt(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted grams or words shard by shard, and the first place of each shard in it."""
+    shard = shard.astype(np.uint16)
     return np.argsort(shard, kind="stable"), np.searchsorted(np.sort(shard), np.arange(shards + 1))
 
 
+def gram_shards(grams: np.ndarray, depth: int, shards: int) -> np.ndarray:
+    return (grams >> 8 * (depth + 1 - SHARED)) * 40503 % 65536 * shards >> 16
+
+
+def word_shards(words: list[bytes], shards: int) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) * shards >> 32
+
+
+def numbered_words(texts: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The sorted distinct words of some running texts, and the places of each text's words among them."""
+    index = defaultdict(itertools.count().__next__)
+    used = [np.fromiter(map(index.__getitem__, words_of(text)), np.int64) for text in texts]
+    words, place = sorted(index), np.empty(len(index), np.int64)
+    place[np.fromiter(map(index.__getitem__, words), np.int64, len(words))] = np.arange(len(words))
+    return words, [place[numbers] for numbers in used]
+
+
+def finder(grams: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the places of grams, all of them known, among the distinct ``grams``.
+
+    Grams are hashed into a table; those that lose their slot to another one go to a further table.
+    """
+    tables, rest, multiplier = [], np.arange(len(grams), dtype=np.int32), 0x9E3779B97F4A7C15
+    while len(rest):
+        shift = 63 - len(rest).bit_length()
+        slot = grams[rest] * np.uint64(multiplier) >> np.uint64(shift)
+        table = np.zeros(1 << 64 - shift, np.int32)
+        table[slot] = rest
+        tables.append((np.uint64(multiplier), np.uint64(shift), table))
+        rest, multiplier = rest[table[slot] != rest], multiplier * 0xBF58476D1CE4E5B9 % (1 << 64)
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        places = np.zeros(len(wanted), np.int32)
+        left = slice(None)
+        for multiplier, shift, table in tables:
+            asked = wanted[left]
+            found = table.take((asked * multiplier >> shift).view(np.int64))
+            places[left] = found
+            lost = np.flatnonzero(grams.take(found) != asked)
+            if not len(lost):
+                break
+            left = lost if isinstance(left, slice) else left[lost]
+        return places
+
+    return find
+
+
 def pack(grams: np.ndarray) -> bytes:
     """Sorted grams as eight planes of the bytes of their differences, which compress well."""
     return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -124,22 +173,19 @@ def text_blocks(docs: DataFrame, doc_id: Column, text: Column, learn: Column, fa
             for name in batch["family"].unique():
                 ours = (batch["family"] == name).to_numpy()
                 known, times = distinct(grams_of(texts[ours & learned].tolist(), depth))
-                grams = np.union1d(known, distinct(grams_of(texts[ours & ~learned].tolist(), depth))[0])
+                others, _ = distinct(grams_of(texts[ours & ~learned].tolist(), depth))
+                grams, _ = distinct(np.concatenate([known, others]))
                 uses = np.zeros(len(grams), np.int64)
                 uses[np.searchsorted(grams, known)] = times
-                order, cuts = dealt(grams, depth, shards)
+                order, cuts = dealt(gram_shards(grams, depth, shards), shards)
                 rows += [{"family": name, "shard": s, "grams": pack(grams[order[a:b]]), "uses": vocabulary.pack(uses[order[a:b]])}
                          for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             if count_words:
-                index: dict[bytes, int] = {}
-                for running, counted in zip(texts, learned):
-                    for word in words_of(running):
-                        index[word] = index.get(word, 0) + bool(counted)
-                dealt_words: dict[int, list[bytes]] = {}
-                for word in sorted(index):
-                    dealt_words.setdefault(zlib.crc32(word) * shards >> 32, []).append(word)
-                rows += [{"shard": s, "words": words, "uses": vocabulary.pack(np.array([index[w] for w in words]))}
-                         for s, words in dealt_words.items()]
+                words, used = numbered_words(texts.tolist())
+                uses = np.bincount(np.concatenate(used), np.repeat(learned, [*map(len, used)]), len(words))
+                order, cuts = dealt(word_shards(words, shards), shards)
+                rows += [{"shard": s, "words": [words[i] for i in order[a:b]], "uses": vocabulary.pack(uses[order[a:b]])}
+                         for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pd.DataFrame([nothing | {"block": block} | row for row in rows])
             block += 1
 
@@ -224,18 +270,16 @@ def score_documents(docs: DataFrame, doc_id: Column, text: Column, learn: Column
             ours = np.flatnonzero(families == name)
             used = grams_of(texts[ours].tolist(), depth)
             grams, _ = distinct(used)
-            known = np.empty(len(grams))
-            known[dealt(grams, depth, shards)[0]] = np.frombuffer(b"".join(scores["values"]), "<f4")
+            known, find = np.empty(len(grams)), finder(grams)
+            known[dealt(gram_shards(grams, depth, shards), shards)[0]] = np.frombuffer(b"".join(scores["values"]), "<f4")
             ends = np.cumsum(out["n_bytes"].to_numpy()[ours])
-            # Sorted lookups are several times faster.
-            out.loc[ours, "score"] = [known[np.searchsorted(grams, np.sort(part))].sum() for part in np.split(used, ends[:-1])]
+            out.loc[ours, "score"] = [known[find(part)].sum() for part in np.split(used, ends[:-1])]
         if count_words:
-            words = sorted({word for text in texts for word in words_of(text)}, key=lambda w: (zlib.crc32(w) * shards >> 32, w))
-            values = np.frombuffer(b"".join(replies.loc[replies["family"].isna(), "values"]), "<f8")
-            place = {word: i for i, word in enumerate(words)}
-            base = np.log10((values + 0.1) / (tokens + 0.1 * (kinds + 1)))
-            found = [np.fromiter(map(place.__getitem__, words_of(text)), np.int64) for text in texts]
-            out["n_known"] = [int((values[f] > 0).sum()) for f in found]
+            words, found = numbered_words(texts.tolist())
+            uses = np.empty(len(words))
+            uses[dealt(word_shards(words, shards), shards)[0]] = np.frombuffer(b"".join(replies.loc[replies["family"].isna(), "values"]), "<f8")
+            base = np.log10((uses + 0.1) / (tokens + 0.1 * (kinds + 1)))
+            out["n_known"] = [int((uses[f] > 0).sum()) for f in found]
             out["base_score"] = [base[f].sum() for f in found]
         return out
 
