@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from transitlens import config as C
 from transitlens.functions import labels as L
 from transitlens.functions import parsing as P
+from transitlens.operators import cleaning, star
 
 NUMBER = re.compile(P.NUMBER_PATTERN)
 
@@ -186,3 +187,13 @@ def test_guarded_ratio(spark):
 def test_parsers_stay_in_codegen(spark):
     plan = _one_col(spark, ["1"]).select(P.parse_count_lenient("v"), P.station_slug("v"))
     assert "PythonUDF" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_station_counts_are_parsed_in_methods_that_the_jvm_compiles(spark):
+    counts = [names[0] for names in cleaning.STATION_COUNT_HEADERS.values()]
+    raw = spark.createDataFrame([("2022", "Ash Station", *["1,204", "-"] * 5)], ["year", "station", *counts])
+    flow = star.fact_station_flow(cleaning.clean_station_counts(raw))
+    assert [flow.first()[c] for c in ("morning_entries", "morning_exits", "total_flow")] == [1204.0, 0.0, 1204.0]
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", flow._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) < 8000  # longer methods are never compiled
