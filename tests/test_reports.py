@@ -140,3 +140,24 @@ def test_routes_per_mode_distinct_counts(spark):
     df = spark.createDataFrame(rows, "route_id string, agency_id string, transport_mode string")
     got = [tuple(r) for r in stations.routes_per_mode(df).collect()]
     assert got == [("Bus", 4, 3, 1), ("Other", 2, 2, 1), ("Ferry", 2, 1, 1)]
+
+
+def test_station_mart_splits_the_rows_of_a_busy_station(spark):
+    flow = spark.range(40000).selectExpr("if(id % 4 > 0, 'hub', concat('s', id)) station_id", "rand(1) bottleneck_score")
+    stops = spark.range(40000).selectExpr(
+        "if(id = 1, 'hub', concat('s', id)) station_id", "cast(id as string) station_id_gtfs",
+        "cast(id as double) stop_lat", "0D stop_lon", "'North' region")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        mart = stations.station_mart(flow.repartition(8), stations.station_locations(stops))
+        rows = mart.collect()
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len(rows) == 40000 and {r.stop_lat for r in rows if r.station_id == "hub"} == {1.0}
+    assert "skew=true" in plan

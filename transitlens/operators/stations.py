@@ -120,9 +120,11 @@ def station_mart(fact_station_flow: DataFrame, locations: DataFrame) -> DataFram
     A left join on the slug: row count unchanged, unmatched rows get null coordinates and
     region 'Unmatched / Unknown'. The location table has one row per slug, so the join
     cannot fan out; Spark broadcasts it when its measured size allows and otherwise
-    splits skewed slugs at run time.
+    splits skewed slugs at run time. It splits them only if both sides are shuffled for the
+    join, so the key is computed anew: locations would stay as their aggregate left them.
     """
-    joined = fact_station_flow.join(locations, "station_id", "left")
+    key = F.concat("station_id", F.lit("")).alias("station_id")
+    joined = fact_station_flow.join(locations.select(key, "stop_lat", "stop_lon", "region"), "station_id", "left")
     return joined.select(
         *fact_station_flow.columns,
         "stop_lat",
