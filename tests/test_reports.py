@@ -6,7 +6,7 @@ import pytest
 
 import datetime as dt
 
-from transitlens.operators import demand, stations, weather
+from transitlens.operators import demand, quality, stations, weather
 
 
 def test_station_flow_yoy_gaps_and_zero_flow(spark):
@@ -161,3 +161,12 @@ def test_station_mart_splits_the_rows_of_a_busy_station(spark):
             spark.conf.unset(name)
     assert len(rows) == 40000 and {r.stop_lat for r in rows if r.station_id == "hub"} == {1.0}
     assert "skew=true" in plan
+
+
+def test_table_profile_tells_rows_apart_by_short_keys(spark):
+    rows = [(None, 1, 0.0), (1, None, 0.0), (1, None, -0.0), (None, None, 1.0), (None, None, 1.0), (1, 1, None)]
+    table = spark.createDataFrame(rows, "a int, b int, c double")
+    profile = quality.table_profile({"t": table})
+    got = profile.first()
+    assert (got.row_count, got.missing_cells, got.duplicate_rows) == (6, 8, 2)
+    assert "struct(" not in profile._jdf.queryExecution().optimizedPlan().toString()

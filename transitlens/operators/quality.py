@@ -83,8 +83,22 @@ def data_quality_summary(tables: Mapping[str, DataFrame], keys: Mapping[str, str
     return _union(parts)
 
 
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a whole row.
+
+    Hashes skip nulls, so the places of the nulls are hashed as well.
+    """
+    cells = [F.col(f"`{c}`") for c in columns]
+    cells += [c.isNull() for c in cells]
+    return [F.xxhash64(*cells), F.xxhash64(F.lit(1), *cells)]
+
+
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, columns, missing cells and rate, and duplicate whole rows (nulls equal) per table."""
+    """Rows, columns, missing cells and rate, and duplicate whole rows (nulls equal) per table.
+
+    Rows are told apart by 128 bits of hashes, so that tasks neither hold nor exchange whole
+    rows. Even among a billion rows, two different ones share them with a chance below 1e-20.
+    """
     parts = []
     for n, df in tables.items():
         cols = df.columns
@@ -95,7 +109,7 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         agg = df.agg(
             F.count(F.lit(1)).alias("row_count"),
             F.coalesce(missing, F.lit(0)).cast("long").alias("missing_cells"),
-            F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("distinct_rows"),
+            F.count_distinct(*_fingerprint(cols)).alias("distinct_rows"),
         )
         cells = F.col("row_count") * F.lit(len(cols))
         parts.append(
