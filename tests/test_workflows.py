@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from transitlens.operators import demand, stations
 from transitlens.plans import refresh, workflows
 from transitlens.plans.reports import REPORT_NAMES, named_report
-from transitlens.plans.star import LoadedStar, StarSchema
+from transitlens.plans.star import LoadedStar, StarSchema, counted_locations
 from transitlens.schemas import STAR_TABLES
+from transitlens.sources import layers
 
 from table_folders import feeds_dir
 
@@ -135,6 +136,26 @@ def test_refresh_brings_all_four_tables_up_to_date(spark, tmp_path, monkeypatch)
     assert os.path.getmtime(f"{out}/refreshed/fact_trips/period=2020-02") == untouched
 
 
+def test_partitioned_writes_and_locations_need_no_sort(spark, tmp_path):
+    spark.sql(f"create table flow_by_year (station_id string, year int) using parquet partitioned by (year) location '{tmp_path}/t'")
+    insert = "explain insert overwrite flow_by_year select concat('s', id % 9), cast(id % 5 as int) from range(100)"
+    with layers.unsorted_partitions(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
+        spark.sql(insert.removeprefix("explain "))
+    assert "Sort" in spark.sql(insert).first()[0]
+    flow = spark.table("flow_by_year").withColumn("bottleneck_score", F.lit(0.5))
+    places = spark.range(50).selectExpr("concat('s', id + 3) station_id", "id + 0D stop_lat", "0D stop_lon", "'North' region")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mart = stations.station_mart(flow, counted_locations(flow, places))
+        plan, rows = mart._jdf.queryExecution().executedPlan().toString(), mart.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("drop table flow_by_year")
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan and "hashpartitioning" not in plan
+    assert len(rows) == 100 and {(r.station_id, r.stop_lat) for r in rows} == {(f"s{i}", i - 3.0 if i >= 3 else None) for i in range(9)}
+
+
 def test_load_names_a_missing_table(spark, tmp_path):
     folder = feeds_dir("sf0.001")
     out = str(tmp_path / "made")

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from transitlens import config as C
 from transitlens.operators import cleaning, demand, star, stations
-from transitlens.plans.star import StarSchema
+from transitlens.plans.star import StarSchema, counted_locations
 from transitlens.schemas import FACT_STATION_FLOW, FACT_TRIPS, REFRESHED_PERIODS
-from transitlens.sources.layers import exists, run_root
+from transitlens.sources.layers import exists, run_root, unsorted_partitions
 
 
 def _write(rows: DataFrame, period: Column, path: str, only_periods: bool) -> None:
     """Write a table partitioned by period, or replace just the periods that ``rows`` hold."""
     mode = "dynamic" if only_periods else "static"
-    (rows.withColumn("period", period).write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("period").parquet(path))
+    with unsorted_partitions(rows.sparkSession):
+        (rows.withColumn("period", period).write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy("period").parquet(path))
 
 
 def refresh_fact(rows: DataFrame, period: Column, total: str, columns: list[str], fact: str, dashboard: str,
@@ -45,7 +46,7 @@ def refresh_fact(rows: DataFrame, period: Column, total: str, columns: list[str]
     if not exists(spark, f"{fact}/_SUCCESS"):
         _write(rows.where(old).select(columns), period, fact, only_periods=False)
     if not exists(spark, f"{dashboard}/_SUCCESS"):
-        _write(build(rows.where(old).select(columns)), period, dashboard, only_periods=False)
+        _write(build(spark.read.parquet(fact).select(columns)), period, dashboard, only_periods=False)
     touched = [row["period"] for row in changed]
     if touched:
         _write(rows.where(period.isin(touched)).select(columns), period, fact, only_periods=True)
@@ -73,5 +74,5 @@ def dashboard_refresh(spark: SparkSession, feeds_dir: str, since: dt.datetime =
         trips, month, "trip_count", FACT_TRIPS.names, f"{root}/fact_trips", f"{root}/demand_overview", demand.demand_overview)]
     changes += [("fact_station_flow", *row) for row in refresh_fact(
         flow, year, "total_flow", FACT_STATION_FLOW.names, f"{root}/fact_station_flow", f"{root}/station_mart",
-        lambda rows: stations.station_mart(rows, locations))]
+        lambda rows: stations.station_mart(rows, counted_locations(rows, locations)))]
     return spark.createDataFrame(changes, REFRESHED_PERIODS)
