@@ -18,7 +18,7 @@ from transitlens import config as C
 from transitlens.operators import demand, forecast, quality, stations
 from transitlens.plans.forecasting import ForecastRun, forecast_run, write_forecast_outputs
 from transitlens.plans.reports import REPORTS, export_reports, named_report
-from transitlens.plans.star import STAR_TABLE_NAMES, LoadedStar, StarSchema
+from transitlens.plans.star import STAR_TABLE_NAMES, LoadedStar, StarSchema, counted_locations
 from transitlens.schemas import (
     CLEAN_LAYER,
     FEATURE_IMPORTANCE,
@@ -214,7 +214,8 @@ def dashboard_export(spark: SparkSession, feeds_dir: str, output_dir: str | None
     outputs = {
         "demand_overview": demand.demand_overview(tables["fact_trips"]),
         "station_mart": stations.station_mart(
-            tables["fact_station_flow"], stations.station_locations(tables["dim_station"])
+            tables["fact_station_flow"],
+            counted_locations(tables["fact_station_flow"], stations.station_locations(tables["dim_station"])),
         ),
         "forecast_mart": forecast.forecast_mart(model_tables["forecast_results"]),
         "model_leaderboard": model_tables["model_metrics"].orderBy("RMSE", "model"),
