@@ -69,6 +69,17 @@ def test_a_finished_copy_is_put_in_place_again(spark, tmp_path):
     assert rows_of(current_counts._read(spark, table)) == rows_of(current.where("month <= 6"))
 
 
+def test_a_merged_batch_is_not_counted_again(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = gate_counts.deliveries(spark.read.parquet(f"{feeds_dir('odd')}/gate_counts.parquet"))
+    changes = gate_counts.current_counts(rows)
+    changes.limit(0).write.parquet(table)
+    totals_of = lambda: current_counts._read(spark, table).agg(F.count("*"), F.sum("delivery_count")).first()
+    for batch_id, times in ((0, 1), (0, 1), (1, 2)):
+        current_counts.merge_changes(changes, batch_id, table)
+        assert tuple(totals_of()) == (changes.count(), times * gate_counts.matched(rows).count())
+
+
 def test_streams_read_feeds_under_other_headers(spark, tmp_path):
     feeds = str(tmp_path / "feeds")
     for name in ("trip_counts", "gate_counts"):

@@ -1,13 +1,14 @@
 """A live table of current gate counts, kept up to date while deliveries arrive.
 
-Spark's state store holds the latest row and the number of deliveries of every key. A micro-batch
-hands on the keys that it changed, and these replace their rows in the written table. Only the
-months touched are rewritten.
+The written table is the only state: it holds the latest row and the number of deliveries of
+every key, so no memory has to hold all keys. A micro-batch is reduced to one row per key and
+merged with the months that it touches; only these are rewritten.
 
 A batch is merged in two steps: the new content of its months is written aside first and then
-takes the place of the old. If a run stops in between, the restarted batch finds the finished
-copy and puts it in place again. Replacing rows by key changes nothing when it is repeated, so a
-restart neither loses nor double-counts a delivery.
+takes the place of the old, and the batch is noted as merged. If a run stops in between, the
+restarted batch finds the finished copy and puts it in place again; a batch noted as merged is
+skipped. So a restart neither loses nor double-counts a delivery. The notes belong to the stream's
+checkpoint: to start over, remove the table, its notes and the checkpoint together.
 """
 
 from __future__ import annotations
@@ -18,35 +19,49 @@ from pyspark.sql import functions as F
 from transitlens.operators import gate_counts
 from transitlens.schemas import CURRENT_GATE_COUNTS, RAW_FEEDS
 from transitlens.sources.feeds import require_columns
-from transitlens.sources.layers import exists, file_system, run_root
+from transitlens.sources.layers import exists, file_system, run_root, unsorted_partitions
 from transitlens.streaming.totals import checkpoint_location, read_feed_stream
 
 MONTH = ["year", "month"]
+FILES_A_MONTH = 8
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURRENT_GATE_COUNTS).parquet(path).select(*CURRENT_GATE_COUNTS.names)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Rows dealt by month and ``part``, so that a month is reduced and written by a few tasks."""
+    part = F.pmod(F.hash("station_id"), F.lit(FILES_A_MONTH))
+    return rows.withColumn("part", part).repartition(*MONTH, "part")
+
+
 def merge_changes(changed: DataFrame, batch_id: int, table: str) -> None:
-    """Put the changed keys of one batch into the table, replacing their earlier rows."""
+    """Merge one batch, reduced to a row per key, into the table."""
     spark = changed.sparkSession
-    aside, changes = f"{table}_pending/{batch_id}", f"{table}_pending/{batch_id}_changes"
-    own = not exists(spark, f"{aside}/_SUCCESS")
+    aside, changes, merged = (f"{table}_pending/{batch_id}{part}" for part in ("", "_changes", "_merged"))
+    if exists(spark, merged):
+        return
+    own, made = not exists(spark, f"{aside}/_SUCCESS"), [aside]
     if own:
-        changed.write.mode("overwrite").parquet(changes)  # a batch should be computed only once
-        changed = _read(spark, changes)
-        number = F.col("year") * 12 + F.col("month")
-        months = [row[0] for row in changed.select(number).distinct().collect()]  # months of the analysis period
-        # A key's deliveries only ever add up, so its row with the most of them is the newest.
-        rows = _read(spark, table).where(number.isin(months)).unionByName(changed)
-        rest = [c for c in CURRENT_GATE_COUNTS.names if c not in gate_counts.COUNT_KEY]
-        newest = rows.groupBy(*gate_counts.COUNT_KEY).agg(F.max_by(F.struct(*rest), "delivery_count").alias("newest"))
-        newest.select(*gate_counts.COUNT_KEY, "newest.*").write.mode("overwrite").partitionBy(*MONTH).parquet(aside)
-    (_read(spark, aside).repartition(*MONTH, F.pmod(F.hash("station_id"), F.lit(8)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*MONTH).parquet(table))
+        earlier = _read(spark, table)
+        if not earlier.isEmpty():
+            changed.write.mode("overwrite").parquet(changes)  # a batch should be computed only once
+            made.append(changes)
+            changed = _read(spark, changes)
+            number = F.col("year") * 12 + F.col("month")
+            months = [row[0] for row in changed.select(number).distinct().collect()]  # months of the analysis period
+            rows = earlier.where(number.isin(months)).unionByName(changed)
+            changed = gate_counts.latest_counts(_dealt(rows), F.sum("delivery_count"), ("part",))
+        with unsorted_partitions(spark):
+            changed.write.mode("overwrite").partitionBy(*MONTH).parquet(aside)
+    with unsorted_partitions(spark):
+        (_read(spark, aside).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*MONTH).parquet(table))
+    place, files = file_system(spark, merged)
+    files.create(place).close()
     if own:
-        for path in (aside, changes):
+        for path in made:
             place, files = file_system(spark, path)
             files.delete(place, True)
 
@@ -63,8 +78,8 @@ def current_gate_counts(spark: SparkSession, feeds_dir: str, output_dir: str | N
         spark.createDataFrame([], CURRENT_GATE_COUNTS).write.mode("ignore").parquet(table)
     feed = read_feed_stream(spark, feeds_dir, "gate_counts", max_files_per_trigger)
     rows = gate_counts.deliveries(require_columns(feed, "gate_counts", RAW_FEEDS["gate_counts"].names))
-    changes = gate_counts.current_counts(rows).writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: merge_changes(changed, batch_id, table))
+    changes = gate_counts.matched(rows).writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: merge_changes(gate_counts.current_counts(_dealt(batch), ("part",)), batch_id, table))
     quarantine = gate_counts.unmatched(rows).writeStream.outputMode("append").format("parquet").option("path", aside)
     running = [
         stream.option("checkpointLocation", checkpoint_location(spark, root, name)).trigger(availableNow=True).start()
