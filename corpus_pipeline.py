@@ -79,19 +79,34 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
+def with_token_counts(docs: DataFrame) -> DataFrame:
+    """Documents with the tokens of their text in ``report_tokens``; only texts that changed are encoded again.
+
+    ``report_digest`` tells whether a text is the one that was counted before.
+    """
+    digest, text = F.sha2(F.coalesce("text", F.lit("")), 256), F.col("text")
+    known = F.lit(0).cast("long")
+    if "report_digest" in docs.columns:
+        same = F.col("report_digest") == digest
+        text, known = F.when(~same, text), F.when(same, F.col("report_tokens")).otherwise(known)
+    counted = bpe.token_count(bpe.encode(text, jobs.tokenizer_file("word_bpe_49k.json")))
+    return docs.withColumns({"report_tokens": known + counted, "report_digest": digest})
+
+
 def report(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, tokens and rejected share per language and source, before and after each filtering stage.
 
     ``rejected_share`` is the share of the group's documents that the stage removed; it is null for
-    the input and where the stage got none.
+    the input and where the stage got none. Stages keep all columns, so token counts travel with
+    their documents.
     """
-    docs = jobs.documents(spark, folder)
-    tokens = bpe.token_count(bpe.encode(F.col("text"), jobs.tokenizer_file("word_bpe_49k.json")))
+    docs = staged(with_token_counts(jobs.documents(spark, folder)), "input")
     names, counts = ["input", *(name for name, _ in STAGES[:-1])], None
     for place, name in enumerate(names):
         if place:
-            docs = staged(STAGES[place - 1][1](spark, docs, folder), name)
-        sizes = docs.select("lang", "source", tokens.alias("tokens")).groupBy("lang", "source").agg(
+            docs = STAGES[place - 1][1](spark, docs, folder)
+            docs = staged(with_token_counts(docs) if name == "personal_data" else docs, name)
+        sizes = docs.select("lang", "source", F.col("report_tokens").alias("tokens")).groupBy("lang", "source").agg(
             F.count(F.lit(1)).alias("documents"), F.sum("tokens").alias("tokens"))
         sizes = staged(sizes.withColumn("place", F.lit(place)), "stage-sizes")
         counts = sizes if counts is None else counts.unionByName(sizes)

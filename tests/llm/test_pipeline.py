@@ -57,3 +57,16 @@ def test_stages_keep_all_columns(spark, tmp_path, name):
         assert len(gone) == 1 and gone < {"d0", "d8"}
     elif name == "personal_data":
         assert not gone and "[email]" in after["d11"].text
+
+
+def test_only_changed_texts_are_counted_again(spark):
+    texts = ["the river", None, "", "green stone and light", "a table"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = corpus_pipeline.with_token_counts(docs)
+    first = {r.doc_id: r.report_tokens for r in counted.collect()}
+    assert first[1] == first[2] == 0 and 0 < first[0] < first[3]
+    # Marked counts show which texts keep theirs.
+    marked = counted.withColumn("report_tokens", F.col("report_tokens") + 1000)
+    changed = marked.withColumn("text", F.when(F.col("doc_id") == 0, texts[3]).otherwise(F.col("text")))
+    again = {r.doc_id: r.report_tokens for r in corpus_pipeline.with_token_counts(changed).collect()}
+    assert again == {i: first[3] if i == 0 else n + 1000 for i, n in first.items()}
