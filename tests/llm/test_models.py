@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -93,6 +94,20 @@ def test_scores_equal_the_definition(spark, model, brute, depth):
         assert row.score == pytest.approx(brute(running[row.doc_id], running[:5], depth), rel=1e-5)
 
 
+def test_context_trees_grow_in_runs(monkeypatch):
+    grams = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 1_000_000).astype(np.uint64))
+    uses, model = np.ones(len(grams)), lm_scoring.ContextTree()
+    tracemalloc.start()
+    sums = model.rise(grams, uses, 4)
+    peak = tracemalloc.get_traced_memory()[1] - sums.nbytes
+    tracemalloc.stop()
+    assert peak < 5 * grams.nbytes + sums.nbytes
+    above = np.full(sums.size // 9 * 16, 0.1)
+    scores = model.score(grams, uses, 4, above)
+    monkeypatch.setattr(byte_models, "runs", lambda grams, depth: [slice(0, len(grams))])
+    assert (model.rise(grams, uses, 4).tobytes(), model.score(grams, uses, 4, above).tobytes()) == (sums.tobytes(), scores.tobytes())
+
+
 @pytest.mark.parametrize("model", [lm_scoring.ContextTree(), quality_classifier.KneserNey()])
 def test_families_learn_apart(spark, model):
     rows = [(f"{lang}{i}", prose(i + 50 * (lang == "b")), lang, i < 5) for lang in "ab" for i in range(7)]

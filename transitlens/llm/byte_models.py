@@ -38,6 +38,7 @@ from transitlens.llm.staging import staged
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
 SHARED = 2
+RUN_GRAMS = 1 << 18
 BLOCKS = ("block long, family string, shard int, grams binary, words array<binary>, uses binary, "
           "ids array<string>, families array<string>, learned array<boolean>, texts binary")
 
@@ -57,16 +58,37 @@ def shortened(grams: np.ndarray, depth: int, to: int) -> np.ndarray:
     return grams >> 8 * (depth - to + 1) << 8 | grams & 255
 
 
+def merged(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct grams, and each given one's place among them.
+
+    As ``np.unique`` with ``return_inverse``, in half the memory.
+    """
+    order = np.argsort(grams)
+    grams = grams[order]
+    new = np.concatenate([[True], grams[1:] != grams[:-1]])[:len(grams)]
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return grams[new], places
+
+
 def levels(grams: np.ndarray, depth: int, top: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct grams of ``top`` to ``depth`` context bytes, and each one's place among those one byte shorter."""
     found, parents = [grams], []
     for k in range(depth, top, -1):
-        shorter, parent = np.unique(shortened(found[0], k, k - 1), return_inverse=True)
+        shorter, parent = merged(shortened(found[0], k, k - 1))
         found.insert(0, shorter)
         parents.insert(0, parent)
     return found, parents
 
 
+def runs(grams: np.ndarray, depth: int, size: int = RUN_GRAMS) -> list[slice]:
+    """Runs of about ``size`` sorted grams that part no context of ``SHARED`` bytes."""
+    context = grams >> 8 * (depth + 1 - SHARED)
+    cuts = np.searchsorted(context, context[size::size])
+    cuts = np.unique([0, *cuts.tolist(), len(grams)]).tolist()
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
 def running_text(text: str) -> bytes:
     """Words between ASCII white space in lower case (A to Z only), a space after each and one more as the end."""
     return b" ".join([*text.encode().lower().split(), b"", b""])
@@ -198,13 +220,17 @@ def gram_scores(blocks: DataFrame, depth: int, model: Model) -> DataFrame:
     """The blocks' grams scored by the model: block, family, shard and values (packed floats)."""
     lists = blocks.where("grams is not null").select("block", "family", "shard", "grams", "uses")
 
-    def merged(lists: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        each = [unpack(planes) for planes in lists["grams"]]
-        grams, entries = np.unique(np.concatenate(each), return_inverse=True)
-        return each, grams, np.bincount(entries, np.concatenate([vocabulary.unpack(x) for x in lists["uses"]])), entries
+    def read(lists: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Distinct grams of a shard, their uses, and the places of each list's grams among them."""
+        grams, places = merged(np.concatenate([unpack(planes) for planes in lists["grams"]]))
+        places = np.split(places, np.cumsum([len(planes) // 8 for planes in lists["grams"]])[:-1])
+        uses = np.zeros(len(grams))
+        for place, packed in zip(places, lists["uses"]):
+            uses[place] += vocabulary.unpack(packed)  # a list names each gram once
+        return grams, uses, places
 
     def rise(lists: pd.DataFrame) -> pd.DataFrame:
-        _, grams, uses, _ = merged(lists)
+        grams, uses = read(lists)[:2]
         short = np.unique(shortened(grams, depth, SHARED))
         return lists[["family", "shard"]].head(1).assign(grams=pack(short), sums=model.rise(grams, uses, depth).tobytes())
 
@@ -213,10 +239,9 @@ def gram_scores(blocks: DataFrame, depth: int, model: Model) -> DataFrame:
         return sums[["family", "shard"]].assign(above=[x.astype(float).tobytes() for x in found])
 
     def score(lists: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
-        each, grams, uses, entries = merged(lists)
-        scores = model.score(grams, uses, depth, np.frombuffer(above["above"].iloc[0])).astype("<f4")[entries]
-        cuts = np.cumsum([0, *map(len, each)])
-        return lists[["block", "family", "shard"]].assign(values=[scores[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])
+        grams, uses, places = read(lists)
+        scores = model.score(grams, uses, depth, np.frombuffer(above["above"].iloc[0])).astype("<f4")
+        return lists[["block", "family", "shard"]].assign(values=[scores[place].tobytes() for place in places])
 
     shards = lists.groupBy("family", "shard")
     sums = shards.applyInPandas(rise, "family string, shard int, grams binary, sums binary")

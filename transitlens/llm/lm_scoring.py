@@ -92,12 +92,18 @@ def _uses(parents: list[np.ndarray], uses: np.ndarray) -> list[np.ndarray]:
 
 
 class ContextTree:
-    """A model for ``byte_models`` that mixes the contexts of all lengths."""
+    """A model for ``byte_models`` that mixes the contexts of all lengths.
+
+    The trees of a shard take many times the memory of its grams, so they grow in runs, one after another.
+    """
 
     def rise(self, grams: np.ndarray, uses: np.ndarray, depth: int) -> np.ndarray:
-        found, parents = byte_models.levels(grams, depth, byte_models.SHARED)
-        each = _uses(parents, uses)
-        return np.concatenate([each[0], *(_Decisions(found, parents, each, place).weights for place in range(8))])
+        sums = []
+        for run in byte_models.runs(grams, depth):
+            found, parents = byte_models.levels(grams[run], depth, byte_models.SHARED)
+            each = _uses(parents, uses[run])
+            sums.append(np.stack([each[0], *(_Decisions(found, parents, each, place).weights for place in range(8))]))
+        return np.concatenate(sums, axis=1).ravel()
 
     def join(self, shards: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
         grams = np.concatenate([grams for grams, _ in shards])
@@ -111,11 +117,14 @@ class ContextTree:
         return [part.ravel() for part in np.split(above, np.cumsum([len(grams) for grams, _ in shards])[:-1], axis=1)]
 
     def score(self, grams: np.ndarray, uses: np.ndarray, depth: int, above: np.ndarray) -> np.ndarray:
-        found, parents = byte_models.levels(grams, depth, byte_models.SHARED)
-        each, above, scores = _uses(parents, uses), above.reshape(8, 2, -1), np.zeros(len(grams))
-        for place in range(8):
-            one, _ = _Decisions(found, parents, each, place).mixed(*above[place])
-            scores += np.log10(np.where(grams >> (7 - place) & 1, one, 1 - one))
+        above, scores, start = above.reshape(8, 2, -1), np.zeros(len(grams)), 0
+        for run in byte_models.runs(grams, depth):
+            found, parents = byte_models.levels(grams[run], depth, byte_models.SHARED)
+            each, end = _uses(parents, uses[run]), start + len(found[0])
+            for place in range(8):
+                one, _ = _Decisions(found, parents, each, place).mixed(*above[place, :, start:end])
+                scores[run] += np.log10(np.where(grams[run] >> (7 - place) & 1, one, 1 - one))
+            start = end
         return scores
 
 
