@@ -166,6 +166,21 @@ def test_forest_is_deterministic(spark):
     assert [v for _, v in imp] == sorted((v for _, v in imp), reverse=True)
 
 
+def test_joined_forests_predict_the_mean_of_all_trees(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"s{i % 9}", m, Vectors.dense(rng.normal(size=3).tolist()), float(rng.normal() * 10)) for i, m in enumerate(_months(12) * 15)]
+    train = spark.createDataFrame(rows, _schema(station_id="string", year_month="date", features="vector", trip_count="double"))
+    joined = models.fit_joined_forests(train, "station_id", partitions=2, num_trees=6, trees_a_forest=2)
+    trees = [tree for forest in joined.forests for tree in forest.trees]
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) == len(trees) == 6
+    for row in joined.transform(train.limit(20), "p").collect():
+        assert row.p == pytest.approx(np.mean([tree.predict(row.features) for tree in trees]))
+    again = models.fit_joined_forests(train, "station_id", partitions=2, num_trees=6, trees_a_forest=2)
+    assert [f.toDebugString.split("\n", 1)[1] for f in again.forests] == [f.toDebugString.split("\n", 1)[1] for f in joined.forests]
+    with pytest.raises(ValueError, match="shared out"):
+        models.fit_joined_forests(train, "station_id", partitions=2, num_trees=5, trees_a_forest=2)
+
+
 @pytest.fixture(scope="module")
 def forecast_tables(spark):
     folder = feeds_dir("sf0.01")
