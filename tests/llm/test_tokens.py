@@ -40,6 +40,17 @@ def test_ids_and_text_equal_the_library(docs):
         assert tuple(row.found) == (len(ids), *digests)
 
 
+def test_workers_keep_no_words_after_a_task(spark):
+    def remembered(batches):
+        encoder = bpe.load(WORDS)
+        for batch in batches:
+            yield batch.assign(id=len(encoder._words) + len(encoder._chunks))
+
+    texts = spark.range(0, 1000, 1, 8).select("id", F.concat(F.lit("word"), "id").alias("text"))
+    packing.pack(texts, F.col("id"), F.col("text"), WORDS, 1).collect()
+    assert {r.id for r in spark.range(0, 8, 1, 8).mapInPandas(remembered, "id long").collect()} == {0}
+
+
 def test_text_ids_are_kept(spark):
     named = spark.createDataFrame([("a1", "x y"), (None, "z")], "name string, text string")
     assert {p.doc_id for p in packing.pack(named, F.col("name"), F.col("text"), WORDS, 1).collect()} == {"a1", None}

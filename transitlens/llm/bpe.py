@@ -16,10 +16,12 @@ import heapq
 import json
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,6 +91,12 @@ class WordEndBpe:
         """The tokens' strings, separated by spaces."""
         return " ".join(map(self._strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+    def forget(self) -> None:
+        """Drop all remembered words and hand their memory back to the machine."""
+        self._words.clear()
+        self._chunks.clear()
+        pa.system_memory_pool().release_unused()
+
     def _encode_chunk(self, chunk: str) -> bytes:
         if chunk.isascii() and chunk.isprintable():
             words = self._ascii_words(chunk.lower())
@@ -142,6 +150,19 @@ def load(path: str) -> WordEndBpe:
     return WordEndBpe(path)
 
 
+@contextmanager
+def encoder_of(path: str) -> Iterator[WordEndBpe]:
+    """The tokenizer of a file for one task.
+
+    It forgets its words at the end, because a Python worker stays alive beside the tasks that follow.
+    """
+    encoder = load(path)
+    try:
+        yield encoder
+    finally:
+        encoder.forget()
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Packed token ids (binary) of a text column, without truncation or added special tokens.
 
@@ -150,9 +171,9 @@ def encode(text: Column, tokenizer_file: str) -> Column:
 
     @pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = load(tokenizer_file)
-        for texts in batches:
-            yield texts.map(encoder.encode)
+        with encoder_of(tokenizer_file) as encoder:
+            for texts in batches:
+                yield texts.map(encoder.encode)
 
     return encoded(F.coalesce(text, F.lit("")))
 
@@ -162,9 +183,9 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     @pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = load(tokenizer_file)
-        for packed in batches:
-            yield packed.map(encoder.decode)
+        with encoder_of(tokenizer_file) as encoder:
+            for packed in batches:
+                yield packed.map(encoder.decode)
 
     return decoded(F.coalesce(ids, F.lit(b"")))
 
@@ -177,14 +198,14 @@ def fingerprints(text: Column, tokenizer_file: str) -> Column:
 
     @pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def read_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = load(tokenizer_file)
-        sha256 = lambda data: hashlib.sha256(data).hexdigest()
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = encoder.encode(text)
-                rows.append((len(ids) // 4, sha256(ids), sha256(encoder.decode(ids).encode())))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        with encoder_of(tokenizer_file) as encoder:
+            sha256 = lambda data: hashlib.sha256(data).hexdigest()
+            for texts in batches:
+                rows = []
+                for text in texts:
+                    ids = encoder.encode(text)
+                    rows.append((len(ids) // 4, sha256(ids), sha256(encoder.decode(ids).encode())))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return read_back(F.coalesce(text, F.lit("")))
 

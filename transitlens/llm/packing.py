@@ -141,21 +141,21 @@ def pack(docs: DataFrame, doc_id: Column, text: Column, tokenizer_file: str, end
         return pd.DataFrame(rows, columns=names)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = bpe.load(tokenizer_file)
-        sequence = TaskContext.get().partitionId() << 33
-        ids, texts, tokens = [], [], 0
-        for batch in batches:
-            for name, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(name)
-                texts.append(encoder.encode(text) + end)
-                tokens += len(texts[-1]) // 4
-                if tokens >= TOKENS_A_BLOCK:
-                    out = placed(ids, texts, sequence)
-                    sequence = int(out["sequence_id"].iloc[-1]) + 1
-                    yield out
-                    ids, texts, tokens = [], [], 0
-        if texts:
-            yield placed(ids, texts, sequence)
+        with bpe.encoder_of(tokenizer_file) as encoder:
+            sequence = TaskContext.get().partitionId() << 33
+            ids, texts, tokens = [], [], 0
+            for batch in batches:
+                for name, text in zip(batch["doc_id"], batch["text"]):
+                    ids.append(name)
+                    texts.append(encoder.encode(text) + end)
+                    tokens += len(texts[-1]) // 4
+                    if tokens >= TOKENS_A_BLOCK:
+                        out = placed(ids, texts, sequence)
+                        sequence = int(out["sequence_id"].iloc[-1]) + 1
+                        yield out
+                        ids, texts, tokens = [], [], 0
+            if texts:
+                yield placed(ids, texts, sequence)
 
     rows = docs.select(doc_id.alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType
