@@ -128,6 +128,14 @@ def test_texts_like_the_learned_ones_score_better(spark):
     assert (known.n_words, known.n_known, known.train_tokens) == (61, 61, 20 * 61)
 
 
+def test_texts_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(20)], "doc_id long, text string")
+    scores = byte_models.score_documents(docs, F.col("doc_id"), F.col("text"), F.lit(True), F.lit("en"), 4, quality_classifier.KneserNey())
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(block") == 1  # the scores alone travel to the blocks
+    assert scores.count() == 20 and not [t for t in spark.catalog.listTables() if t.name.startswith("texts_")]
+
+
 def test_unlike_documents_are_rejected(spark):
     rows = [(i, prose(i), "en") for i in range(60)] + [(60, "#%% @@! " * 40, "en"), (61, None, "xx"), (None, prose(1), "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -14,7 +14,8 @@ corpus, are worked out together between two passes over the shards:
 * ``join`` takes all sums of a group and gives every shard what the shorter contexts say,
 * ``score`` gives each gram its log10 probability, also those that the model hasn't learned from.
 
-The scores travel back to the blocks, which sum them over their texts.
+The scores travel back to the blocks, which sum them over their texts. The texts themselves are
+written once and never shuffled.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm import vocabulary
-from transitlens.llm.staging import staged
+from transitlens.llm.staging import staged, staged_by
 
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
@@ -183,7 +184,7 @@ def unpack(planes: bytes) -> np.ndarray:
 
 def text_blocks(docs: DataFrame, doc_id: Column, text: Column, learn: Column, family: Column, depth: int, shards: int,
                 count_words: bool) -> DataFrame:
-    """Compressed texts, grams and, if asked for, words of all blocks, written to the shared folder."""
+    """Compressed texts, grams and, if asked for, words of all blocks, written to the shared folder by block."""
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nothing = dict.fromkeys(c.split()[0] for c in BLOCKS.split(", "))
@@ -213,7 +214,7 @@ def text_blocks(docs: DataFrame, doc_id: Column, text: Column, learn: Column, fa
 
     rows = docs.select(doc_id.cast("string").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(family.cast("string"), F.lit("")).alias("family"))
-    return staged(rows.mapInPandas(blocks, BLOCKS), "texts")
+    return staged_by(rows.mapInPandas(blocks, BLOCKS), "block", shards, "texts")
 
 
 def gram_scores(blocks: DataFrame, depth: int, model: Model) -> DataFrame:

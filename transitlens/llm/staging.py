@@ -25,3 +25,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/transitlens-llm/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged_by(df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
+    """As ``staged``, but dealt into buckets by ``key``: grouping the written copy by it shuffles none of its rows.
+
+    There are at least as many buckets as shuffle partitions, since Spark shuffles a table with fewer.
+    """
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    writer = df.write.format("parquet").option("compression", "zstd").option("path", f"{shared_dir(spark)}/transitlens-llm/{table}")
+    writer.bucketBy(buckets, key).saveAsTable(table)
+    written = spark.table(table)
+    # Only the name goes; the files of a table with a path of its own stay.
+    spark.sql(f"DROP TABLE {table}")
+    return written
