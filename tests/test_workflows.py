@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from transitlens import config as C
 from transitlens.operators import demand, stations
 from transitlens.plans import refresh, workflows
 from transitlens.plans.reports import REPORT_NAMES, named_report
@@ -136,6 +138,42 @@ def test_refresh_brings_all_four_tables_up_to_date(spark, tmp_path, monkeypatch)
     assert os.path.getmtime(f"{out}/refreshed/fact_trips/period=2020-02") == untouched
 
 
+def test_first_refresh_writes_every_row_once(spark, tmp_path, monkeypatch):
+    folder, out = str(tmp_path / "feeds"), str(tmp_path / "made")
+    for name in ("trip_counts", "gate_counts", "gtfs_stops"):
+        feed = spark.read.parquet(f"{feeds_dir('odd')}/{name}.parquet")
+        if "loaded_at" in feed.columns:  # rows without a load time belong to the last run
+            feed = feed.withColumn("loaded_at", F.when(F.crc32(F.to_json(F.struct("*"))) % 5 > 0, F.col("loaded_at")))
+        feed.write.parquet(f"{folder}/{name}.parquet")
+    star, write, written = StarSchema(spark, folder), refresh._write, Counter()
+
+    def counting(rows, period, path, *how, **where):
+        written[os.path.basename(path)] += rows.count()
+        write(rows, period, path, *how, **where)
+
+    monkeypatch.setattr(refresh, "_write", counting)
+    changes = refresh.dashboard_refresh(spark, folder, output_dir=out).collect()
+    trips, flow = star.fact_trips.count(), star.fact_station_flow.count()
+    assert (written["fact_trips"], written["fact_station_flow"], written["station_mart"]) == (trips, flow, flow)
+    late = star.trip_deliveries.where(F.col("loaded_at") >= F.lit(C.DELIVERY_START)).count()
+    assert sum(r.rows_after - r.rows_before for r in changes if r.table_name == "fact_trips") == late > 0
+
+    # Stopped after the delivery was appended to the fact: the next run adds nothing twice.
+    def stopped(rows, period, path, mode="overwrite", replaced="static"):
+        write(rows, period, path, mode, replaced)
+        if mode == "append":
+            raise RuntimeError("stopped")
+
+    again = str(tmp_path / "again")
+    monkeypatch.setattr(refresh, "_write", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.dashboard_refresh(spark, folder, output_dir=again)
+    monkeypatch.setattr(refresh, "_write", write)
+    shown = lambda rows: sorted((r.table_name, r.period, r.rows_before, r.rows_after, round(r.total_after, 3)) for r in rows)
+    assert shown(refresh.dashboard_refresh(spark, folder, output_dir=again).collect()) == shown(changes)
+    assert spark.read.parquet(f"{again}/refreshed/fact_trips").count() == trips
+
+
 def test_partitioned_writes_and_locations_need_no_sort(spark, tmp_path):
     spark.sql(f"create table flow_by_year (station_id string, year int) using parquet partitioned by (year) location '{tmp_path}/t'")
     insert = "explain insert overwrite flow_by_year select concat('s', id % 9), cast(id % 5 as int) from range(100)"

dashboard_refresh: parse each feed row once when the tables are new

Symptom: A first refresh cleaned the gate counts three times and wrote the years that had received rows twice, in the fact and in the station mart.
Evidence: On 0.10 GB, 24.3 million rows were read. Cleaning the touched years again took 30 s of task time, writing their mart rows again 12 s, and the stop locations were worked out twice.
Fix: Tables written in the same run get the delivered rows appended. The figures by period come from the fact as written, and stop locations are worked out once. Existing tables are refreshed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2121 -> 1543 s, shuffle 0.37 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.63 GB, longest task 71 -> 66 s, peak JVM execution memory of a task 105 -> 102 MB; at 6 GB of input CPU 10542 -> 6639 s, shuffle 1.88 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 26.94 -> 22.68 GB, longest task 77 -> 82 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2050 -> 1508 s, shuffle 0.37 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.61 GB, longest task 65 -> 67 s, peak JVM execution memory of a task 105 -> 102 MB.

@@ -2,56 +2,73 @@
 
 The four tables are partitioned by period: months for trips, years for station flow. Only the
 periods that received rows are written anew, each from all of its feed rows. So a refresh that
-stops half-way is simply run again, and nothing can be added twice.
+stops half-way is simply run again, and nothing can be added twice. Tables that the same run has
+just written hold nothing of the delivery yet, so they get its rows appended instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens import config as C
 from transitlens.operators import cleaning, demand, star, stations
+from transitlens.plans.forecasting import cut_lineage
 from transitlens.plans.star import StarSchema, counted_locations
 from transitlens.schemas import FACT_STATION_FLOW, FACT_TRIPS, REFRESHED_PERIODS
-from transitlens.sources.layers import exists, run_root, unsorted_partitions
+from transitlens.sources.layers import exists, file_system, run_root, unsorted_partitions
 
 
-def _write(rows: DataFrame, period: Column, path: str, only_periods: bool) -> None:
-    """Write a table partitioned by period, or replace just the periods that ``rows`` hold."""
-    mode = "dynamic" if only_periods else "static"
+def _write(rows: DataFrame, period: Column, path: str, mode: str = "overwrite", replaced: str = "static") -> None:
+    """Write a table partitioned by period; ``replaced`` 'dynamic' replaces just the periods that ``rows`` hold."""
     with unsorted_partitions(rows.sparkSession):
-        (rows.withColumn("period", period).write.mode("overwrite").option("partitionOverwriteMode", mode)
+        (rows.withColumn("period", period).write.mode(mode).option("partitionOverwriteMode", replaced)
          .partitionBy("period").parquet(path))
 
 
 def refresh_fact(rows: DataFrame, period: Column, total: str, columns: list[str], fact: str, dashboard: str,
-                 build: Callable[[DataFrame], DataFrame]) -> list[tuple]:
+                 build: Callable[[DataFrame], DataFrame], row_by_row: bool = False) -> list[tuple]:
     """Bring one fact table and the dashboard table built from it up to date.
 
     ``rows`` are all fact rows, with ``delivered`` true for those since the last run. Tables that
-    don't exist yet are first written as the last run left them. Returns one tuple for each period
-    with delivered rows: period, and its rows and total before and after.
+    don't exist yet are first written as the last run left them. ``row_by_row`` says that ``build``
+    makes each dashboard row from one fact row alone. Returns one tuple for each period with
+    delivered rows: period, and its rows and total before and after.
     """
     spark = rows.sparkSession
+    new_fact, new_dashboard = (not exists(spark, f"{path}/_SUCCESS") for path in (fact, dashboard))
+    known, aside = rows, f"{fact}_delivery"
+    if new_fact:
+        _write(rows.where(~F.col("delivered")).select(columns), period, fact)
+        rows.where("delivered").write.mode("overwrite").parquet(aside)  # the feed's rows are parsed only once
+        delivery = spark.read.parquet(aside)
+        known = spark.read.parquet(fact).select(*columns, F.lit(False).alias("delivered")).unionByName(delivery)
     old = ~F.col("delivered")
     value = F.coalesce(F.col(total), F.lit(0.0))
-    changed = rows.groupBy(period.alias("period")).agg(
+    changed = known.groupBy(period.alias("period")).agg(
         F.count_if(old).alias("rows_before"), F.count(F.lit(1)).alias("rows_after"),
         F.coalesce(F.sum(F.when(old, value)), F.lit(0.0)).alias("total_before"), F.sum(value).alias("total_after"),
     ).where("rows_after > rows_before").orderBy("period").collect()  # periods of the analysis at most
-    if not exists(spark, f"{fact}/_SUCCESS"):
-        _write(rows.where(old).select(columns), period, fact, only_periods=False)
-    if not exists(spark, f"{dashboard}/_SUCCESS"):
-        _write(build(spark.read.parquet(fact).select(columns)), period, dashboard, only_periods=False)
+    if new_dashboard:
+        _write(build(spark.read.parquet(fact).select(columns)), period, dashboard)
     touched = [row["period"] for row in changed]
     if touched:
-        _write(rows.where(period.isin(touched)).select(columns), period, fact, only_periods=True)
-        fresh = spark.read.parquet(fact).where(F.col("period").cast("string").isin(touched)).select(columns)
-        _write(build(fresh), period, dashboard, only_periods=True)
+        if new_fact:
+            _write(delivery.select(columns), period, fact, "append")
+        else:
+            _write(rows.where(period.isin(touched)).select(columns), period, fact, replaced="dynamic")
+        if new_fact and new_dashboard and row_by_row:
+            _write(build(delivery.select(columns)), period, dashboard, "append")
+        else:
+            fresh = spark.read.parquet(fact).where(F.col("period").cast("string").isin(touched)).select(columns)
+            _write(build(fresh), period, dashboard, replaced="dynamic")
+    if new_fact:
+        place, files = file_system(spark, aside)
+        files.delete(place, True)
     return [tuple(row) for row in changed]
 
 
@@ -64,15 +81,16 @@ def dashboard_refresh(spark: SparkSession, feeds_dir: str, since: dt.datetime =
     """
     root = f"{run_root(spark, feeds_dir, output_dir)}/refreshed"
     schema = StarSchema(spark, feeds_dir)
-    delivered = F.coalesce(F.col("loaded_at") >= F.lit(since), F.lit(False)).alias("delivered")
+    loaded = F.col("loaded_at")
+    delivered = (loaded.isNotNull() & (loaded >= F.lit(since))).alias("delivered")  # scans can skip row groups by it
     trips = star.fact_trips(schema.trip_deliveries).select(*FACT_TRIPS.names, delivered)
     flow = star.fact_station_flow(cleaning.clean_station_counts(schema.feed("gate_counts"), carry=("loaded_at",)))
     flow = flow.select(*FACT_STATION_FLOW.names, delivered)
-    locations = stations.station_locations(schema.dim_station)
+    locations = cache(lambda: cut_lineage(stations.station_locations(schema.dim_station)))
     month, year = F.date_format("year_month", "yyyy-MM"), F.col("year").cast("string")
     changes = [("fact_trips", *row) for row in refresh_fact(
         trips, month, "trip_count", FACT_TRIPS.names, f"{root}/fact_trips", f"{root}/demand_overview", demand.demand_overview)]
     changes += [("fact_station_flow", *row) for row in refresh_fact(
         flow, year, "total_flow", FACT_STATION_FLOW.names, f"{root}/fact_station_flow", f"{root}/station_mart",
-        lambda rows: stations.station_mart(rows, counted_locations(rows, locations)))]
+        lambda rows: stations.station_mart(rows, counted_locations(rows, locations())), row_by_row=True)]
     return spark.createDataFrame(changes, REFRESHED_PERIODS)
