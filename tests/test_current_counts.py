@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import statistics
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators import gate_counts
@@ -80,6 +82,38 @@ def test_a_merged_batch_is_not_counted_again(spark, tmp_path):
         assert tuple(totals_of()) == (changes.count(), times * gate_counts.matched(rows).count())
 
 
+def test_a_first_batch_goes_straight_into_the_table(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    rows = gate_counts.deliveries(spark.read.parquet(f"{feeds_dir('odd')}/gate_counts.parquet"))
+    changes = gate_counts.current_counts(rows)
+    changes.limit(0).write.parquet(table)
+    note = current_counts._note
+
+    def stopped(spark, path):
+        if path.endswith("_merged"):
+            raise RuntimeError("stopped before the batch was noted as merged")
+        note(spark, path)
+
+    monkeypatch.setattr(current_counts, "_note", stopped)
+    with pytest.raises(RuntimeError, match="stopped before"):
+        current_counts.merge_changes(changes, 0, table)
+    assert [f for f in os.listdir(f"{table}_pending") if not f.startswith(".")] == ["0_begun"]  # no copy aside
+    monkeypatch.setattr(current_counts, "_note", note)
+    current_counts.merge_changes(changes, 0, table)
+    got = current_counts._read(spark, table).agg(F.count("*"), F.sum("delivery_count")).first()
+    assert tuple(got) == (changes.count(), gate_counts.matched(rows).count())
+
+
+def test_only_rows_without_a_part_of_the_key_are_set_aside(spark):
+    raw = spark.read.parquet(f"{feeds_dir('odd')}/gate_counts.parquet").where("year = '2022'").limit(1)
+    part = {"month": ["13", None], "station": [None, "", " Station ", "-"], "gate": [None, ""], "day_type": [None, " "]}
+    variants = [raw.withColumn(c, F.lit(v).cast("string")) for c, values in part.items() for v in values]
+    rows = gate_counts.deliveries(reduce(DataFrame.unionByName, variants))
+    missing = lambda r: any(r[c] is None for c in gate_counts.COUNT_KEY)
+    assert [missing(r) for r in gate_counts.unmatched(rows).collect()] == [True] * 5
+    assert [missing(r) for r in gate_counts.matched(rows).collect()] == [False] * 5
+
+
 def test_streams_read_feeds_under_other_headers(spark, tmp_path):
     feeds = str(tmp_path / "feeds")
     for name in ("trip_counts", "gate_counts"):

@@ -9,6 +9,9 @@ takes the place of the old, and the batch is noted as merged. If a run stops in
 restarted batch finds the finished copy and puts it in place again; a batch noted as merged is
 skipped. So a restart neither loses nor double-counts a delivery. The notes belong to the stream's
 checkpoint: to start over, remove the table, its notes and the checkpoint together.
+
+A batch that finds the table empty has nothing to merge with and is written straight into it. It is
+noted as begun before that, so that a restart replaces whatever the stopped run had written.
 """
 
 from __future__ import annotations
@@ -36,30 +39,42 @@ def _dealt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", part).repartition(*MONTH, "part")
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    """Write rows by month, replacing just the months that they hold."""
+    with unsorted_partitions(rows.sparkSession):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*MONTH).parquet(path))
+
+
+def _note(spark: SparkSession, path: str) -> None:
+    place, files = file_system(spark, path)
+    files.create(place).close()
+
+
 def merge_changes(changed: DataFrame, batch_id: int, table: str) -> None:
     """Merge one batch, reduced to a row per key, into the table."""
     spark = changed.sparkSession
-    aside, changes, merged = (f"{table}_pending/{batch_id}{part}" for part in ("", "_changes", "_merged"))
+    aside, changes, begun, merged = (f"{table}_pending/{batch_id}{part}" for part in ("", "_changes", "_begun", "_merged"))
     if exists(spark, merged):
         return
     own, made = not exists(spark, f"{aside}/_SUCCESS"), [aside]
+    if own and (exists(spark, begun) or _read(spark, table).isEmpty()):
+        _note(spark, begun)
+        _write(changed, table)
+        _note(spark, merged)
+        return
     if own:
-        earlier = _read(spark, table)
-        if not earlier.isEmpty():
-            changed.write.mode("overwrite").parquet(changes)  # a batch should be computed only once
-            made.append(changes)
-            changed = _read(spark, changes)
-            number = F.col("year") * 12 + F.col("month")
-            months = [row[0] for row in changed.select(number).distinct().collect()]  # months of the analysis period
-            rows = earlier.where(number.isin(months)).unionByName(changed)
-            changed = gate_counts.latest_counts(_dealt(rows), F.sum("delivery_count"), ("part",))
+        changed.write.mode("overwrite").parquet(changes)  # a batch should be computed only once
+        made.append(changes)
+        changed = _read(spark, changes)
+        number = F.col("year") * 12 + F.col("month")
+        months = [row[0] for row in changed.select(number).distinct().collect()]  # months of the analysis period
+        rows = _read(spark, table).where(number.isin(months)).unionByName(changed)
+        merged_rows = gate_counts.latest_counts(_dealt(rows), F.sum("delivery_count"), ("part",))
         with unsorted_partitions(spark):
-            changed.write.mode("overwrite").partitionBy(*MONTH).parquet(aside)
-    with unsorted_partitions(spark):
-        (_read(spark, aside).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*MONTH).parquet(table))
-    place, files = file_system(spark, merged)
-    files.create(place).close()
+            merged_rows.write.mode("overwrite").partitionBy(*MONTH).parquet(aside)
+    _write(_read(spark, aside), table)
+    _note(spark, merged)
     if own:
         for path in made:
             place, files = file_system(spark, path)
