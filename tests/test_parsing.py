@@ -197,3 +197,8 @@ def test_station_counts_are_parsed_in_methods_that_the_jvm_compiles(spark):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", flow._jdf.queryExecution().explainString(mode))
     assert sizes and max(map(int, sizes)) < 8000  # longer methods are never compiled
+
+
+def test_a_count_is_mapped_only_once(spark):
+    plan = _one_col(spark, ["1"]).select(P.parse_count_lenient("v").alias("n"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("replace(") == 2  # one for '-', one for ','
